@@ -58,8 +58,7 @@ def manufacturer_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("arrival_no", "lookup_name", "manufacturer_name", "tokens_used")
 
 
-TITLE_MANUFACTURERS_SQL = rf"""
-WITH {rules.MAKERS}, titles AS (
+_TITLE_MATCHES = rf"""{rules.MAKERS}, titles AS (
     SELECT arrival_no, string_split(title, ' ') AS pieces,
            if(regexp_full_match(pieces[1], '\p{{Nd}}+'), pieces[2:], pieces) AS tokens
     FROM incidents
@@ -68,7 +67,10 @@ WITH {rules.MAKERS}, titles AS (
 ), shortest AS (
     SELECT * FROM candidates
     JOIN makers ON lookup_key = {rules.normalised("array_to_string(tokens[:tokens_used], ' ')")}
-    QUALIFY tokens_used = min(tokens_used) OVER (PARTITION BY arrival_no))
+    QUALIFY tokens_used = min(tokens_used) OVER (PARTITION BY arrival_no))"""
+
+TITLE_MANUFACTURERS_SQL = f"""
+WITH {_TITLE_MATCHES}
 SELECT arrival_no, lookup_name, manufacturer.name AS manufacturer_name, tokens_used
 FROM incidents LEFT JOIN shortest USING (arrival_no)"""
 
@@ -98,15 +100,15 @@ def manufacturer_source_agreement(spark: SparkSession, data_dir: str) -> DataFra
 
 
 TITLE_AGREEMENT_SQL = f"""
-WITH {rules.DETAILS}, {rules.MAKERS}
+WITH {rules.DETAILS}, {_TITLE_MATCHES}
 SELECT m.manufacturer.name AS manufacturer_name, count(*) AS reports,
-       count(*) FILTER (t.manufacturer_name = m.manufacturer.name) AS agree,
-       count(*) FILTER (t.manufacturer_name <> m.manufacturer.name) AS differ,
-       count(*) FILTER (t.manufacturer_name IS NULL) AS unresolved
+       count(*) FILTER (t.manufacturer.name = m.manufacturer.name) AS agree,
+       count(*) FILTER (t.manufacturer.name <> m.manufacturer.name) AS differ,
+       count(*) FILTER (t.manufacturer.name IS NULL) AS unresolved
 FROM incidents i
 JOIN details d ON d.api_url = i.source.api_url
 JOIN makers m ON m.lookup_key = {rules.normalised("d.bikes.manufacturer_name")}
-JOIN ({TITLE_MANUFACTURERS_SQL}) t USING (arrival_no)
+LEFT JOIN shortest t USING (arrival_no)
 WHERE m.manufacturer.name IS NOT NULL GROUP BY 1"""
 
 

@@ -48,17 +48,13 @@ def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return unloaded_periods(*read_tables(spark, data_dir, "load_ledger", "landed_bikes", "fact_bike"))
 
 
-UNLOADED_PERIODS_SQL = """
-WITH loads AS (SELECT * FROM load_ledger WHERE success AND loaded_until > loaded_from), gaps AS (
-    SELECT DISTINCT a.loaded_until AS gap_from,
-           (SELECT min(loaded_from) FROM loads WHERE loaded_from > a.loaded_until) AS gap_until
-    FROM loads a
-    ANTI JOIN loads b ON b.loaded_from <= a.loaded_until AND a.loaded_until < b.loaded_until)
+UNLOADED_PERIODS_SQL = f"""
+WITH {rules.GAPS}
 SELECT gap_from, gap_until, count(id) AS landed,
        count(id) FILTER (id NOT IN (SELECT id FROM landed_bikes
                                     SEMI JOIN fact_bike USING (title, occurred_at))) AS unpublished
 FROM gaps LEFT JOIN landed_bikes ON occurred_at >= gap_from AND occurred_at < gap_until
-WHERE gap_until IS NOT NULL GROUP BY ALL"""
+GROUP BY ALL"""
 
 
 def fetches_per_run(runs: DataFrame, reports: DataFrame) -> DataFrame:

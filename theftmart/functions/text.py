@@ -26,11 +26,6 @@ def without_model_year(title: Column | str) -> Column:
     return F.when(has_words, F.regexp_replace(title, _LEADING_NUMBER, ""))
 
 
-def title_tokens(title: Column | str) -> Column:
-    """What stands between single spaces after the model year, empty tokens included."""
-    return F.split(without_model_year(title), " ")
-
-
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits in a text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))

@@ -102,3 +102,9 @@ def with_attributes(
         F.col("id").alias(dimension.foreign_key), *(columns or [dimension.natural_key])
     )
     return lookup_join(facts, attributes, [dimension.foreign_key], spread_by=facts.columns, how=how)
+
+
+def with_day(facts: DataFrame, calendar: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of the calendar to facts; null where the date key is no day of it."""
+    days = calendar.select(F.col("id").alias("date_key"), *columns)
+    return lookup_join(facts, days, ["date_key"], spread_by=["id"])

@@ -16,6 +16,16 @@ from theftmart.sources.lookups import Lookups
 
 ARRIVAL = ("arrival_no",)
 
+# Why a report is rejected, in terms of its enriched columns. The first reason that applies counts.
+REJECT_REASONS = {
+    "missing_key": """lacks_key OR manufacturer_problem IS NOT NULL
+                      OR api_url IS NOT NULL AND has_detail IS NULL""",
+    "null_value": "given_manufacturer IS NULL OR model_color IS NULL",
+    "unknown_manufacturer": "manufacturer_name IS NULL",
+    "bad_address": "address_postal IS NULL",
+    "null_required": "title IS NULL OR occurred_at IS NULL OR updated_at IS NULL",
+}
+
 
 def with_detail(
     reports: DataFrame, details: DataFrame, arrival: Sequence[str] = ARRIVAL
@@ -81,18 +91,8 @@ def screen_reports(
     enriched = with_detail(reports, lookups.details, arrival)
     enriched = with_manufacturer(enriched, lookups, arrival)
     enriched = with_centre(with_address(enriched), lookups.areas, arrival)
+    enriched = enriched.withColumn("lacks_key", F.lit(False) if lacks_key is None else lacks_key)
 
-    missing = F.expr("api_url IS NOT NULL AND has_detail IS NULL OR manufacturer_problem IS NOT NULL")
-    reason = (
-        F.when(missing if lacks_key is None else missing | lacks_key, "missing_key")
-        .when(_any_null("given_manufacturer", "model_color"), "null_value")
-        .when(_any_null("manufacturer_name"), "unknown_manufacturer")
-        .when(_any_null("address_postal"), "bad_address")
-        .when(_any_null("title", "occurred_at", "updated_at"), "null_required")
-    )
-    working = ("api_url", "has_detail", "given_manufacturer", "manufacturer_problem")
-    return enriched.withColumn("reason", reason).drop(*working)
-
-
-def _any_null(*columns: str) -> Column:
-    return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECT_REASONS.items())
+    working = ("lacks_key", "api_url", "has_detail", "given_manufacturer", "manufacturer_problem")
+    return enriched.withColumn("reason", F.expr(f"CASE {cases} END")).drop(*working)

@@ -1,4 +1,4 @@
-"""Explain why reports were dropped, and land them once the cause is gone."""
+"""Explain why rows were set aside, and take them in once the cause is gone."""
 
 from dataclasses import replace
 
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from theftmart import sql_rules as rules
 from theftmart.functions.text import normalise
+from theftmart.operators.constraints import loadable, with_violation
 from theftmart.operators.dedup import last_per_key
 from theftmart.operators.enrich import ARRIVAL, screen_reports
 from theftmart.operators.joins import absent_from
 from theftmart.operators.scope import first_reports, in_scope
+from theftmart.plans import star
 from theftmart.plans.landing import append_new_thefts, land_reports
+from theftmart.plans.setup import extend_calendar
 from theftmart.schemas import THEFT_KEY
 from theftmart.sources.lookups import HTTP_OK, MANUFACTURER_RESPONSE, Lookups, decode_responses
 from theftmart.sources.scratch import materialize, materialized
@@ -106,3 +109,27 @@ JOIN newer ON asked = {rules.normalised("given_manufacturer")}
 WHERE reason = 'unknown_manufacturer' AND lookup_key IS NULL AND address_postal IS NOT NULL
   AND title IS NOT NULL AND occurred_at IS NOT NULL AND updated_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY title, occurred_at ORDER BY arrival_no) = 1"""
+
+
+def retry_unloadable(warehouse: Warehouse) -> None:
+    """Publish the set-aside landed rows that break no rule any more, then let them go."""
+    held, calendar = warehouse.unloadable.read(), warehouse.calendar.read()
+    star.load_star(warehouse, loadable(held, calendar))
+    warehouse.unloadable.replace(with_violation(held, calendar).where("violation IS NOT NULL"))
+
+
+def unloadable_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pending rows, extend the calendar, and return the facts that were waiting for it."""
+    warehouse = Warehouse.branch(spark, data_dir).initialise()
+    star.load_star(warehouse, star.pending_rows(warehouse))
+    last_id = warehouse.facts.last_id()
+    extend_calendar(warehouse)
+    retry_unloadable(warehouse)
+    added = warehouse.with_names(warehouse.facts.read().where(F.col("id") > last_id))
+    return added.select(*THEFT_KEY, "date_key", "manufacturer_name", "postal")
+
+
+FACTS_BEYOND_THE_CALENDAR_SQL = f"""
+SELECT title, occurred_at, {rules.DATE_KEY} AS date_key, manufacturer_name, address_postal AS postal
+FROM ({rules.PENDING}) ANTI JOIN fact_bike USING (title, occurred_at)
+WHERE occurred_at >= 1640995200 AND occurred_at < 4102444800 AND {rules.WITHIN_LIMITS}"""

@@ -136,6 +136,10 @@ class StoredTable:
         self._write(rows, folder.path)
         self._complete(folder)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that frequent appends leave as few large ones."""
+        self.replace(self.read().hint("rebalance"))
+
     def take_over(self, rows: DataFrame) -> None:
         """Copy in rows that already have ids, all or nothing, unless the table has rows."""
         if self.read().isEmpty():

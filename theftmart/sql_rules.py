@@ -15,12 +15,13 @@ DATE_KEY = f"try_cast(strftime({OCCURRED}, '%Y%m%d') AS INT)"
 THREE_PARTS = "len(string_split(address, ',')) = 3"
 POSTAL = "upper(left(replace(string_split(address, ',')[2], ' ', ''), 3))"
 
-LOADABLE = f"""({IN_CALENDAR}
-    AND greatest(length(rtrim(manufacturer_name, ' ')), length(rtrim(manufacturer_slug, ' ')),
-                 length(rtrim(manufacturer_short_name, ' '))) <= 50
+WITHIN_LIMITS = """
+    greatest(length(rtrim(manufacturer_name, ' ')), length(rtrim(manufacturer_slug, ' ')),
+             length(rtrim(manufacturer_short_name, ' '))) <= 50
     AND greatest(0, length(rtrim(manufacturer_company_url, ' ')),
                  length(rtrim(address_city, ' ')), length(rtrim(address_country, ' '))) <= 255
-    AND length(rtrim(address_postal, ' ')) <= 3)"""
+    AND length(rtrim(address_postal, ' ')) <= 3"""
+LOADABLE = f"({IN_CALENDAR} AND {WITHIN_LIMITS})"
 
 
 def normalised(text: str) -> str:
@@ -74,6 +75,13 @@ RUN_WINDOWS = r"""run_windows AS (
                      '%Y-%m-%dT%H:%M:%S%z'))::BIGINT END AS run_seconds
           FROM load_runs))"""
 
+GAPS = """loads AS (SELECT * FROM load_ledger WHERE success AND loaded_until > loaded_from),
+gaps AS (
+    SELECT a.loaded_until AS gap_from, min(later.loaded_from) AS gap_until
+    FROM loads a JOIN loads later ON later.loaded_from > a.loaded_until
+    ANTI JOIN loads b ON b.loaded_from <= a.loaded_until AND a.loaded_until < b.loaded_until
+    GROUP BY 1)"""
+
 DETAILS = "details AS (SELECT DISTINCT api_url, bikes FROM bike_details)"
 
 MAKERS = f"""makers AS (
@@ -107,6 +115,10 @@ SCREENED = f"""{DETAILS}, {MAKERS}, screened AS (
     LEFT JOIN postal_areas p ON p.postal = CASE WHEN {THREE_PARTS} THEN {POSTAL} END
     WHERE {IN_SCOPE})"""
 
+LANDING_COLUMNS = """
+    title, COLUMNS('^manufacturer_'), model, model_year, model_color, description, address_city,
+    address_postal, address_lat, address_lon, address_country, occurred_at, updated_at"""
+
 
 def accepted(condition: str = "true") -> str:
     """The first valid report of each theft among those that meet the condition."""
