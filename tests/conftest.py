@@ -3,9 +3,8 @@ import os
 import pytest
 
 from tests.made_up import write_awkward_tables
-from tests.support import settings
 from theftmart.operators.sizing import BROADCAST_BYTES, MIN_SLICE_ROWS
-from theftmart.session import build_session
+from theftmart.session import build_session, changed_settings
 from theftmart.sources.warehouse import Warehouse
 
 
@@ -54,14 +53,14 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark):
     """Treat a few dozen rows as too many for one task."""
-    with settings(spark, {MIN_SLICE_ROWS: 20}):
+    with changed_settings(spark, {MIN_SLICE_ROWS: 20}):
         yield
 
 
 @pytest.fixture
 def no_broadcasts(spark, tiny_slices):
     """Also treat every table as too large to broadcast, as on a big cluster."""
-    with settings(spark, {BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with changed_settings(spark, {BROADCAST_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

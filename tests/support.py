@@ -2,20 +2,10 @@
 
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict):
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 def evaluate(spark: SparkSession, kind: str, values: list, expression: Column) -> list:
     """The expression's result for each value, which it sees as the column ``value``."""
     rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
@@ -33,3 +23,17 @@ def values_of(rows: DataFrame, *columns: str) -> list:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def failing_after(target: object, method: str):
+    """Expect the block to end in a made-up failure right after the method has done its work."""
+    original = getattr(target, method)
+
+    def fail(*arguments, **options):
+        original(*arguments, **options)
+        raise OSError("made-up failure")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(target, method, fail)
+        yield

@@ -18,7 +18,7 @@ LOCAL_ZONE = "America/Toronto"
 
 def _dated_thefts(facts: DataFrame, places: DataFrame, place: str) -> DataFrame:
     """Each theft that has a calendar ``day`` and a value in the location column ``place``."""
-    thefts = distinct_facts(facts, "location_key", "date_key", "occurred_at")
+    thefts = distinct_facts(facts, "location_key", "date_key")
     located = with_attributes(thefts, LOCATION, places, place, how="inner")
     return located.select(place, calendar_day(F.col("date_key")).alias("day")).dropna()
 
@@ -74,7 +74,7 @@ def yearly_growth(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Each area's thefts per month beside those twelve months before, up to the latest month."""
     dated = _dated_thefts(facts, places, "postal")
     counts = dated.groupBy("postal", F.trunc("day", "month").alias("month")).count()
-    latest_month = counts.where("count > 0").agg(F.max("month")).scalar()
+    latest_month = counts.agg(F.max("month")).scalar()
     # Each count serves twice: for its own month, and as the comparison a year on.
     uses = F.posexplode(F.array("month", F.add_months("month", 12))).alias("years_on", "month")
     used = counts.select("postal", "count", uses).where(F.col("month") <= latest_month)
@@ -143,8 +143,8 @@ def spikes(landed: DataFrame, history: int = 12, factor: int = 3, min_thefts: in
     """
     start = window_start(F.col("occurred_at")).alias("window_start")
     counts = landed.groupBy("address_postal", start).agg(F.count("*").alias("thefts"))
-    number = F.expr(f"window_start div {WINDOW_SECONDS} - int(window_start < 0)")
-    recent = Window.partitionBy("address_postal").orderBy(number).rangeBetween(-history, -1)
+    in_time = Window.partitionBy("address_postal").orderBy("window_start")
+    recent = in_time.rangeBetween(-history * WINDOW_SECONDS, -1)
     thefts, previous = F.col("thefts"), F.col("previous_thefts")
     compared = counts.withColumn("previous_thefts", F.coalesce(F.sum(thefts).over(recent), F.lit(0)))
     alerts = compared.where((thefts >= min_thefts) & (thefts * history > previous * factor))

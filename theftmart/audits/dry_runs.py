@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from theftmart import sql_rules as rules
 from theftmart.functions.dates import date_key, utc_day
 from theftmart.functions.geo import TRACKED_SQUARE
-from theftmart.functions.periods import SCHEDULE_START, Period, window_start
-from theftmart.operators.calendar import build_calendar
+from theftmart.functions.periods import CALENDAR_YEARS, SCHEDULE_START, Period, window_start
 from theftmart.operators.constraints import with_violation
 from theftmart.operators.dimensions import LOCATION, MANUFACTURER, TEXT_LIMITS, with_foreign_key
 from theftmart.operators.enrich import ARRIVAL, REJECT_REASONS, screen_reports
@@ -114,7 +113,7 @@ def watermark_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows that the next load will look at, with the ``violation`` that stops each."""
     landed, ledger = read_tables(spark, data_dir, "landed_bikes", "load_ledger")
     pending = landed.where(Period(since=high_water_mark(ledger)).holds())
-    return with_violation(pending, build_calendar(spark)).select("id", *THEFT_KEY, "violation")
+    return with_violation(pending, CALENDAR_YEARS).select("id", *THEFT_KEY, "violation")
 
 
 PENDING_ROWS_SQL = f"""

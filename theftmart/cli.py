@@ -94,7 +94,8 @@ class Commands:
         """Keep loading the Parquet files of reports that arrive in a folder."""
         arriving = self.spark.readStream.schema(INCIDENTS).parquet(self.options.inbox)
         job = keep_loading(arriving, self.warehouse, self.lookups.current)
-        start(job, (self.warehouse.root / "_stream").path, self.options.every).awaitTermination()
+        checkpoint = (self.warehouse.root / "_stream").path
+        start(self.spark, job, checkpoint, self.options.every).awaitTermination()
 
     def load_clean(self) -> None:
         """Publish pending windows up to the first that breaks a rule of the star."""
@@ -105,11 +106,11 @@ class Commands:
         star.load_late(self.warehouse)
 
     def refresh_lookups(self) -> None:
-        """Merge lookup responses, and land the reports that waited for a manufacturer."""
+        """Merge lookup responses, and land the reports that were waiting for them."""
         responses = read_table(self.spark, self.options.data, "lookup_responses")
         self.lookups.merge_details(responses)
-        quarantine.retry_unknown_manufacturers(self.warehouse, self.lookups.current(), responses)
         self.lookups.merge_catalog(responses)
+        quarantine.retry_rejected(self.warehouse, self.lookups.current())
 
     def extend_calendar(self) -> None:
         """Add the days that landed thefts need, and publish those thefts."""

@@ -19,20 +19,20 @@ _JSON_TYPES = {
 }
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant; null unless it is exactly one complete JSON value.
+def parse_sealed(text: Column) -> Column:
+    """Parse the text as the first element of an array whose second element is its own hash.
 
-    The parser stops after the first value. So the text is parsed as the first element of a pair
-    whose second element is its own hash, which is only reached if nothing stands in between.
+    The parser stops after the first value and ignores the rest. With the hash as a seal,
+    :func:`unsealed` can tell whether anything else stood in the text.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.try_variant_get(F.try_parse_json(sealed), "$", "array<variant>")
-    intact = F.filter(
-        F.array(parsed),
-        lambda pair: (F.size(pair) == 2) & (typed(F.get(pair, 1), T.LongType()) == seal),
-    )
-    return F.get(F.get(intact, 0), 0)
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+
+def unsealed(parsed: Column, text: Column) -> Column:
+    """The text's variant; null unless the text is exactly one complete JSON value."""
+    intact = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def object_at(value: Column, path: str, schema: T.StructType) -> Column:

@@ -27,12 +27,19 @@ GLOBE = Square(south=-90.0, north=90.0, west=-180.0, east=180.0)
 TRACKED_SQUARE = Square(south=43.0, north=44.0, west=-80.0, east=-79.0)
 
 
+def haversine(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """A number from 0 to 1 that rises with the distance between two points, and is cheaper."""
+    north, east = F.sin(F.radians(other_lat - lat) / 2), F.sin(F.radians(other_lon - lon) / 2)
+    return north * north + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * (east * east)
+
+
+def haversine_to_km(value: Column) -> Column:
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(value)), F.lit(math.pi / 2))
+
+
 def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
-    """The haversine distance between two points; exactly 0 for equal ones."""
-    north = F.pow(F.sin(F.radians(other_lat - lat) / 2), 2)
-    east = F.pow(F.sin(F.radians(other_lon - lon) / 2), 2)
-    haversine = north + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * east
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
+    """The distance between two points; exactly 0 for equal ones."""
+    return haversine_to_km(haversine(lat, lon, other_lat, other_lon))
 
 
 def tile_x(lon: Column, zoom: int) -> Column:

@@ -57,6 +57,7 @@ class Period:
 
 
 ALL_TIME = Period()
+NO_TIME = Period(0, 0)
 CALENDAR_YEARS = Period.of_years(CALENDAR_FIRST_DAY.year, CALENDAR_LAST_DAY.year)
 
 

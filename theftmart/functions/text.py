@@ -3,16 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four information separators, at either end. The look-behind keeps
-# the search linear when a long run of white space lies in the middle of the text.
-_OUTER_WHITE_SPACE = r"(?U)^[\s\x1c-\x1f]+|(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++\z"
+# Unicode white space and the four information separators; the last of them is U+3000.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _LEADING_NUMBER = r"^\p{Nd}+ "
 _ONLY_A_NUMBER = r"^\p{Nd}+\z"
 
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space. Unlike ``trim``, this covers tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def normalise(name: Column | str) -> Column:
@@ -29,7 +28,7 @@ def without_model_year(title: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits in a text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_remove(F.split(lowered, r"(?U)\W+"), "")
 
 
 def join_colours(colours: Column | str) -> Column:

@@ -12,7 +12,8 @@ from theftmart.functions.dates import utc_moment
 from theftmart.functions.periods import to_epoch
 from theftmart.functions.text import words
 from theftmart.operators.scope import is_of_type
-from theftmart.sources.scratch import new_folder
+from theftmart.operators.sizing import on_all_cores
+from theftmart.sources.scratch import cached, new_folder
 from theftmart.sources.tables import read_table
 
 # Hashing keeps the model at this size, however large the vocabulary grows.
@@ -32,7 +33,8 @@ def train_theft_classifier(typed_reports: DataFrame) -> LogisticRegressionModel:
     regression = LogisticRegression(
         family="binomial", regParam=1e-3, standardization=False, maxIter=30, tol=1e-3
     )
-    return regression.fit(labelled)
+    with cached(labelled.select("features", "label")) as examples:
+        return regression.fit(examples)
 
 
 def with_theft_probability(reports: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -50,7 +52,7 @@ def theft_type_model(
 
     With nothing to learn from, every report gets even odds.
     """
-    reports = read_table(spark, data_dir, "incidents")
+    reports = on_all_cores(read_table(spark, data_dir, "incidents"), "arrival_no")
     cut_off = utc_moment(F.timestamp_seconds(F.lit(to_epoch(train_until))))
     is_training = F.col("type").isNotNull() & (F.col("fetched_at") < cut_off)
     training, others = reports.where(is_training), reports.where(~is_training)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theftmart.functions.text import words
+from theftmart.operators.sizing import on_all_cores
 from theftmart.sources.tables import read_table
 
 _VOCABULARY_SIZE = 600
@@ -97,7 +98,7 @@ def label_methods(texts: DataFrame, methods: Methods) -> DataFrame:
 
 def theft_method_topics(spark: SparkSession, data_dir: str, max_methods: int = 12) -> DataFrame:
     """Find the ways of stealing that the landed descriptions tell of, and label every theft."""
-    landed = read_table(spark, data_dir, "landed_bikes")
+    landed = on_all_cores(read_table(spark, data_dir, "landed_bikes"), "id")
     return label_methods(landed, discover_methods(landed, max_methods))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from theftmart.functions.periods import Period, to_epoch
 from theftmart.functions.text import words
 from theftmart.operators.joins import lookup_join
+from theftmart.operators.sizing import on_all_cores
 from theftmart.sources.scratch import new_folder, write_result
 from theftmart.sources.tables import read_table
 
@@ -52,7 +53,7 @@ def manufacturer_title_model(
     target: str | None = None,
 ) -> DataFrame:
     """Learn from the earlier thefts, save the model, and predict the later ones with it."""
-    landed = read_table(spark, data_dir, "landed_bikes")
+    landed = on_all_cores(read_table(spark, data_dir, "landed_bikes"), "id")
     is_training = Period(until=to_epoch(train_until)).holds()
     clues = learn_clues(landed.where(is_training))
     model = write_result(clues, target or new_folder(spark, "title-model"))

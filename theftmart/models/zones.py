@@ -33,6 +33,9 @@ class Point(NamedTuple):
         return math.hypot((self.lat - other.lat) * KM_PER_LAT, (self.lon - other.lon) * KM_PER_LON)
 
 
+_ANYWHERE = Point(0.0, 0.0)
+
+
 def with_zone(points: DataFrame, centres: list[Point]) -> DataFrame:
     """Add the nearest centre: ``zone`` from 1, ``centre_lat``, ``centre_lon`` and ``square_km``."""
 
@@ -43,7 +46,7 @@ def with_zone(points: DataFrame, centres: list[Point]) -> DataFrame:
             ({north}) * ({north}) + ({east}) * ({east}) AS square_km, {zone} AS zone,
             {centre.lat!r}D AS centre_lat, {centre.lon!r}D AS centre_lon)""")
 
-    options = [option(zone, centre) for zone, centre in enumerate(centres or [Point(0.0, 0.0)], 1)]
+    options = [option(zone, centre) for zone, centre in enumerate(centres or [_ANYWHERE], 1)]
     return points.withColumn("nearest", F.array_min(F.array(options))).select(*points.columns, "nearest.*")
 
 
@@ -76,8 +79,8 @@ def _rough_centres(points: DataFrame, zones: int, seed: int) -> list[Point]:
         array_to_vector(F.array(*map(F.avg, km))).alias("features"), F.count("*").alias("thefts")
     )
     with cached(grid) as cells:
-        if zones == 1 or cells.isEmpty():
-            return [Point(0.0, 0.0)]
+        if min(zones, cells.count()) < 2:
+            return [_ANYWHERE]
         k_means = KMeans(k=zones, weightCol="thefts", seed=seed, maxIter=100, tol=0.8 * _SETTLED_KM)
         centres = [centre.tolist() for centre in k_means.fit(cells).clusterCenters()]
     return sorted(Point(north / KM_PER_LAT, east / KM_PER_LON) for north, east in centres)

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftmart.functions.dates import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
+from theftmart.functions.dates import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, DAY, epoch_seconds
+from theftmart.functions.periods import NO_TIME, Period
 
 # The calendar's columns in terms of a DATE named ``day``. They are SQL text so that the stored
 # calendar and the SQL table function have a single definition. The week in the month is negative
@@ -45,3 +46,9 @@ def build_calendar(
     spark: SparkSession, first: date = CALENDAR_FIRST_DAY, last: date = CALENDAR_LAST_DAY
 ) -> DataFrame:
     return date_series(spark, first, last).select(calendar_columns())
+
+
+def covered_period(calendar: DataFrame) -> Period:
+    """The time from the start of a calendar's first day to the end of its last."""
+    since, last = calendar.agg(epoch_seconds(F.min("date")), epoch_seconds(F.max("date"))).first()
+    return NO_TIME if since is None else Period(since, last + DAY)

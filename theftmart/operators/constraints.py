@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from theftmart.functions.dates import date_key, utc_day
+from theftmart.functions.periods import Period
 from theftmart.operators.dimensions import TEXT_LIMITS
 from theftmart.operators.joins import lookup_join
 
@@ -16,7 +16,9 @@ class ConstraintViolation(Exception):
 
 def too_long(column: str) -> Column:
     """Whether a landing column is over its limit by more than trailing spaces."""
-    return F.length(F.rtrim(column)) > TEXT_LIMITS[column]
+    limit = TEXT_LIMITS[column]
+    # The byte count is known without reading the text, and settles nearly every row.
+    return F.expr(f"octet_length({column}) > {limit} AND length(rtrim({column})) > {limit}")
 
 
 def overlong_values(landed: DataFrame) -> DataFrame:
@@ -30,25 +32,22 @@ def overlong_values(landed: DataFrame) -> DataFrame:
         )
         for column, limit in TEXT_LIMITS.items()
     ]
-    excess = F.greatest(*(F.length(column) - limit for column, limit in TEXT_LIMITS.items()))
+    excess = F.greatest(*(F.octet_length(name) - limit for name, limit in TEXT_LIMITS.items()))
     values = landed.where(excess > 0).select("id", F.inline(F.array(*measured)))
     return values.where("actual_length > max_length")
 
 
-def with_violation(landed: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add each landed row's ``date_key`` and ``violation``, which is null if it can be loaded."""
-    dated = landed.withColumn("date_key", date_key(utc_day(F.col("occurred_at"))))
-    days = calendar.select(F.col("id").alias("date_key"), F.lit(True).alias("in_calendar"))
+def with_violation(landed: DataFrame, calendar: Period) -> DataFrame:
+    """Add the rule of the star that each landed row breaks, or null, as ``violation``."""
     violation = F.coalesce(
         *(F.when(too_long(column), f"{column}_too_long") for column in TEXT_LIMITS),
-        F.when(F.col("in_calendar").isNull(), "date_not_in_calendar"),
+        F.when(~calendar.holds(), "date_not_in_calendar"),
     )
-    checked = lookup_join(dated, days, ["date_key"], spread_by=["id"])
-    return checked.withColumn("violation", violation).drop("in_calendar")
+    return landed.withColumn("violation", violation)
 
 
-def loadable(landed: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The landed rows that break no rule of the star, with their ``date_key``."""
+def loadable(landed: DataFrame, calendar: Period) -> DataFrame:
+    """The landed rows that break no rule of the star."""
     return with_violation(landed, calendar).where("violation IS NULL").drop("violation")
 
 

@@ -69,8 +69,8 @@ def missing_members(landed: DataFrame, dimension: Dimension, members: DataFrame)
     Trailing spaces beyond a limit are cut from attributes. The key stays whole, because facts
     find their member by exact comparison.
     """
-    rows = landed.select(F.col("id").alias("landing_id"), *dimension.sources.values())
-    earliest = first_per_key(rows, [dimension.landing_key], ["landing_id"])
+    variants = landed.groupBy(*dimension.sources.values()).agg(F.min("id").alias("landing_id"))
+    earliest = first_per_key(variants, [dimension.landing_key], ["landing_id"])
 
     def stored(source: str) -> Column:
         if source in TEXT_LIMITS and source != dimension.landing_key:

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from theftmart.operators.sizing import find_hot_keys, is_small
+from theftmart.operators.sizing import broadcast_limit, estimated_bytes, is_small, profile_keys
 
 _SALT = "_salt"
+_HASH_BYTES = 8
+# A table must be this many times the size of the wanted keys for a filter to pay off.
+_WORTH_NARROWING = 16
 
 
 def lookup_join(
@@ -26,19 +29,21 @@ def lookup_join(
     The hash sends a row to the same task again if an executor is lost.
 
     ``how`` is ``left`` or ``inner``. ``fanout`` is the factor by which ``explode`` has multiplied
-    the lookup.
+    the lookup, which Spark's size estimate doesn't see.
     """
     on = list(on)
-    if is_small(lookup, fanout):
+    limit, size = broadcast_limit(rows.sparkSession), estimated_bytes(lookup) * fanout
+    if size <= limit:
         return rows.join(F.broadcast(lookup), on, how)
-    lookup = _narrow_to(lookup, rows, on)
+    keys = profile_keys(rows, on)
+    if keys.distinct * _HASH_BYTES <= min(limit, size // _WORTH_NARROWING):
+        lookup = _narrow_to(lookup, rows, on)
     if fanout > 1:
         # Spark would go by the size before the explode, and might broadcast after all.
         lookup = lookup.hint("merge")
-    hot = find_hot_keys(rows, on)
-    if hot is None:
+    if keys.is_hot is None:
         return rows.join(lookup, on, how)
-    pieces = F.when(hot.matches, hot.pieces).otherwise(1)
+    pieces = F.when(keys.is_hot, keys.pieces).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), pieces))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
@@ -53,10 +58,12 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     known = table.select(on)
     if is_small(known):
         return rows.join(F.broadcast(known), on, "left_anti")
-    return rows.join(_narrow_to(known, rows, on).distinct(), on, "left_anti")
+    if is_small(rows.select(on)):
+        known = _narrow_to(known, rows, on)
+    return rows.join(known.distinct(), on, "left_anti")
 
 
 def _narrow_to(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
-    """Spare a large table the shuffle when it meets only a small batch."""
-    keys = rows.select(on)
-    return table.join(F.broadcast(keys), on, "left_semi") if is_small(keys) else table
+    """Spare a large table most of its shuffle, once the rows' keys are known to be few."""
+    wanted = rows.select(F.xxhash64(*on).alias("_wanted")).distinct()
+    return table.join(F.broadcast(wanted), F.xxhash64(*on) == F.col("_wanted"), "left_semi")

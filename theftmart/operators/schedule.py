@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theftmart.functions.dates import DAY
-from theftmart.functions.periods import WINDOW_SECONDS, Period, run_seconds, to_epoch
+from theftmart.functions.periods import NO_TIME, WINDOW_SECONDS, Period, run_seconds, to_epoch
 
 # The mark of a warehouse in which no load has succeeded yet.
 INITIAL_MARK = 1
@@ -47,4 +47,4 @@ def scheduled_windows(spark: SparkSession, period: Period) -> DataFrame:
 def period_of(rows: DataFrame) -> Period:
     """The shortest period that holds every row's ``occurred_at``; an empty one for no rows."""
     since, until = rows.agg(F.min("occurred_at"), F.try_add(F.max("occurred_at"), F.lit(1))).first()
-    return Period(0, 0) if since is None else Period(since, until)
+    return NO_TIME if since is None else Period(since, until)

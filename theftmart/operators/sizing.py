@@ -3,7 +3,6 @@
 Two Spark settings tune these decisions. Neither changes any result.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,20 +11,31 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = "spark.theftmart.broadcastBytes"
 MIN_SLICE_ROWS = "spark.theftmart.minSliceRows"
-_DEFAULTS = {BROADCAST_BYTES: 16 * 1024 * 1024, MIN_SLICE_ROWS: 50_000}
+_DEFAULTS = {BROADCAST_BYTES: 10 * 1024 * 1024, MIN_SLICE_ROWS: 50_000}
 
 # Slices are hashed to partitions, so it takes several for each partition to even them out.
 _SLICES_PER_PARTITION = 4
 
 
-def is_small(rows: DataFrame, fanout: int = 1) -> bool:
-    """Whether ``rows`` is small enough to broadcast, judged by the files behind it.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the files behind ``rows``. It takes no credit for filters or groups."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    Spark's estimate takes no credit for filters or grouping, but it doesn't see that ``explode``
-    multiplies rows. Callers state that factor as ``fanout``.
-    """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size * fanout <= _setting(rows.sparkSession, BROADCAST_BYTES)
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return _setting(spark, BROADCAST_BYTES)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is small enough to broadcast."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small table, which a single task would read, out before costly work on each row."""
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -40,15 +50,19 @@ def max_slices(spark: SparkSession) -> int:
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """A test for rows whose key is too common for one task, and how many tasks they need."""
+class KeyProfile:
+    """How many ``distinct`` keys there are, and into how many ``pieces`` the hot ones must go.
+
+    ``is_hot`` tests a row for a key that is too common for one task; it is ``None`` if no key is.
+    """
 
-    matches: Column
+    distinct: int
+    is_hot: Column | None
     pieces: int
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Find the keys that hold more than one slice's share of the rows, if there are any.
+def profile_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProfile:
+    """Count the keys, and find those that hold more than one slice's share of the rows.
 
     Only key hashes and counts are shuffled. Fewer than :func:`max_slices` keys can be above their
     share, which bounds what is collected.
@@ -57,11 +71,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("key_hash")).count()
     share = counts.agg(F.sum("count") / max_slices(spark)).scalar()
-    slices = F.col("count") / F.greatest(share, F.lit(min_slice_rows(spark)))
-    hot = dict(counts.select("key_hash", slices.alias("slices")).where("slices > 1").collect())
-    if not hot:
-        return None
-    return HotKeys(key_hash.isin(list(hot)), math.ceil(max(hot.values())))
+    slices = F.ceil(F.col("count") / F.greatest(share, F.lit(min_slice_rows(spark))))
+    classes = counts.withColumn("slices", slices).groupBy(F.expr("if(slices > 1, key_hash, NULL)"))
+    found = classes.agg(F.count("*"), F.max("slices")).collect()
+    hot = [hashed for hashed, _, _ in found if hashed is not None]
+    return KeyProfile(
+        distinct=sum(count for _, count, _ in found),
+        is_hot=key_hash.isin(hot) if hot else None,
+        pieces=max((needed for _, _, needed in found), default=1),
+    )
 
 
 def _setting(spark: SparkSession, name: str) -> int:

@@ -5,14 +5,22 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from theftmart.functions.geo import GLOBE, KM_PER_DEGREE, Square, great_circle_km
+from theftmart.functions.geo import (
+    GLOBE,
+    KM_PER_DEGREE,
+    Square,
+    great_circle_km,
+    haversine,
+    haversine_to_km,
+)
 from theftmart.operators.joins import lookup_join
 from theftmart.operators.ordered import task_slices, with_preceding
+from theftmart.operators.sizing import on_all_cores
 
 _CELL = ["row", "column"]
 # Degrees added around a search area, so that floating-point error can't hide a cell on its edge.
 _MARGIN = 1e-7
-_CELLS_PER_REACH = 4
+_CELLS_PER_REACH = 7
 _CELLS_PER_SIDE = 4
 
 
@@ -44,54 +52,57 @@ def with_nearest_area(points: DataFrame, areas: DataFrame, reach_km: float) -> D
     """Add ``postal`` and ``distance_km`` of the nearest centre within reach to valid points.
 
     Each grid cell gets the short list of centres that can be nearest anywhere in it. The points
-    then choose from their cell's list, and are neither multiplied nor shuffled. Rows of the grid
-    have fewer cells towards the poles and wrap around the globe.
+    then choose from their cell's list, and are neither multiplied nor grouped.
     """
-    reach = reach_km / KM_PER_DEGREE
-    step = reach / _CELLS_PER_REACH
-    row_lat = F.greatest(F.lit(-90.0), F.least(F.lit(90.0), (F.col("row") + 0.5) * step))
-    columns = F.greatest(F.lit(1), F.floor(360 / step * F.cos(F.radians(row_lat))))
-    width = 360 / F.col("columns")
+    step = reach_km / KM_PER_DEGREE / _CELLS_PER_REACH
+    placed = _with_ring(points.withColumn("row", F.floor(F.col("lat") / step)), step)
+    placed = placed.withColumn("column", F.expr("pmod(floor(lon / width), columns)"))
+    shortlists = _shortlists(valid_centres(areas), reach_km, step)
+    fanout = (2 * _CELLS_PER_REACH + 1) ** 2
+    listed = lookup_join(placed, shortlists, _CELL, spread_by=points.columns, fanout=fanout)
 
-    sideways = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians("latitude"))))
-    sideways = F.when(F.abs("latitude") + reach + _MARGIN < 90, sideways).otherwise(180)
-    covered = (
-        valid_centres(areas)
-        .withColumn("row", _cells("latitude", reach, step))
-        .withColumn("columns", columns)
-        .withColumn("column", _cells("longitude", sideways, width))
-        .withColumn("column", F.pmod("column", "columns"))
-    )
-    middle = (row_lat, (F.col("column") + 0.5) * width)
-    corners = (((F.col("row") + side) * step, F.col("column") * width) for side in (0, 1))
-    radius = F.greatest(*(great_circle_km(*middle, *corner) for corner in corners))
-    measured = covered.withColumns(
-        {
-            "away": great_circle_km(*middle, F.col("latitude"), F.col("longitude")),
-            "radius": radius + _MARGIN * KM_PER_DEGREE,
-        }
-    ).withColumn("least_away", F.min("away").over(Window.partitionBy(_CELL)))
-    shortlists = (
-        measured.where(f"away - radius <= least(least_away + radius, {reach_km})")
-        .groupBy(_CELL)
-        .agg(F.collect_list(F.struct("postal", "latitude", "longitude")).alias("shortlist"))
+    def ranked(area: Column) -> Column:
+        away = haversine(F.col("lat"), F.col("lon"), area.latitude, area.longitude)
+        return F.struct(away.alias("away"), area.postal.alias("postal"))
+
+    chosen = listed.withColumn("nearest", F.array_min(F.transform("shortlist", ranked)))
+    measured = chosen.select("*", "nearest.postal", haversine_to_km(F.col("nearest.away")).alias("km"))
+    in_reach = F.col("km") <= reach_km
+    return measured.select(
+        *points.columns,
+        F.when(in_reach, F.col("postal")).alias("postal"),
+        F.when(in_reach, F.col("km")).alias("distance_km"),
     )
 
-    def distance_to(area: Column) -> Column:
-        distance = great_circle_km(F.col("lat"), F.col("lon"), area.latitude, area.longitude)
-        return F.struct(distance.alias("distance_km"), area.postal.alias("postal"))
 
-    placed = (
-        points.withColumn("row", F.floor(F.col("lat") / step))
-        .withColumn("columns", columns)
-        .withColumn("column", F.pmod(F.floor(F.col("lon") / width), "columns"))
-    )
-    fanout = (2 * _CELLS_PER_REACH + 2) ** 2
-    listed = lookup_join(placed, shortlists, _CELL, spread_by=points.columns, fanout=fanout)
-    distances = F.transform("shortlist", distance_to)
-    nearest = F.array_min(F.filter(distances, lambda area: area.distance_km <= reach_km))
-    chosen = listed.withColumn("nearest", nearest)
-    return chosen.select(*points.columns, "nearest.postal", "nearest.distance_km")
+def _with_ring(rows: DataFrame, step: float) -> DataFrame:
+    """Describe each grid ``row`` as a ring around the globe, with fewer cells towards the poles."""
+    middle = F.greatest(F.lit(-90.0), F.least(F.lit(90.0), (F.col("row") + 0.5) * step))
+    columns = F.greatest(F.lit(1), F.floor(360 / step * F.cos(F.radians("middle_lat"))))
+    ring = rows.withColumn("middle_lat", middle).withColumn("columns", columns)
+    return ring.withColumn("width", 360 / F.col("columns"))
+
+
+def _shortlists(centres: DataFrame, reach_km: float, step: float) -> DataFrame:
+    """Per cell, the centres that are at most a cell's diameter further than its nearest one."""
+    reach = reach_km / KM_PER_DEGREE
+    sideways = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians("latitude"))))
+    sideways = F.when(F.abs("latitude") + reach + _MARGIN < 90, sideways).otherwise(180)
+    rings = _with_ring(centres.withColumn("row", _cells("latitude", reach, step)), step)
+    covered = rings.withColumn("column", _cells("longitude", sideways, F.col("width")))
+    covered = covered.withColumn("column", F.pmod("column", "columns"))
+
+    middle = (F.col("middle_lat"), F.expr("(column + 0.5D) * width"))
+    corners = (((F.col("row") + side) * step, F.expr("column * width")) for side in (0, 1))
+    radius = haversine_to_km(F.greatest(*(haversine(*middle, *corner) for corner in corners)))
+    measured = covered.select(
+        *_CELL,
+        F.struct("postal", "latitude", "longitude").alias("area"),
+        great_circle_km(*middle, F.col("latitude"), F.col("longitude")).alias("away"),
+        (radius + _MARGIN * KM_PER_DEGREE).alias("radius"),
+    ).withColumn("least_away", F.min("away").over(Window.partitionBy(_CELL)))
+    possible = measured.where(f"away - radius <= least(least_away + radius, {reach_km})")
+    return possible.groupBy(_CELL).agg(F.collect_list("area").alias("shortlist"))
 
 
 def latest_nearby(thefts: DataFrame, square: Square, metres: float, seconds: int) -> DataFrame:
@@ -114,7 +125,8 @@ def latest_nearby(thefts: DataFrame, square: Square, metres: float, seconds: int
     width = height / math.cos(math.radians(equatorward))
     own_cell = {"row": F.floor(F.col("lat") / height), "column": F.floor(F.col("lon") / width)}
 
-    spots = thefts.groupBy("lat", "lon", "occurred_at").agg(F.min("arrival_no").alias("arrival_no"))
+    per_spot = on_all_cores(thefts, "occurred_at").groupBy("lat", "lon", "occurred_at")
+    spots = per_spot.agg(F.min("arrival_no").alias("arrival_no"))
     visits = spots.withColumn("row", _cells("lat", reach, height))
     visits = visits.withColumn("column", _cells("lon", sideways, width))
     at_home = (F.col("row") == own_cell["row"]) & (F.col("column") == own_cell["column"])

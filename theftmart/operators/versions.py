@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from theftmart.operators.ordered import task_slices
-from theftmart.operators.sizing import find_hot_keys
+from theftmart.operators.sizing import profile_keys
 from theftmart.sources.scratch import materialize
 
 
@@ -18,13 +18,13 @@ def version_history(rows: DataFrame, key: str, order: str, tracked: Sequence[str
     its ``values``. A hot key's history is built in slices, which are then stitched together.
     """
     rows = rows.select(key, order, F.struct(*tracked).alias("values"))
-    hot = find_hot_keys(rows, [key])
-    if hot is None:
+    is_hot = profile_keys(rows, [key]).is_hot
+    if is_hot is None:
         return _runs(rows, [key], order, tracked)
-    crowded = rows.where(hot.matches)
+    crowded = rows.where(is_hot)
     sliced = crowded.withColumn("slice", task_slices(crowded, order))
     pieces = materialize(_runs(sliced, [key, "slice"], order, tracked), "version-pieces")
-    ordinary = _runs(rows.where(~hot.matches), [key], order, tracked)
+    ordinary = _runs(rows.where(~is_hot), [key], order, tracked)
     return ordinary.unionByName(_stitch(pieces, key, tracked))
 
 

@@ -1,5 +1,6 @@
 """Explain why rows were set aside, and take them in once the cause is gone."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from theftmart import sql_rules as rules
 from theftmart.functions.text import normalise
 from theftmart.operators.constraints import loadable, with_violation
 from theftmart.operators.dedup import last_per_key
-from theftmart.operators.enrich import ARRIVAL, screen_reports
-from theftmart.operators.joins import absent_from
+from theftmart.operators.enrich import ARRIVAL, REJECT_REASONS, screen_reports
+from theftmart.operators.joins import absent_from, lookup_join
 from theftmart.operators.scope import first_reports, in_scope
 from theftmart.plans import star
 from theftmart.plans.landing import append_new_thefts, land_reports
@@ -19,7 +20,7 @@ from theftmart.schemas import THEFT_KEY
 from theftmart.sources.lookups import HTTP_OK, MANUFACTURER_RESPONSE, Lookups, decode_responses
 from theftmart.sources.scratch import materialize, materialized
 from theftmart.sources.stored import StoredTable
-from theftmart.sources.tables import read_table, read_tables
+from theftmart.sources.tables import read_tables
 from theftmart.sources.warehouse import Warehouse
 
 
@@ -58,31 +59,30 @@ FROM screened"""
 
 def newly_known_makers(responses: DataFrame, makers: DataFrame) -> DataFrame:
     """For each name that the catalog lacks, the newest response that names a manufacturer."""
-    answers = decode_responses(responses.where(F.col("status") == HTTP_OK), MANUFACTURER_RESPONSE)
-    named = answers.where("manufacturer.name IS NOT NULL").select(
-        normalise("request").alias("lookup_key"), "response_id", "manufacturer"
-    )
+    answered = responses.where(F.col("status") == HTTP_OK).withColumn("lookup_key", normalise("request"))
+    listed = makers.select("lookup_key", F.lit(True).alias("is_listed"))
+    checked = lookup_join(answered, listed, ["lookup_key"], spread_by=["response_id"])
+    decoded = decode_responses(checked.where("is_listed IS NULL"), MANUFACTURER_RESPONSE)
+    named = decoded.where("manufacturer.name IS NOT NULL")["lookup_key", "response_id", "manufacturer"]
     newest = last_per_key(named, ["lookup_key"], ["response_id"])
-    unknown = absent_from(newest, makers, ["lookup_key"])
-    return unknown.withColumn("problem", F.lit(None).cast("string"))
+    return newest.withColumn("problem", F.lit(None).cast("string"))
 
 
-def retry_unknown_manufacturers(
-    warehouse: Warehouse, lookups: Lookups, responses: DataFrame
+def retry_rejected(
+    warehouse: Warehouse, lookups: Lookups, reasons: Iterable[str] = tuple(REJECT_REASONS)
 ) -> DataFrame:
-    """Land the quarantined reports whose manufacturer a newer response knows; return them.
+    """Screen quarantined reports again with newer lookups; land and return those now valid.
 
     They leave the quarantine only after landing. A report that now fails on something else stays
     with its new reason. A recovered report is a duplicate if its theft has landed meanwhile.
     """
     held = warehouse.rejected_reports.read()
-    unknown = F.col("reason") == "unknown_manufacturer"
-    newer = replace(lookups, makers=newly_known_makers(responses, lookups.makers))
-    retried = materialize(screen_reports(held.where(unknown).drop("reason"), newer), "retried")
+    is_due = F.col("reason").isin(*reasons)
+    retried = materialize(screen_reports(held.where(is_due).drop("reason"), lookups), "retried")
     recovered = retried.where("reason IS NULL")
     append_new_thefts(recovered, ARRIVAL, warehouse.landing)
     unresolved = retried.where("reason IS NOT NULL").select(held.columns)
-    warehouse.rejected_reports.replace(held.where(~unknown).union(unresolved))
+    warehouse.rejected_reports.replace(held.where(~is_due).union(unresolved))
     return recovered
 
 
@@ -93,7 +93,8 @@ def quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = Lookups.read(spark, data_dir)
     land_reports(warehouse, reports, lookups)
     last_id = warehouse.landing.last_id()
-    recovered = retry_unknown_manufacturers(warehouse, lookups, responses)
+    newer = replace(lookups, makers=newly_known_makers(responses, lookups.makers))
+    recovered = retry_rejected(warehouse, newer, ["unknown_manufacturer"])
     landed = warehouse.landing.read().where(F.col("id") > last_id)
     traced = landed.join(first_reports(recovered), THEFT_KEY)
     return traced.select(*THEFT_KEY, "arrival_no", "manufacturer_name")
@@ -113,8 +114,8 @@ QUALIFY row_number() OVER (PARTITION BY title, occurred_at ORDER BY arrival_no)
 
 def retry_unloadable(warehouse: Warehouse) -> None:
     """Publish the set-aside landed rows that break no rule any more, then let them go."""
-    held, calendar = warehouse.unloadable.read(), warehouse.calendar.read()
-    star.load_star(warehouse, loadable(held, calendar))
+    held, calendar = warehouse.unloadable.read(), warehouse.calendar_period()
+    star.load_star(warehouse, loadable(held, calendar), strict=True)
     warehouse.unloadable.replace(with_violation(held, calendar).where("violation IS NOT NULL"))
 
 

@@ -8,6 +8,7 @@ facts that use them, and the ledger row last.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from theftmart.functions.dates import date_key, utc_day
 from theftmart.functions.periods import Period
 from theftmart.operators.constraints import ConstraintViolation, dangling_keys, with_violation
 from theftmart.operators.dimensions import (
@@ -44,14 +45,15 @@ def stage(warehouse: Warehouse, landed: DataFrame, strict: bool = False) -> int:
     Rows with overlong text or a day outside the calendar are set aside. With ``strict``, such a
     row raises :class:`ConstraintViolation` before anything is written.
     """
-    checked = with_violation(landed, warehouse.calendar.read())
+    checked = with_violation(landed, warehouse.calendar_period())
     unloadable = checked.where("violation IS NOT NULL")
     if strict and (row := unloadable.select("id", "violation").first()):
         raise ConstraintViolation(f"landed row {row.id}: {row.violation}")
 
     rows = checked.where("violation IS NULL")
     natural_keys = [MANUFACTURER.landing_key, LOCATION.landing_key]
-    narrow = rows.select("id", *THEFT_KEY, "model", "date_key", *natural_keys)
+    day = date_key(utc_day(F.col("occurred_at"))).alias("date_key")
+    narrow = rows.select("id", *THEFT_KEY, "model", day, *natural_keys)
     (facts, count), *_ = side_by_side(
         warehouse.spark,
         lambda: number_rows(narrow, ["id"], "id"),

@@ -1,7 +1,8 @@
 """Start a Spark session, and run independent jobs on it at the same time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,7 +11,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # One load compiles more than the default 100 classes, so every batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few years of month folders are listed sooner directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "96",
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -21,6 +26,22 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run jobs that don't depend on each other, and return their results in order.
 

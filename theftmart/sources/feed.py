@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theftmart.functions.dates import utc_moment
-from theftmart.functions.documents import object_at, objects_at, parse_document, typed_fields
+from theftmart.functions.documents import (
+    object_at,
+    objects_at,
+    parse_sealed,
+    typed_fields,
+    unsealed,
+)
 from theftmart.schemas import FEED_PAGES, REPORT
 
 # The keys that a load reads from every report. A report that lacks one is skipped.
@@ -51,7 +57,8 @@ def with_document(rows: DataFrame) -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # As a plain column, the parse would be copied into every filter that looks at its result.
-    return rows.select("*", F.explode(F.array(parse_document(F.col("body")))).alias("document"))
+    parsed = rows.withColumn("document", F.explode(F.array(parse_sealed(F.col("body")))))
+    return parsed.withColumn("document", unsealed(F.col("document"), F.col("body")))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

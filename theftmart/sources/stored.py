@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from theftmart.functions.periods import ALL_TIME, Period
 from theftmart.operators.joins import absent_from
 from theftmart.operators.ordered import number_rows
 from theftmart.operators.sizing import is_small
+from theftmart.session import side_by_side
 from theftmart.sources.folders import Folder
 
 # Written last into a version folder. It holds the table's columns as DDL.
@@ -125,7 +127,8 @@ class StoredTable:
 
     def append_numbered(self, rows: DataFrame, order: Sequence[str]) -> int:
         """Append rows under new consecutive ids in the given order, and return their count."""
-        numbered, count = number_rows(rows, order, "_number")
+        numbering = partial(number_rows, rows, order, "_number")
+        (numbered, count), _ = side_by_side(self.spark, numbering, self.last_id)
         if count:
             self.append(numbered.withColumn("id", F.col("_number") + self.reserve_ids(count)))
         return count
@@ -144,8 +147,6 @@ class StoredTable:
         """Copy in rows that already have ids, all or nothing, unless the table has rows."""
         if self.read().isEmpty():
             self.replace(rows)
-            if self._last_id.value() is not None:
-                self._last_id.advance(self._greatest_id())
 
     def clear(self) -> None:
         """Leave the table empty with its schema, and free the versions this object wrote."""
@@ -162,6 +163,11 @@ class StoredTable:
             self._last_id.advance(last)
         return last
 
+    def skip_used_ids(self) -> None:
+        """Go on above the ids that were taken over, if the table has given out ids before."""
+        if self._last_id.value() is not None:
+            self._last_id.advance(self._greatest_id())
+
     def reserve_ids(self, count: int) -> int:
         """Reserve the ``count`` ids above the returned one. A failed write leaves them unused."""
         last = self.last_id()

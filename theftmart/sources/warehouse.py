@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from theftmart import schemas
-from theftmart.operators.calendar import build_calendar
+from theftmart.functions.periods import Period
+from theftmart.operators.calendar import build_calendar, covered_period
 from theftmart.operators.dimensions import LOCATION, MANUFACTURER, Dimension, with_attributes
 from theftmart.schemas import TEXT, columns
 from theftmart.session import side_by_side
@@ -94,6 +95,7 @@ class Warehouse:
         """Copy an export into those of its tables that have no rows yet."""
         copies = (partial(self.tables[name].take_over, rows) for name, rows in export.items())
         side_by_side(self.spark, *copies)
+        side_by_side(self.spark, *(self.tables[name].skip_used_ids for name in export))
 
     def register(self, prefix: str = "") -> None:
         """Show the layers as schemas in Spark's catalog, as in ``<prefix>prod.fact_bike``."""
@@ -103,6 +105,9 @@ class Warehouse:
         for name, table in self.tables.items():
             table.register(prefix + name)
 
+    def calendar_period(self) -> Period:
+        return covered_period(self.calendar.read())
+
     def members(self, dimension: Dimension) -> StoredTable:
         return self.tables[f"prod.dim_{dimension.name}"]
 

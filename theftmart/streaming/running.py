@@ -2,24 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from theftmart.operators.ordered import equal_slices
+from theftmart.operators.sizing import estimated_bytes
+from theftmart.session import changed_settings
 from theftmart.sources.folders import Folder
 from theftmart.sources.scratch import new_folder
 
 DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 1024 * 1024
+# State can grow with the number of reports, so it is kept on disk unless the session chooses.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def start(job: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+
+def start(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint.
 
     It runs at the interval ``every``, such as ``"1 minute"``. Without one, it works off what has
     arrived and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return job.trigger(**trigger).start(checkpointLocation=checkpoint)
+    state = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+    with changed_settings(spark, state):
+        return job.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 class Replay:
@@ -37,12 +53,14 @@ class Replay:
     ):
         spark = table.sparkSession
         self.deliveries = deliveries
+        self.size = estimated_bytes(table)
         folder = Folder(spark, new_folder(spark, "replay"))
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
 
         ordered = table.withColumn("delivery", order)
         cut = ordered.withColumn("delivery", equal_slices(ordered, "delivery", deliveries))
-        cut.write.save(self._waiting.path, file_format, partitionBy="delivery")
+        writer = cut.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        writer.save(self._waiting.path, file_format, partitionBy="delivery")
         self._inbox.create()
         self.stream = spark.readStream.load(
             self._inbox.path, file_format, table.schema, recursiveFileLookup=True, mode="FAILFAST"
@@ -55,11 +73,18 @@ class Replay:
 
 
 def run_replay(job: DataStreamWriter, replays: Sequence[Replay]) -> StreamingQuery:
-    """Run a job on each delivery in turn. It stops after each, and resumes from its checkpoint."""
-    checkpoint = new_folder(replays[0].stream.sparkSession, "stream-progress")
+    """Run a job on each delivery in turn. It stops after each, and resumes from its checkpoint.
+
+    Spark never merges a stream's state partitions, so a small table starts with fewer of them.
+    """
+    spark = replays[0].stream.sparkSession
+    checkpoint = new_folder(spark, "stream-progress")
+    needed = 1 + sum(replay.size for replay in replays) // _BYTES_PER_PARTITION
+    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
     for number in range(max(replay.deliveries for replay in replays)):
         for replay in replays:
             replay.deliver(number)
-        query = start(job, checkpoint)
+        with changed_settings(spark, {_PARTITIONS: partitions}):
+            query = start(spark, job, checkpoint)
         query.awaitTermination()
     return query
