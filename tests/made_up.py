@@ -146,7 +146,7 @@ _CENTRES = {
     "BAD": (91.0, 0.0),
 }
 _ADDRESSES = [
-    "\tSouthtown , b 2b2b2 , CA\n",
+    "\tSouthtown\u00a0, b 2b2b2 ,\u2003CA\n",
     "Easttown, C3C 3C3, CA",
     "Easttown, d4d, CA",
     "Westtown, ON E5E 5E5, CA",
@@ -171,7 +171,8 @@ _CATALOG = {
     "Hollow": None,
     "2020": maker("Twenty Twenty"),
 }
-_GIVEN_NAMES = [*_CATALOG, "vÉlo 🚲 ", "\tVale", "Ridgee", "Rigde", "Newcomer", "newcomer ", "", None]
+_UNLISTED_NAMES = ["\tVale", "Ridgee", "Rigde", "Newcomer", "newcomer ", ""]
+_GIVEN_NAMES = [*_CATALOG, "vÉlo 🚲 ", *_UNLISTED_NAMES, None]
 _TITLES = ["2019 Ridge Works Trail", "2019  ridge", " All  City x", "All City", "٢٠١٩ Vale", "2019"]
 _TITLES += ["2019 ", "2019 2020 Vale", "Stolen Vale", "Hollow", "VÉLO 🚲", "Vale\nx", "", " ", None]
 
@@ -253,7 +254,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         return landed(
             number * 7,
             **key,
-            time_added=dice.choice([FETCHED, datetime(1899, 12, 31, 23), datetime(1969, 12, 31, 23)]),
+            time_added=dice.choice([FETCHED, *(datetime(y, 12, 31, 23) for y in (1899, 1969))]),
             manufacturer_name=pick("Vale", ["Ridge", "ridge", "Ridge ", "", LONG_NAME], "Fresh"),
             manufacturer_slug=pick("slug", [None, "s" * 50 + "  ", "s" * 50 + "\t"], "other"),
             address_postal=pick("A1A", ["B2B", "", "a1a", "TOOLONG", "Z9Z  "], "Y8Y"),
@@ -277,7 +278,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     keys = [key for values, key in drawn.items() if None not in values]
     windows = [(-40, -30), (-38, -35), (-30, -25), (-20, -20), (-11, -9), (-11, -9), (-7, -6)]
     run_times = ["2021-07-04T00:00:00Z", "2021-07-03T19:00:00.999999-05:00", "2021-02-30T00:00:00Z"]
-    run_times += ["2021-06-30T05:30:00+05:30", "1969-12-31T23:59:59.5Z", "2021-07-04T00:00:00", None]
+    run_times += ["2021-06-30T05:30:00+05:30", "1969-12-31T23:59:59.5Z", "2021-07-04T00:00:00"]
     run_times += ["2021-07-04T00:00:00Z\n", "2021-07-04 00:00:00Z", "2021-07-04T00:00:00.1234567Z"]
     run_settings = [(5, 5), (7, 3), (2, 0), (1, -1), (None, 5), (5, None), (2**31 - 1, 2**31 - 9)]
     places = [("A1A", "Northtown", "CA"), ("B2B", None, "CA"), ("", "Northtown", None)]
@@ -298,7 +299,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         load_runs=[
             {"run_id": 100 - number, "execution_date": time, "days_back": back, "time_delta": delta}
             for number, (time, (back, delta)) in enumerate(
-                (time, setting) for time in run_times for setting in run_settings
+                (time, setting) for time in [*run_times, None] for setting in run_settings
             )
         ],
         load_ledger=[

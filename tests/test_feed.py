@@ -71,7 +71,8 @@ def test_a_colour_of_the_wrong_type_keeps_its_place(spark):
     detail = made_up.bike(frame_colors=["Red", 3, None], year=2**31)
     responses = made_up.table(spark, "lookup_responses", [made_up.response(1, "bike", "u", detail)])
     (row,) = decode_responses(responses, BIKE_RESPONSE).collect()
-    assert (row.problem, row.bikes.year, row.bikes.frame_colors) == (None, None, ["Red", None, None])
+    assert row.problem is None and row.bikes.year is None
+    assert row.bikes.frame_colors == ["Red", None, None]
 
 
 def test_a_malformed_newest_response_hides_an_older_one_but_a_failed_one_does_not(spark):

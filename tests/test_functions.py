@@ -24,7 +24,7 @@ def test_only_three_part_addresses_are_read(spark):
     unread = [None, None, None]
     cases = {
         "Toronto, M5V 2T6, CA": ["Toronto", "M5V", "CA"],
-        "\tYork , m 6n1a1 ,　CA\x85\n": ["York", "M6N", "CA"],
+        "\tYork\u00a0, m 6n1a1 ,\u3000CA\x85\n": ["York", "M6N", "CA"],
         "Toronto, ON, CA": ["Toronto", "ON", "CA"],
         "Toronto, ON M5V 2T6, CA": ["Toronto", "ONM", "CA"],
         "Buffalo,\t14201, US": ["Buffalo", "\t14", "US"],

@@ -77,8 +77,9 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, monkeypatch):
         cli.main([command, "--warehouse", str(tmp_path / "warehouse"), *map(str, options)])
 
     def published(step: str) -> list[int]:
-        statement = "SELECT int(right(title, 1)) AS bike FROM prod.fact_bike"
-        run("sql", f"{statement} WHERE date_key = date_key(occurred_at)", "--output", tmp_path / step)
+        statement = """SELECT int(right(title, 1)) AS bike FROM prod.fact_bike
+                       WHERE date_key = date_key(occurred_at) AND high_water_mark() > 1"""
+        run("sql", statement, "--output", tmp_path / step)
         return values_of(spark.read.parquet(str(tmp_path / step)), "bike")
 
     run("init", "--export", data)

@@ -10,6 +10,7 @@ from tests.made_up import DAY, LONG_NAME, T0, landed, report
 from tests.support import failing_after, values_of
 from theftmart.functions.periods import CALENDAR_YEARS, Period
 from theftmart.operators.constraints import ConstraintViolation, dangling_keys
+from theftmart.operators.dimensions import LOCATION, MANUFACTURER
 from theftmart.operators.intervals import gaps_between
 from theftmart.operators.schedule import high_water_mark
 from theftmart.plans import landing, loads, publishing, quarantine, repairs, setup, star
@@ -137,12 +138,14 @@ def test_overlapping_runs_land_a_report_once(spark, warehouse, feed):
 def test_raw_pages_and_reports_that_cannot_be_used_are_kept(spark, warehouse, feed):
     undescribed = {key: value for key, value in report(2).items() if key != "description"}
     # The error page is made up for the test.
-    rows = [made_up.page(1, undescribed, report(3, description=None)), made_up.page(2, body="<html>")]
+    error_page = made_up.page(2, body="<html>")
+    rows = [made_up.page(1, undescribed, report(3, description=None)), error_page]
     pages = made_up.table(spark, "feed_pages", rows)
     assert [landing.land_pages(warehouse, pages, feed[1]) for _ in range(2)] == [1, 0]
     skipped = values_of(warehouse.rejected_raw_reports.read(), "position", "title", "reason")
     assert skipped == [(0, "Bike 2", "missing_key")]
-    assert values_of(warehouse.unreadable_pages.read(), "body", "status") == [("<html>", "not_json")]
+    unreadable = values_of(warehouse.unreadable_pages.read(), "body", "status")
+    assert unreadable == [("<html>", "not_json")]
 
 
 def test_a_strict_load_writes_nothing_of_a_window_with_a_violation(warehouse):
@@ -176,6 +179,17 @@ def test_staging_is_replaced_even_by_no_rows(warehouse):
     assert warehouse.staging.read().isEmpty()
 
 
+def test_a_second_dimension_load_and_a_second_publication_add_nothing(warehouse):
+    land(warehouse, landed(1), landed(2, manufacturer_name="ridge"))
+    rows = warehouse.landing.read()
+    loaded = (MANUFACTURER, LOCATION) * 2
+    assert [star.extend_dimension(warehouse, each, rows) for each in loaded] == [2, 1, 0, 0]
+    for _ in range(2):
+        star.load_star(warehouse, rows)
+        star.publish(warehouse)
+        assert values_of(warehouse.facts.read(), "id", "manufacturer_key") == [(1, 1), (2, 2)]
+
+
 def test_thefts_beyond_the_calendar_are_published_once_it_is_extended(warehouse):
     new_year = CALENDAR_YEARS.until
     times = (new_year - 1, new_year, 2**40)
@@ -225,8 +239,9 @@ def test_a_second_takeover_changes_nothing_and_ids_avoid_dangling_keys(spark, wa
     assert warehouse.manufacturers.last_id() == 0
     members = made_up.table(spark, "dim_manufacturer", [{"id": 4, "manufacturer_name": "Vale"}])
     facts = made_up.table(spark, "fact_bike", [{"id": 1, "manufacturer_key": 5}])
+    export = {"prod.dim_manufacturer": members, "prod.fact_bike": facts}
     for _ in range(2):
-        warehouse.initialise().take_over({"prod.dim_manufacturer": members, "prod.fact_bike": facts})
+        warehouse.initialise().take_over(export)
     assert sizes(warehouse) == [0, 1, 0, 1, 0, 0, 0]
     assert warehouse.manufacturers.last_id() == 5
 

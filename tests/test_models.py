@@ -1,4 +1,4 @@
-"""Models are judged on rows that they were not trained on."""
+"""Models are measured on rows that they were not trained on."""
 
 import random
 from datetime import datetime
@@ -25,9 +25,13 @@ MODELS = [
 ]
 
 
+def run_on(spark, model, folder, **tables) -> list:
+    return sorted(model(spark, made_up.write_tables(folder, **tables)).collect())
+
+
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, model):
-    assert model(spark, made_up.write_tables(tmp_path)).collect() == []
+    assert run_on(spark, model, tmp_path) == []
 
 
 def test_titles_name_most_manufacturers_that_were_seen_often(spark, medium_dir):
@@ -48,8 +52,8 @@ def test_titles_are_read_in_any_case_and_unknown_ones_get_the_commonest_name(spa
         for number, (title, name) in enumerate(training)
     ]
     rows += [landed(10 + n, title=title) for n, title in enumerate(["STRASSE", "straße", "", "?"])]
-    found = manufacturer_title_model(spark, made_up.write_tables(tmp_path, landed_bikes=rows))
-    assert [row.predicted for row in sorted(found.collect())] == ["Straße"] * 2 + ["Vale"] * 2
+    found = run_on(spark, manufacturer_title_model, tmp_path, landed_bikes=rows)
+    assert [row.predicted for row in found] == ["Straße"] * 2 + ["Vale"] * 2
 
 
 def test_thefts_score_above_other_reports(spark, medium_dir):
@@ -64,7 +68,7 @@ def test_reports_get_a_probability_without_examples_of_both_kinds(spark, tmp_pat
     rows = [report(1, type=kind) for kind in trained_on]
     rows += [report(2, type=None, title=None, description=None)]
     rows += [report(3, fetched_at=datetime(2021, 9, 1), title="", description="")]
-    found = sorted(theft_type_model(spark, made_up.write_tables(tmp_path, incidents=rows)).collect())
+    found = run_on(spark, theft_type_model, tmp_path, incidents=rows)
     assert [row[:2] for row in found] == [(2, None), (3, True)]
     assert 0 <= found[0].theft_probability == found[1].theft_probability <= 1
 
@@ -80,10 +84,8 @@ def test_the_forecast_does_not_see_its_year(spark, tmp_path):
     history = [landed(n, occurred_at=START_OF_2020 - 1) for n in range(6)]
     outcome = [landed(10, occurred_at=START_OF_2020)]
     outcome += [landed(11, occurred_at=START_OF_2020, address_postal="NEW")]
-    blind, tested = (
-        sorted(area_theft_forecast(spark, made_up.write_tables(folder, landed_bikes=rows)).collect())
-        for folder, rows in ((tmp_path / "a", history), (tmp_path / "b", history + outcome))
-    )
+    blind = run_on(spark, area_theft_forecast, tmp_path / "a", landed_bikes=history)
+    tested = run_on(spark, area_theft_forecast, tmp_path / "b", landed_bikes=history + outcome)
     assert [row.forecast for row in tested] == [row.forecast for row in blind]
     assert [row[:4] for row in tested] == [("A1A", m, int(m == 1), 0.25) for m in range(1, 13)]
 
@@ -95,7 +97,8 @@ def assert_settled(zones: pd.DataFrame, count: int) -> float:
     nearest = np.linalg.norm(points[:, None] - np.unique(own, axis=0), axis=2).min(axis=1)
     assert sorted(set(zones.zone)) == list(range(1, count + 1))
     assert np.allclose(np.linalg.norm(points - own, axis=1), nearest, rtol=0, atol=1e-9)
-    assert np.linalg.norm(pd.DataFrame(points - own).groupby(zones.zone).mean(), axis=1).max() <= 0.1
+    off_centre = pd.DataFrame(points - own).groupby(zones.zone).mean()
+    assert np.linalg.norm(off_centre, axis=1).max() <= 0.1
     return (nearest**2).sum()
 
 
@@ -119,11 +122,11 @@ def test_methods_are_told_apart_despite_shared_phrases(spark, tmp_path):
         ["Burglars entered our garage.", "The door was prised open.", "Shed window smashed."],
         ["A buyer asked for a trial.", "Fake payment arrived.", "The stranger pedalled away."],
     ]
-    asides = ["Please call with any news.", "Reward offered, sentimental value.", "Police informed."]
+    asides = ["Please call with any news.", "Reward offered, sentimental value.", "Police know."]
     dice = random.Random(1)
     texts = [" ".join([*dice.sample(stories[n % 3], 2), dice.choice(asides)]) for n in range(1_200)]
     rows = [landed(n, description=text) for n, text in enumerate([*texts, None, "", "Zzz 42."])]
-    found = sorted(theft_method_topics(spark, made_up.write_tables(tmp_path, landed_bikes=rows)).collect())
+    found = run_on(spark, theft_method_topics, tmp_path, landed_bikes=rows)
 
     assert [row.method for row in found[1_200:]] == [None] * 3
     labels = {(row.id % 3, row.method, row.method_words) for row in found[:1_200]}

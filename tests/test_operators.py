@@ -68,21 +68,25 @@ def test_slices_are_about_equal_on_lopsided_values(spark, tiny_slices):
 @pytest.mark.parametrize("kind", ["sum", "min", "max"])
 def test_running_values_carry_across_slices(spark, tiny_slices, kind):
     dice = random.Random(1)
-    data = [(n, dice.choice("aaab"), dice.choice([None, dice.randrange(-99, 99)])) for n in range(300)]
+    values = [dice.choice([None, dice.randrange(-99, 99)]) for _ in range(300)]
+    data = [(n, dice.choice("aaab"), value) for n, value in enumerate(values)]
     rows = spark.createDataFrame(data, "n long, key string, value long")
     slices = task_slices(rows, "n")
-    found = with_preceding(rows, "r", kind, F.col("value"), keys=["key"], order=["n"], slices=slices)
+    found = with_preceding(
+        rows, "r", kind, F.col("value"), keys=["key"], order=["n"], slices=slices
+    )
 
     def expected(n: int, key: str):
         before = [value for _, other, value in data[:n] if other == key and value is not None]
-        return sum(before) if kind == "sum" else {"min": min, "max": max}[kind](before, default=None)
+        extremes = {"min": min(before, default=None), "max": max(before, default=None)}
+        return extremes.get(kind, sum(before))
 
     assert values_of(found, "n", "r") == [(n, expected(n, key)) for n, key, _ in data]
 
 
 def test_quantiles_are_exact(spark, tiny_slices):
     dice = random.Random(2)
-    groups = {size: sorted(dice.randrange(-80, 80) for _ in range(size)) for size in (1, 2, 10, 700)}
+    groups = {size: sorted(dice.choices(range(-80, 80), k=size)) for size in (1, 2, 10, 700)}
     counted = [(key, *item) for key, values in groups.items() for item in Counter(values).items()]
     histogram = spark.createDataFrame(counted, "key int, value long, rows long")
     shares = {"half": Fraction(1, 2), "most": Fraction(9, 10)}
@@ -105,8 +109,8 @@ def test_versions_of_a_hot_key_are_stitched_across_slices(spark, tiny_slices):
         versions = [list(run) for _, run in itertools.groupby(deliveries, key=lambda row: row[2])]
         starts = [run[0][1] for run in versions] + [None]
         for index, run in enumerate(versions):
-            changed = "text" if index else ""
-            expected.append((key, index + 1, *starts[index : index + 2], len(run), changed, run[0][2]))
+            changed, span = "text" if index else "", starts[index : index + 2]
+            expected.append((key, index + 1, *span, len(run), changed, run[0][2]))
     columns = ("key", "version", "first", "next", "deliveries", "changed", "values.text")
     assert values_of(version_history(rows, "key", "n", ["text"]), *columns) == expected
 
@@ -128,11 +132,12 @@ def test_intervals_may_overlap_nest_touch_or_be_vast(spark):
 def test_components_span_long_chains_and_large_stars(spark, tiny_slices):
     nodes = random.Random(4).sample(range(-(10**12), 10**12), 420)
     chain, star, pairs = nodes[:200], nodes[200:400], list(itertools.batched(nodes[400:], 2))
-    links = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs, (7, 7)]
+    links = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star)]
+    links += [*pairs, *pairs, (7, 7)]
     found = defaultdict(set)
     for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect():
         found[row.component].add(row.node)
-    assert {frozenset(group) for group in found.values()} == set(map(frozenset, [chain, star, *pairs]))
+    assert set(map(frozenset, found.values())) == set(map(frozenset, [chain, star, *pairs]))
     assert all(component in members for component, members in found.items())
 
 
@@ -176,14 +181,17 @@ def test_spelling_suggestions_equal_a_search_of_the_whole_catalog(spark, tmp_pat
     listed, given = {name() for _ in range(60)}, [name() for _ in range(900)]
     details = [{"api_url": str(n), "bikes": made_up.bike(x)} for n, x in enumerate([*given, None])]
     catalog = [{"lookup_name": entry} for entry in listed]
-    data_dir = made_up.write_tables(tmp_path, bike_details=details * 2, manufacturer_catalog=catalog)
+    data_dir = made_up.write_tables(
+        tmp_path, bike_details=details * 2, manufacturer_catalog=catalog
+    )
 
     known = {entry.strip().lower() for entry in listed}
     expected = set()
     for unknown, bikes in Counter(entry.strip().lower() for entry in given).items():
         distance, closest = min((edit_distance(unknown, entry), entry) for entry in known)
         if unknown and distance:
-            expected.add((unknown, bikes, *((closest, distance) if distance <= 2 else (None, None))))
+            suggestion = (closest, distance) if distance <= 2 else (None, None)
+            expected.add((unknown, bikes, *suggestion))
     found = manufacturer_spelling_match(spark, data_dir).collect()
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
     assert {row.distance for row in found} == {1, 2, None}

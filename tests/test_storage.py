@@ -62,6 +62,14 @@ def test_a_failed_replacement_changes_nothing(spark, open_table):
     assert values_of(table.read(), "occurred_at") == [20]
 
 
+def test_the_finished_tasks_of_a_killed_append_are_not_published(spark, open_table):
+    table = open_table()
+    table.create()
+    rows_at(spark, 10).write.parquet(f"{table.location}/_temporary/0/task_0_0001_m_000000")
+    table.append(rows_at(spark, 10))
+    assert table.read().count() == 1
+
+
 def test_files_of_an_earlier_run_are_never_removed(spark, open_table, tmp_path):
     open_table().replace(rows_at(spark, 10))
     open_table().reserve_ids(5)

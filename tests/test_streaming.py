@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.made_up import DAY, FETCHED, T0, landed, report
 from tests.support import failing_after, values_of
+from theftmart.operators.sizing import KeyProfile
 from theftmart.schemas import LONG, TEXT, columns
 from theftmart.sources.folders import Folder
 from theftmart.sources.stored import StoredTable
@@ -130,9 +131,11 @@ def test_a_report_waits_for_its_detail_across_a_restart(spark, tmp_path):
         fetched_at = FETCHED + timedelta(**delay)
         return made_up.response(number, "bike", f"bike/{number}", {}, fetched_at=fetched_at)
 
-    asked, answered = Inbox(spark, tmp_path, "feed_pages"), Inbox(spark, tmp_path, "lookup_responses")
+    asked = Inbox(spark, tmp_path, "feed_pages")
+    answered = Inbox(spark, tmp_path, "lookup_responses")
     answers = pages.DetailAnswers(spark, str(tmp_path / "out"))
-    job = answers.follow(asked.stream, answered.stream)
+    urls = KeyProfile(distinct=3, is_hot=F.col("api_url") == "bike/1", pieces=5)
+    job = answers.follow(asked.stream, answered.stream, urls)
     all_pages = [page(1, 0), page(2, 0), page(3, 9)]
     asked.add(*all_pages[:2])
     asked.work_off(job)

@@ -16,11 +16,12 @@ from theftmart.sources.tables import read_table
 _REGISTER_BITS = 15
 # With this many counters, a count is off by less than 0.05% of all rows.
 _COUNTERS = 6_000
+_MERGE_GROUPS = 512
 
 
 def monthly_bike_sketches(reports: DataFrame) -> DataFrame:
     """Per month, the number of theft reports and a HyperLogLog ``sketch`` of their bikes."""
-    thefts = reports.where(is_of_type() & CALENDAR_YEARS.holds()).where("source.api_url IS NOT NULL")
+    thefts = reports.where(is_of_type() & CALENDAR_YEARS.holds() & F.isnotnull("source.api_url"))
     month = F.trunc(utc_day(F.col("occurred_at")), "month").alias("month")
     # The sketch would pass over an empty URL, but not over its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("source.api_url"), _REGISTER_BITS)
@@ -29,25 +30,40 @@ def monthly_bike_sketches(reports: DataFrame) -> DataFrame:
 
 def bikes_per_period(sketches: DataFrame) -> DataFrame:
     """Combine monthly sketches into estimates for each month, each year and all time."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
+    periods = F.array(month, year, F.lit("all"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("bikes_estimate")
     per_period = sketches.withColumn("period", F.explode(periods)).groupBy("period")
     return per_period.agg(F.sum("reports").alias("reports"), estimate)
 
 
-def approx_distinct_bikes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def approx_distinct_bikes(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store a sketch per month, and estimate from those how many different bikes were stolen."""
     sketches = monthly_bike_sketches(read_table(spark, data_dir, "incidents"))
     return bikes_per_period(write_result(sketches, target or new_folder(spark, "bike-sketches")))
 
 
 def frequent_models(landed: DataFrame, min_share: float) -> DataFrame:
-    """The models estimated to make up at least ``min_share`` of the thefts that name a model."""
+    """The models estimated to make up at least ``min_share`` of the thefts that name a model.
+
+    Every task fills one frequent-items sketch. They are merged in two steps, so that no task has
+    to merge them all.
+    """
     models = landed.select("manufacturer_name", normalise("model").alias("model"))
-    item = F.to_json(F.array(*models.columns))
-    summary = models.where("model <> ''").select(item.alias("item")).agg(
-        F.expr(f"approx_top_k(item, {math.ceil(2 / min_share)}, {_COUNTERS}) AS leaders"),
-        F.count("*").alias("total"),
+    items = models.where("model <> ''").select(
+        F.to_json(F.array(*models.columns)).alias("item"),
+        (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
+    )
+    sketches = items.groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(item, {_COUNTERS}) AS sketch"), F.count("*").alias("rows")
+    )
+    merged = f"approx_top_k_combine(sketch, {_COUNTERS})"
+    # Grouping by a constant gives no row for no input, where Spark fails to combine no sketches.
+    summary = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / min_share)}) AS leaders"),
+        F.sum("rows").alias("total"),
     )
     leaders = summary.select(F.inline("leaders"), "total")
     names = F.from_json("item", "array<string>")
@@ -58,6 +74,8 @@ def frequent_models(landed: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def approx_frequent_models(spark: SparkSession, data_dir: str, min_share: float = 0.004) -> DataFrame:
+def approx_frequent_models(
+    spark: SparkSession, data_dir: str, min_share: float = 0.004
+) -> DataFrame:
     """Find the models that dominate the landed thefts, in one pass with bounded memory."""
     return frequent_models(read_table(spark, data_dir, "landed_bikes"), min_share)

@@ -46,7 +46,7 @@ GROUP BY ALL"""
 
 
 def leading_makers(facts: DataFrame, makers: DataFrame, places: DataFrame, top: int) -> DataFrame:
-    """Each area's ``top`` manufacturers, with their share there and its lift over their overall one.
+    """Each area's ``top`` manufacturers, their share there, and its lift over their overall one.
 
     The windows see one row per area and manufacturer, however many thefts there are.
     """
@@ -81,7 +81,8 @@ WITH {rules.THEFTS}, counts AS (
     SELECT postal, manufacturer_name, count(*) AS n FROM thefts
     JOIN dim_manufacturer m ON m.id = manufacturer_key JOIN dim_location l ON l.id = location_key
     GROUP BY ALL)
-SELECT postal, row_number() OVER (PARTITION BY postal ORDER BY n DESC, manufacturer_name)::INT AS rank,
+SELECT postal,
+       row_number() OVER (PARTITION BY postal ORDER BY n DESC, manufacturer_name)::INT AS rank,
        manufacturer_name, n AS thefts, n / sum(n) OVER (PARTITION BY postal) AS area_share,
        area_share / (sum(n) OVER (PARTITION BY manufacturer_name) / sum(n) OVER ()) AS lift
 FROM counts QUALIFY rank <= 3"""
@@ -155,7 +156,8 @@ def colour_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 YEARLY_COLOURS_SQL = f"""
 WITH coloured AS (
-    SELECT DISTINCT id, year({rules.OCCURRED})::INT AS num_year, {rules.normalised("piece")} AS colour
+    SELECT DISTINCT id, year({rules.OCCURRED})::INT AS num_year,
+           {rules.normalised("piece")} AS colour
     FROM landed_bikes, unnest(string_split(model_color, ',')) AS pieces(piece)
     WHERE {rules.IN_CALENDAR} AND colour <> ''
 ), counted AS (

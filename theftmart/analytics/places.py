@@ -36,7 +36,9 @@ def geography_totals(facts: DataFrame, places: DataFrame) -> DataFrame:
     siblings = Window.partitionBy(depth, *parent)
     share = F.when(depth > 0, F.col("thefts") / F.sum("thefts").over(siblings))
     level = F.get(F.lit(["total", *_HIERARCHY]), depth).alias("level")
-    return totals.select(level, *_HIERARCHY, "thefts", "manufacturers", share.alias("share_of_parent"))
+    return totals.select(
+        level, *_HIERARCHY, "thefts", "manufacturers", share.alias("share_of_parent")
+    )
 
 
 def theft_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +68,16 @@ def thefts_around_centres(reports: DataFrame, areas: DataFrame, half_side: float
     totals = per_area.agg(
         F.sum("thefts").alias("thefts"), F.max("occurred_at").alias("last_occurred_at")
     )
-    return valid_centres(areas).select("postal").join(totals, "postal", "left").fillna({"thefts": 0})
+    searched = valid_centres(areas).select("postal")
+    return searched.join(totals, "postal", "left").fillna({"thefts": 0})
 
 
 def area_proximity_counts(
     spark: SparkSession, data_dir: str, half_side: float = 0.046875
 ) -> DataFrame:
     """Search the square around every postal area's centre at once; ``half_side`` is in degrees."""
-    return thefts_around_centres(*read_tables(spark, data_dir, "incidents", "postal_areas"), half_side)
+    reports, areas = read_tables(spark, data_dir, "incidents", "postal_areas")
+    return thefts_around_centres(reports, areas, half_side)
 
 
 THEFTS_AROUND_CENTRES_SQL = f"""
@@ -125,7 +129,8 @@ def near_repeat_thefts(
 
 LATEST_NEARBY_THEFTS_SQL = f"""
 WITH {rules.first_reports()}, links AS (
-    SELECT a.arrival_no, b.arrival_no AS prior_arrival_no, a.occurred_at - b.occurred_at AS gap_seconds,
+    SELECT a.arrival_no, b.arrival_no AS prior_arrival_no,
+           a.occurred_at - b.occurred_at AS gap_seconds,
            1000 * {rules.kilometres("a.lat", "a.lon", "b.lat", "b.lon")} AS distance_m
     FROM first_reports a
     JOIN first_reports b ON b.occurred_at BETWEEN a.occurred_at - 1209600 AND a.occurred_at - 1
@@ -178,4 +183,5 @@ SELECT cell_y, cell_x, thefts, spot[1] AS hotspot_y, spot[2] AS hotspot_x,
        count(*) OVER (PARTITION BY spot) AS hotspot_cells,
        (sum(thefts) OVER (PARTITION BY spot))::BIGINT AS hotspot_thefts
 FROM dense
-JOIN (SELECT cell_y, cell_x, min(origin) AS spot FROM reached GROUP BY ALL) USING (cell_y, cell_x)"""
+JOIN (SELECT cell_y, cell_x, min(origin) AS spot FROM reached GROUP BY ALL)
+     USING (cell_y, cell_x)"""

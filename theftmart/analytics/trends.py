@@ -146,9 +146,11 @@ def spikes(landed: DataFrame, history: int = 12, factor: int = 3, min_thefts: in
     in_time = Window.partitionBy("address_postal").orderBy("window_start")
     recent = in_time.rangeBetween(-history * WINDOW_SECONDS, -1)
     thefts, previous = F.col("thefts"), F.col("previous_thefts")
-    compared = counts.withColumn("previous_thefts", F.coalesce(F.sum(thefts).over(recent), F.lit(0)))
+    recent_total = F.coalesce(F.sum(thefts).over(recent), F.lit(0))
+    compared = counts.withColumn("previous_thefts", recent_total)
     alerts = compared.where((thefts >= min_thefts) & (thefts * history > previous * factor))
-    return alerts.withColumn("score", (thefts - previous / history) / F.sqrt(previous / history + 1))
+    mean = previous / history
+    return alerts.withColumn("score", (thefts - mean) / F.sqrt(mean + 1))
 
 
 def area_theft_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +196,8 @@ WITH paused AS (
               AS pause
     FROM landed_bikes
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 21600) OVER (PARTITION BY address_postal ORDER BY occurred_at)
-              AS spree
+    SELECT *, count(*) FILTER (pause > 21600)
+              OVER (PARTITION BY address_postal ORDER BY occurred_at) AS spree
     FROM paused)
 SELECT address_postal, min(occurred_at) AS started_at, max(occurred_at) AS ended_at,
        count(*) AS thefts, count(DISTINCT manufacturer_name) AS manufacturers
@@ -215,7 +217,9 @@ def repeat_victims(reports: DataFrame, details: DataFrame, min_pause: int) -> Da
     )
     makers = details.select("api_url", "bikes.manufacturer_name").dropDuplicates(["api_url"])
     named = totals.where("episodes > 1").join(makers, "api_url", "left")
-    return named.select("api_url", "manufacturer_name", "episodes", "reports", "first_at", "last_at")
+    return named.select(
+        "api_url", "manufacturer_name", "episodes", "reports", "first_at", "last_at"
+    )
 
 
 def repeatedly_stolen_bikes(

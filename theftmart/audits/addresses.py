@@ -69,8 +69,8 @@ RECOVERED_POSTAL_AREAS_SQL = f"""
 WITH searched AS (
     SELECT arrival_no, CASE WHEN {rules.THREE_PARTS} THEN {rules.POSTAL} END AS parsed_postal,
            nullif(upper(regexp_extract(address,
-               '(^|[^A-Za-z0-9])([A-Za-z][0-9][A-Za-z]) ?[0-9][A-Za-z][0-9]($|[^A-Za-z0-9])', 2)), '')
-               AS recovered_postal
+               '(^|[^A-Za-z0-9])([A-Za-z][0-9][A-Za-z]) ?[0-9][A-Za-z][0-9]($|[^A-Za-z0-9])',
+               2)), '') AS recovered_postal
     FROM incidents WHERE address IS NOT NULL)
 SELECT *, coalesce(recovered_postal IN (SELECT postal FROM postal_areas), false) AS known
 FROM searched ANTI JOIN postal_areas ON postal = parsed_postal"""
@@ -85,7 +85,8 @@ def nearest_postal_area(spark: SparkSession, data_dir: str, reach_km: float = 10
 
 NEAREST_AREAS_SQL = f"""
 WITH points AS (FROM incidents WHERE abs(lat) <= 90 AND abs(lon) <= 180), near AS (
-    SELECT arrival_no, postal, {rules.kilometres("lat", "lon", "latitude", "longitude")} AS distance_km
+    SELECT arrival_no, postal,
+           {rules.kilometres("lat", "lon", "latitude", "longitude")} AS distance_km
     FROM points JOIN (FROM postal_areas WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)
          ON latitude BETWEEN lat - 0.1 AND lat + 0.1
     WHERE distance_km <= 10

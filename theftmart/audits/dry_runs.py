@@ -126,7 +126,7 @@ FROM ({rules.PENDING})"""
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of each landed row in the dimensions as they stand; null where a member is missing."""
+    """Each landed row's keys in the dimensions as they stand; null where a member is missing."""
     names = ("landed_bikes", "dim_manufacturer", "dim_location")
     landed, makers, places = read_tables(spark, data_dir, *names)
     keyed = with_foreign_key(with_foreign_key(landed, MANUFACTURER, makers), LOCATION, places)

@@ -42,8 +42,9 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     Bodies are compared by their SHA-256, so they are read once and never shuffled.
     """
     times = F.transform("elements", lambda report: typed(report.occurred_at, LONG))
+    reports = F.coalesce(F.array_size(F.array_compact("elements")), F.lit(0))
     summary = [
-        F.coalesce(F.array_size(F.array_compact("elements")), F.lit(0)).cast("long").alias("reports"),
+        reports.cast("long").alias("reports"),
         F.array_min("times").alias("first_occurred_at"),
         F.array_max("times").alias("last_occurred_at"),
         F.when(F.col("status") == "ok", F.unhex(F.sha2("body", 256))).alias("digest"),
@@ -52,8 +53,9 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     audited = materialize(parsed.select("page_id", "status", *summary), "audited-pages")
 
     bodies = audited.where("digest IS NOT NULL").groupBy("digest")
-    repeated = bodies.agg(F.min("page_id").alias("original"), F.count("*").alias("deliveries"))
-    traced = lookup_join(audited, repeated.where("deliveries > 1"), ["digest"], spread_by=["page_id"])
+    counted = bodies.agg(F.min("page_id").alias("original"), F.count("*").alias("deliveries"))
+    repeated = counted.where("deliveries > 1")
+    traced = lookup_join(audited, repeated, ["digest"], spread_by=["page_id"])
     repeat_of = F.when(F.col("original") < F.col("page_id"), F.col("original"))
     return traced.withColumn("repeat_of", repeat_of).drop("digest", "original", "deliveries")
 
@@ -68,7 +70,8 @@ WITH {rules.PAGE_REPORTS}
 SELECT page_id,
        CASE WHEN document IS NULL THEN 'not_json'
             WHEN json_type(document, '$.incidents') IS DISTINCT FROM 'ARRAY' THEN 'no_incidents'
-            WHEN json_array_length(document, '$.incidents') = 0 THEN 'empty' ELSE 'ok' END AS status,
+            WHEN json_array_length(document, '$.incidents') = 0 THEN 'empty'
+            ELSE 'ok' END AS status,
        coalesce(found, 0) AS reports, first_occurred_at, last_occurred_at,
        CASE WHEN status = 'ok' THEN nullif(min(page_id) OVER (PARTITION BY body), page_id) END
            AS repeat_of

@@ -26,8 +26,8 @@ def _unwrapped_sql(kind: ResponseKind, typed_responses: str) -> str:
     WITH {rules.RESPONSES}
     SELECT response_id, r.request,
            CASE WHEN a.status IS NULL THEN 'bad_status' WHEN answer IS NULL THEN 'not_json'
-                WHEN json_type(answer, '$.{kind.payload}') IS DISTINCT FROM 'OBJECT' THEN 'no_object'
-                WHEN usable IS NULL THEN 'missing_key' END AS problem,
+                WHEN json_type(answer, '$.{kind.payload}') IS DISTINCT FROM 'OBJECT'
+                THEN 'no_object' WHEN usable IS NULL THEN 'missing_key' END AS problem,
            {", ".join(f"t.{name}" for name in kind.schema.names)}
     FROM lookup_responses r LEFT JOIN answered a USING (response_id)
     LEFT JOIN (FROM {typed_responses} WHERE usable) t USING (response_id)

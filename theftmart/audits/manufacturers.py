@@ -54,8 +54,9 @@ WHERE manufacturer_name IS NOT NULL GROUP BY manufacturer_name"""
 def manufacturer_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each report's manufacturer from its title alone; null where no leading words match."""
     reports, catalog = read_tables(spark, data_dir, "incidents", "manufacturer_catalog")
-    matched = with_title_match(reports, catalog_by_key(catalog)).select("arrival_no", "title_match.*")
-    return matched.select("arrival_no", "lookup_name", "manufacturer_name", "tokens_used")
+    matched = with_title_match(reports, catalog_by_key(catalog))
+    fields = ("lookup_name", "manufacturer_name", "tokens_used")
+    return matched.select("arrival_no", *(f"title_match.{name}" for name in fields))
 
 
 _TITLE_MATCHES = rf"""{rules.MAKERS}, titles AS (
@@ -84,7 +85,9 @@ def title_agreement(reports: DataFrame, details: DataFrame, catalog: DataFrame)
     detailed = with_detail(titled, distinct_details(details))
     pairs = detailed.groupBy(normalise("given_manufacturer").alias("lookup_key"), "from_title")
     named = makers.selectExpr("lookup_key", "manufacturer.name AS manufacturer_name").dropna()
-    resolved = lookup_join(pairs.count(), named, ["lookup_key"], spread_by=["from_title"], how="inner")
+    resolved = lookup_join(
+        pairs.count(), named, ["lookup_key"], spread_by=["from_title"], how="inner"
+    )
     return resolved.groupBy("manufacturer_name").agg(
         F.sum("count").alias("reports"),
         F.expr("sum(if(from_title = manufacturer_name, count, 0)) AS agree"),
@@ -126,4 +129,5 @@ def spelling_suggestions(
 
 def manufacturer_spelling_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest catalog aliases for the misspelt names whose reports loads drop."""
-    return spelling_suggestions(*read_tables(spark, data_dir, "bike_details", "manufacturer_catalog"))
+    details, catalog = read_tables(spark, data_dir, "bike_details", "manufacturer_catalog")
+    return spelling_suggestions(details, catalog)

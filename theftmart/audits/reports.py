@@ -37,7 +37,8 @@ WITH {rules.first_reports("true")}
 SELECT title, occurred_at, min(id) AS id, false AS is_new FROM landed_bikes GROUP BY ALL
 UNION ALL
 SELECT title, occurred_at,
-       row_number() OVER (ORDER BY arrival_no) + (SELECT coalesce(max(id), 0) FROM landed_bikes), true
+       row_number() OVER (ORDER BY arrival_no) + (SELECT coalesce(max(id), 0) FROM landed_bikes),
+       true
 FROM first_reports ANTI JOIN landed_bikes USING (title, occurred_at)"""
 
 
@@ -54,12 +55,13 @@ def report_revisions(spark: SparkSession, data_dir: str, target: str | None = No
     return write_result(history, target or new_folder(spark, "revisions")).drop(*EDITABLE)
 
 
+_DIFFERING = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER w, '{name}', NULL)" for name in EDITABLE
+)
 REPORT_VERSIONS_SQL = f"""
 WITH compared AS (
     SELECT id, arrival_no, row_number() OVER w = 1 AS is_first,
-           concat_ws(',', {", ".join(
-               f"if({name} IS DISTINCT FROM lag({name}) OVER w, '{name}', NULL)" for name in EDITABLE
-           )}) AS differing
+           concat_ws(',', {_DIFFERING}) AS differing
     FROM incidents WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY arrival_no)
 ), numbered AS (
     SELECT *, (count(*) FILTER (is_first OR differing <> '')
@@ -146,7 +148,8 @@ WITH RECURSIVE anchors AS (
     FROM incidents WHERE id IS NOT NULL
     UNION
     SELECT arrival_no, min(arrival_no) OVER (PARTITION BY title, occurred_at, source.api_url)
-    FROM incidents WHERE title IS NOT NULL AND occurred_at IS NOT NULL AND source.api_url IS NOT NULL
+    FROM incidents
+    WHERE title IS NOT NULL AND occurred_at IS NOT NULL AND source.api_url IS NOT NULL
 ), links AS (FROM anchors UNION SELECT b, a FROM anchors
 ), reached(arrival_no, origin) AS (
     SELECT arrival_no, arrival_no FROM incidents ANTI JOIN anchors ON a = arrival_no AND b < a

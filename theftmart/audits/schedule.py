@@ -45,7 +45,8 @@ def unloaded_periods(ledger: DataFrame, landed: DataFrame, facts: DataFrame) ->
 
 def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods that the high-water mark passed without a load."""
-    return unloaded_periods(*read_tables(spark, data_dir, "load_ledger", "landed_bikes", "fact_bike"))
+    names = ("load_ledger", "landed_bikes", "fact_bike")
+    return unloaded_periods(*read_tables(spark, data_dir, *names))
 
 
 UNLOADED_PERIODS_SQL = f"""

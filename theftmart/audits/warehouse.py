@@ -69,7 +69,8 @@ _KEY_VALUES = {
 KEY_FINDINGS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}.{name}' AS key_name, count(*) AS row_count, count(*) - count(key) AS null_rows,
-           count(key) FILTER (copy = 2) AS repeated_keys, count(key) FILTER (copy > 1) AS surplus_rows,
+           count(key) FILTER (copy = 2) AS repeated_keys,
+           count(key) FILTER (copy > 1) AS surplus_rows,
            null_rows + repeated_keys = 0 AS passed
     FROM (SELECT {_KEY_VALUES.get(name, name)} AS key, row_number() OVER (PARTITION BY key) AS copy
           FROM {table})"""
@@ -83,7 +84,8 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("fact_bike", "dim_manufacturer", "dim_location")
     facts, makers, places = read_tables(spark, data_dir, *names)
     days = build_calendar(spark)
-    return dangling_keys(facts, {"manufacturer_key": makers, "location_key": places, "date_key": days})
+    targets = {"manufacturer_key": makers, "location_key": places, "date_key": days}
+    return dangling_keys(facts, targets)
 
 
 DANGLING_KEYS_SQL = f"""
@@ -180,7 +182,8 @@ def stale_attributes(landed: DataFrame, dimension: Dimension, members: DataFrame
         f"('{name}' AS attribute, stored.{name} AS stored_value, {source} AS value)"
         for name, source in texts.items()
     )
-    compared = matched.selectExpr("*", f"'{dimension.name}' AS dimension", f"inline(array({pairs}))")
+    labelled = matched.withColumn("dimension", F.lit(dimension.name))
+    compared = labelled.selectExpr("*", f"inline(array({pairs}))")
     totals = compared.groupBy("id", "dimension", "natural_key", "attribute", "stored_value").agg(
         F.max_by("value", "last_id").alias("latest_value"),
         F.sum("rows").alias("landed_rows"),

@@ -73,7 +73,8 @@ class Commands:
 
     def backfill(self) -> None:
         """Load all five-day windows between two runs in one pass."""
-        loads.backfill(*self._feed(), scheduled_period(self.options.first_run, self.options.last_run))
+        period = scheduled_period(self.options.first_run, self.options.last_run)
+        loads.backfill(*self._feed(), period)
 
     def reload_gaps(self) -> None:
         """Load the windows that the ledger shows were missed."""
@@ -173,9 +174,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("theftmart", description="A warehouse of bicycle thefts.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(method: Callable, *, warehouse: bool = True, data: bool = False, output: bool = False):
+    def command(
+        method: Callable, *, warehouse: bool = True, data: bool = False, output: bool = False
+    ) -> Callable:
+        name = method.__name__.replace("_", "-")
         summary = inspect.getdoc(method).splitlines()[0]
-        sub = commands.add_parser(method.__name__.replace("_", "-"), help=summary, description=summary)
+        sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(method=method)
         if warehouse:
             sub.add_argument("--warehouse", required=True, help="the warehouse's root folder")

@@ -39,7 +39,8 @@ def train_theft_classifier(typed_reports: DataFrame) -> LogisticRegressionModel:
 
 def with_theft_probability(reports: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     scored = model.transform(_with_features(reports))
-    return scored.select(*reports.columns, vector_to_array("probability")[1].alias("theft_probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(*reports.columns, probability.alias("theft_probability"))
 
 
 def theft_type_model(

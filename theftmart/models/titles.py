@@ -31,7 +31,7 @@ def _with_clues(titled: DataFrame) -> DataFrame:
 
 
 def learn_clues(examples: DataFrame) -> DataFrame:
-    """From ``title`` and ``manufacturer_name``: each ``clue``, its ``label`` and ``reliability``."""
+    """Each ``clue`` in the titles of landed rows, with its ``label`` and its ``reliability``."""
     seen = _with_clues(examples).groupBy("clue", "manufacturer_name").count()
     return seen.groupBy("clue").agg(
         F.max(F.struct("count", "manufacturer_name")).manufacturer_name.alias("label"),
@@ -43,7 +43,8 @@ def name_manufacturers(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Replace the ``title`` of rows that have a unique ``id`` with the ``predicted`` name."""
     kept = [name for name in rows.columns if name != "title"]
     weighed = lookup_join(_with_clues(rows), model, ["clue"], spread_by=["id"])
-    return weighed.groupBy(kept).agg(F.max(F.struct("reliability", "label")).label.alias("predicted"))
+    deciding = F.max(F.struct("reliability", "label"))
+    return weighed.groupBy(kept).agg(deciding.label.alias("predicted"))
 
 
 def manufacturer_title_model(

@@ -47,7 +47,8 @@ def with_zone(points: DataFrame, centres: list[Point]) -> DataFrame:
             {centre.lat!r}D AS centre_lat, {centre.lon!r}D AS centre_lon)""")
 
     options = [option(zone, centre) for zone, centre in enumerate(centres or [_ANYWHERE], 1)]
-    return points.withColumn("nearest", F.array_min(F.array(options))).select(*points.columns, "nearest.*")
+    placed = points.withColumn("nearest", F.array_min(F.array(options)))
+    return placed.select(*points.columns, "nearest.*")
 
 
 def find_centres(points: DataFrame, zones: int, seed: int = 1) -> list[Point]:

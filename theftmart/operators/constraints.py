@@ -64,7 +64,7 @@ def dangling_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     keys = [
         F.struct(
             F.lit(column).alias("key_column"),
-            F.when(F.col(f"known_{column}").isNull(), F.col(column).cast("long")).alias("key_value"),
+            F.when(F.isnull(f"known_{column}"), F.col(column).cast("long")).alias("key_value"),
         )
         for column in dimensions
     ]

@@ -69,7 +69,9 @@ def with_address(reports: DataFrame) -> DataFrame:
     ).drop("_parts")
 
 
-def with_centre(reports: DataFrame, areas: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
+def with_centre(
+    reports: DataFrame, areas: DataFrame, arrival: Sequence[str] = ARRIVAL
+) -> DataFrame:
     """Add the centre of ``address_postal``, whatever the country; null for an unknown prefix."""
     centres = areas.selectExpr(
         "postal AS address_postal", "latitude AS address_lat", "longitude AS address_lon"

@@ -2,10 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from theftmart.operators.sizing import broadcast_limit, estimated_bytes, is_small, profile_keys
+from theftmart.operators.sizing import (
+    KeyProfile,
+    broadcast_limit,
+    estimated_bytes,
+    is_small,
+    profile_keys,
+)
 
 _SALT = "_salt"
 _HASH_BYTES = 8
@@ -43,12 +49,21 @@ def lookup_join(
         lookup = lookup.hint("merge")
     if keys.is_hot is None:
         return rows.join(lookup, on, how)
-    pieces = F.when(keys.is_hot, keys.pieces).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), pieces))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    dealt = rows.withColumn(_SALT, salt_of_row(keys, spread_by))
+    copied = lookup.withColumn(_SALT, every_salt(keys))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def salt_of_row(keys: KeyProfile, spread_by: Sequence[str]) -> Column:
+    """The piece of its key that a row belongs to; always 0 unless the key is hot."""
+    return F.pmod(F.hash(*spread_by), _pieces(keys))
+
+
+def every_salt(keys: KeyProfile) -> Column:
+    """One row for each piece of a key, for the other side of a salted join."""
+    return F.explode(F.sequence(F.lit(0), _pieces(keys) - 1))
+
+
 def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key ``table`` lacks: the test that makes an append repeatable.
 
@@ -63,6 +78,10 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return rows.join(known.distinct(), on, "left_anti")
 
 
+def _pieces(keys: KeyProfile) -> Column:
+    return F.lit(1) if keys.is_hot is None else F.when(keys.is_hot, keys.pieces).otherwise(1)
+
+
 def _narrow_to(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
     """Spare a large table most of its shuffle, once the rows' keys are known to be few."""
     wanted = rows.select(F.xxhash64(*on).alias("_wanted")).distinct()

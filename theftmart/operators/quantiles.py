@@ -12,7 +12,11 @@ from theftmart.sources.scratch import materialize
 
 
 def exact_quantiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, count: str, shares: Mapping[str, Fraction]
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count: str,
+    shares: Mapping[str, Fraction],
 ) -> DataFrame:
     """For each key and named share, the value at rank ``ceil(share * n)`` in ascending order.
 
@@ -30,4 +34,5 @@ def exact_quantiles(
         return F.min(F.when(rank * share.denominator >= F.col("n") * share.numerator, F.col(value)))
 
     sized = lookup_join(ranked, sizes, keys, spread_by=[value])
-    return sized.groupBy(*keys).agg(*(reaching(share).alias(name) for name, share in shares.items()))
+    quantiles = (reaching(share).alias(name) for name, share in shares.items())
+    return sized.groupBy(*keys).agg(*quantiles)

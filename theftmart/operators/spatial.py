@@ -66,11 +66,11 @@ def with_nearest_area(points: DataFrame, areas: DataFrame, reach_km: float) -> D
         return F.struct(away.alias("away"), area.postal.alias("postal"))
 
     chosen = listed.withColumn("nearest", F.array_min(F.transform("shortlist", ranked)))
-    measured = chosen.select("*", "nearest.postal", haversine_to_km(F.col("nearest.away")).alias("km"))
+    measured = chosen.withColumn("km", haversine_to_km(F.col("nearest.away")))
     in_reach = F.col("km") <= reach_km
     return measured.select(
         *points.columns,
-        F.when(in_reach, F.col("postal")).alias("postal"),
+        F.when(in_reach, F.col("nearest.postal")).alias("postal"),
         F.when(in_reach, F.col("km")).alias("distance_km"),
     )
 
@@ -162,7 +162,9 @@ def latest_nearby(thefts: DataFrame, square: Square, metres: float, seconds: int
     offer = F.struct("gap_seconds", "prior_arrival_no", "distance_m")
     best = F.min(F.when(F.col("distance_m") <= metres, offer)).alias("best")
     linked = pairs.withColumn("distance_m", distance).groupBy("arrival_no").agg(best)
-    return linked.select("arrival_no", "best.prior_arrival_no", "best.gap_seconds", "best.distance_m")
+    return linked.select(
+        "arrival_no", "best.prior_arrival_no", "best.gap_seconds", "best.distance_m"
+    )
 
 
 def _cells(coordinate: str, reach: Column | float, step: Column | float) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from theftmart import sql_rules as rules
 from theftmart.functions.text import normalise
 from theftmart.operators.constraints import loadable, with_violation
-from theftmart.operators.dedup import last_per_key
 from theftmart.operators.enrich import ARRIVAL, REJECT_REASONS, screen_reports
 from theftmart.operators.joins import absent_from, lookup_join
 from theftmart.operators.scope import first_reports, in_scope
@@ -59,13 +58,14 @@ FROM screened"""
 
 def newly_known_makers(responses: DataFrame, makers: DataFrame) -> DataFrame:
     """For each name that the catalog lacks, the newest response that names a manufacturer."""
-    answered = responses.where(F.col("status") == HTTP_OK).withColumn("lookup_key", normalise("request"))
+    answered = responses.where(F.col("status") == HTTP_OK)
+    keyed = answered.withColumn("lookup_key", normalise("request"))
     listed = makers.select("lookup_key", F.lit(True).alias("is_listed"))
-    checked = lookup_join(answered, listed, ["lookup_key"], spread_by=["response_id"])
+    checked = lookup_join(keyed, listed, ["lookup_key"], spread_by=["response_id"])
     decoded = decode_responses(checked.where("is_listed IS NULL"), MANUFACTURER_RESPONSE)
-    named = decoded.where("manufacturer.name IS NOT NULL")["lookup_key", "response_id", "manufacturer"]
-    newest = last_per_key(named, ["lookup_key"], ["response_id"])
-    return newest.withColumn("problem", F.lit(None).cast("string"))
+    named = decoded.where("manufacturer.name IS NOT NULL")
+    newest = F.max_by("manufacturer", "response_id").alias("manufacturer")
+    return named.groupBy("lookup_key").agg(newest).withColumn("problem", F.lit(None).cast("string"))
 
 
 def retry_rejected(

@@ -103,6 +103,7 @@ WITH {rules.CALENDAR}, origins AS (
                 WHEN {rules.IN_CALENDAR} THEN {rules.DATE_KEY} END AS day
     FROM fact_bike LEFT JOIN origins USING (title, occurred_at))
 SELECT id, maker AS manufacturer_key, area AS location_key, day AS date_key,
-       (maker IS DISTINCT FROM r.manufacturer_key)::INT + (area IS DISTINCT FROM r.location_key)::INT
+       (maker IS DISTINCT FROM r.manufacturer_key)::INT
+       + (area IS DISTINCT FROM r.location_key)::INT
        + (day IS DISTINCT FROM r.date_key)::INT AS keys_changed
 FROM repaired r"""

@@ -115,9 +115,8 @@ def record_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
         slices=task_slices(runs, "run_id"),
     )
     mark = F.coalesce(F.greatest(mark_before, "reach", "loaded_until"), F.lit(INITIAL_MARK))
-    return followed.select(
-        "run_id", recorded.alias("recorded"), "loaded_from", "loaded_until", mark.alias("mark_after")
-    )
+    window = ["loaded_from", "loaded_until"]
+    return followed.select("run_id", recorded.alias("recorded"), *window, mark.alias("mark_after"))
 
 
 def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +129,6 @@ MARK_AFTER_EACH_RUN_SQL = f"""
 WITH {rules.RUN_WINDOWS}
 SELECT run_id, loaded_until IS NOT NULL AS recorded, loaded_from, loaded_until,
        coalesce(greatest(max(loaded_until) OVER (ORDER BY run_id),
-                         (SELECT max(loaded_until) FROM load_ledger WHERE success)), 1) AS mark_after
+                         (SELECT max(loaded_until) FROM load_ledger WHERE success)), 1)
+           AS mark_after
 FROM run_windows"""

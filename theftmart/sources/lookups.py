@@ -56,7 +56,8 @@ def distinct_details(details: DataFrame) -> DataFrame:
 
 def catalog_by_key(catalog: DataFrame) -> DataFrame:
     """One entry per normalised name, ``lookup_key``: the one with the smallest ``lookup_name``."""
-    keyed = catalog.select(normalise("lookup_name").alias("lookup_key"), "lookup_name", "manufacturer")
+    key = normalise("lookup_name").alias("lookup_key")
+    keyed = catalog.select(key, "lookup_name", "manufacturer")
     return first_per_key(keyed, ["lookup_key"], ["lookup_name"])
 
 

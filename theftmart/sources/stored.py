@@ -7,6 +7,7 @@ failed rewrite changes nothing. Files from earlier runs are never deleted.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -25,6 +26,9 @@ from theftmart.sources.folders import Folder
 
 # Written last into a version folder. It holds the table's columns as DDL.
 _COMPLETE = "_SCHEMA"
+# Hadoop commits all finished tasks that it finds under a write's attempt number. With the default
+# number, those of a killed job would be published along with the rows of its retry.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 _MONTH = "event_month"
 # Times outside these years share the first or the last month, which bounds the folder count.
 _PARTITIONED = Period.of_years(2000, 2099)
@@ -54,7 +58,7 @@ class StoredTable:
     """A table with a declared schema in a folder.
 
     ``by_month`` partitions it by the month of ``occurred_at``. ``inherited`` rows are read as part
-    of the table, without being copied, until it is replaced. ``referenced_ids`` gives the ids that
+    of the table, without being copied, until it is replaced. ``ids_in_use`` gives the ids that
     other tables point to, so that a key that points nowhere is never given to a new row.
     """
 
@@ -66,14 +70,14 @@ class StoredTable:
         *,
         by_month: bool = False,
         inherited: DataFrame | None = None,
-        referenced_ids: Callable[[], DataFrame] | None = None,
+        ids_in_use: Callable[[], DataFrame] | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self._folder = folder
         self._by_month = by_month
         self._inherited = inherited
-        self._referenced_ids = referenced_ids
+        self._ids_in_use = ids_in_use
         self._last_id = Bookmark(folder / "_last_id")
         self._own_versions: list[Folder] = []
         self._sql_name: str | None = None
@@ -176,20 +180,19 @@ class StoredTable:
 
     def _greatest_id(self) -> int:
         ids = self.read().select("id")
-        if self._referenced_ids is not None:
+        if self._ids_in_use is not None:
             # A junk key near the top of the range is out of reach, and would leave no ids.
-            ids = ids.union(self._referenced_ids().toDF("id").where(F.col("id") < 2**62))
+            ids = ids.union(self._ids_in_use().toDF("id").where(F.col("id") < 2**62))
         return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if not self._by_month:
-            rows.write.parquet(path, mode="append")
-            return
-        # Rebalancing splits a crowded month over many tasks and gives a quiet one a single file.
-        by_month = rows.withColumn(_MONTH, _month_column()).hint("rebalance", _MONTH)
-        in_time_order = by_month.sortWithinPartitions(_MONTH, "occurred_at")
-        in_time_order.write.parquet(path, mode="append", partitionBy=_MONTH)
+        writer = rows.write
+        if self._by_month:
+            # Rebalancing splits a crowded month over many tasks and gives a quiet one one file.
+            by_month = rows.withColumn(_MONTH, _month_column()).hint("rebalance", _MONTH)
+            writer = by_month.sortWithinPartitions(_MONTH, "occurred_at").write.partitionBy(_MONTH)
+        writer.option(_ATTEMPT, secrets.randbelow(2**31)).parquet(path, mode="append")
 
     def _data_paths(self, folder: Folder, period: Period) -> list[str]:
         names = [name for name in folder.names() if not name.startswith(("_", "."))]
@@ -227,7 +230,8 @@ class StoredTable:
 
 
 def _month_of(seconds: int) -> int:
-    time = datetime.fromtimestamp(min(max(seconds, _PARTITIONED.since), _PARTITIONED.until - 1), UTC)
+    clamped = min(max(seconds, _PARTITIONED.since), _PARTITIONED.until - 1)
+    time = datetime.fromtimestamp(clamped, UTC)
     return time.year * 100 + time.month
 
 

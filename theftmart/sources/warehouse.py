@@ -132,10 +132,10 @@ class Warehouse:
         return self.tables[name]
 
     def _dimension(self, dimension: Dimension, schema) -> StoredTable:
-        def referenced_ids() -> DataFrame:
+        def ids_in_use() -> DataFrame:
             return self.facts.read().select(dimension.foreign_key)
 
-        return self._table(f"prod.dim_{dimension.name}", schema, referenced_ids=referenced_ids)
+        return self._table(f"prod.dim_{dimension.name}", schema, ids_in_use=ids_in_use)
 
     def _quarantine(self, name: str, schema, **why) -> StoredTable:
         return StoredTable(self.spark, self.root / "quarantine" / name, columns(schema, **why))

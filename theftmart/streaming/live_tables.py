@@ -52,7 +52,8 @@ NEWEST_VERSIONS_SQL = """
 SELECT id, arrival_no, updated_at, title, address, occurred_at,
        count(*) OVER (PARTITION BY id) AS deliveries
 FROM incidents WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, arrival_no DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY id
+                           ORDER BY updated_at DESC NULLS LAST, arrival_no DESC) = 1"""
 
 
 def follow_window_counts(

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from theftmart import sql_rules as rules
 from theftmart.functions.dates import MICROS, epoch_micros, instant
-from theftmart.operators.joins import absent_from
+from theftmart.operators.joins import absent_from, every_salt, salt_of_row
+from theftmart.operators.sizing import KeyProfile, profile_keys
 from theftmart.schemas import FEED_PAGES, INT, LONG, PAGE_REPORTS, TEXT, columns
 from theftmart.session import side_by_side
 from theftmart.sources.feed import UNREADABLE, decode_pages, page_reports
@@ -23,6 +24,7 @@ from theftmart.sources.tables import read_table, read_tables
 from theftmart.streaming.running import Replay, run_replay
 
 ANSWERS = columns(page_id=LONG, position=INT, response_id=LONG, api_url=TEXT)
+_REPORT_KEY = ["page_id", "position"]
 
 
 class DecodedFeed:
@@ -35,8 +37,8 @@ class DecodedFeed:
 
     def follow(self, pages: DataFrame) -> DataStreamWriter:
         """The job that decodes each arriving page into the table."""
-        decoded = decode_pages(pages).select(self._SCHEMA.names)
-        return decoded.writeStream.format("parquet").partitionBy("status").option("path", self._path)
+        writer = decode_pages(pages).select(self._SCHEMA.names).writeStream
+        return writer.format("parquet").partitionBy("status").option("path", self._path)
 
     def reports(self) -> DataFrame:
         return self._read().where("status = 'ok'").select(PAGE_REPORTS.names)
@@ -75,30 +77,37 @@ class DetailAnswers:
         self._settled = f"{path}/settled"
         self._left_waiting = StoredTable(spark, Folder(spark, f"{path}/left_waiting"), ANSWERS)
 
-    def follow(self, pages: DataFrame, responses: DataFrame) -> DataStreamWriter:
+    def follow(self, pages: DataFrame, responses: DataFrame, urls: KeyProfile) -> DataStreamWriter:
         """The job that joins the two streams. Watermarks keep its state to about one ``wait``.
 
-        The join key includes the time slot, so a very common URL is spread over many tasks. A
+        The reports of very common URLs are dealt over several tasks, according to a
+        :func:`profile_urls` that must stay the same for as long as the checkpoint is used. The
+        time slot in the join key spares a report the comparison with responses of other hours; a
         response can answer a page of its own slot or of the one before.
         """
-        lateness = f"{self._disorder} seconds"
-        slot = F.floor(epoch_micros("fetched_at").cast("decimal(19)") / (self._wait * MICROS))
-        asked = _requests(pages).withColumns({"asked_at": instant("fetched_at"), "slot": slot})
-        answered = responses.where(
-            (F.col("kind") == BIKE_RESPONSE.name) & (F.col("status") == HTTP_OK)
-        ).select(
-            "response_id",
-            "request",
-            instant("fetched_at").alias("answered_at"),
-            F.explode(F.array(slot, slot - 1)).alias("for_slot"),
+        fetched = instant("fetched_at")
+        slot = F.floor(F.unix_seconds(fetched) / self._wait)
+        asked = _requests(pages).withColumns(
+            {"at": fetched, "slot": slot, "salt": salt_of_row(urls, _REPORT_KEY)}
+        )
+        is_detail = (F.col("kind") == BIKE_RESPONSE.name) & (F.col("status") == HTTP_OK)
+        answered = (
+            responses.where(is_detail)
+            .withColumns({"api_url": F.col("request"), "at": fetched})
+            .withColumn("slot", F.explode(F.array(slot, slot - 1)))
+            .select("response_id", "api_url", "at", "slot", every_salt(urls).alias("salt"))
         )
         answers = F.expr(f"""
-            request = api_url AND for_slot = slot AND answered_at >= asked_at
-            AND answered_at <= asked_at + INTERVAL {self._wait} SECONDS""")
-        joined = asked.withWatermark("asked_at", lateness).join(
-            answered.withWatermark("answered_at", lateness), answers, "left"
+            a.api_url = q.api_url AND a.slot = q.slot AND a.salt = q.salt
+            AND a.at >= q.at AND a.at <= q.at + INTERVAL {self._wait} SECONDS""")
+        lateness = f"{self._disorder} seconds"
+        joined = (
+            asked.withWatermark("at", lateness)
+            .alias("q")
+            .join(answered.withWatermark("at", lateness).alias("a"), answers, "left")
+            .select(*_REPORT_KEY, "response_id", "q.api_url")
         )
-        return joined.select(ANSWERS.names).writeStream.format("parquet").option("path", self._settled)
+        return joined.writeStream.format("parquet").option("path", self._settled)
 
     def close(self, pages: DataFrame, finished: StreamingQuery) -> None:
         """Once both streams have ended, store the reports that were still waiting as unanswered.
@@ -109,7 +118,7 @@ class DetailAnswers:
         if progress and (watermark := progress["eventTime"].get("watermark")):
             settled_until = datetime.fromisoformat(watermark).timestamp() - self._wait - 1
             pages = pages.where(epoch_micros("fetched_at") >= int(settled_until * MICROS))
-        waiting = absent_from(_requests(pages), self._read_settled(), ["page_id", "position"])
+        waiting = absent_from(_requests(pages), self._read_settled(), _REPORT_KEY)
         self._left_waiting.replace(waiting.withColumn("response_id", F.lit(None).cast(LONG)))
 
     def read(self) -> DataFrame:
@@ -119,6 +128,11 @@ class DetailAnswers:
         return self._spark.read.schema(ANSWERS).parquet(self._settled)
 
 
+def profile_urls(past_pages: DataFrame) -> KeyProfile:
+    """Find the detail URLs that a great many reports share."""
+    return profile_keys(_requests(past_pages), ["api_url"])
+
+
 def _requests(pages: DataFrame) -> DataFrame:
     reports = page_reports(pages).select("page_id", "position", "fetched_at", "source.api_url")
     return reports.where("api_url IS NOT NULL")
@@ -128,9 +142,14 @@ def stream_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pages and responses, and return each report's answers, or that it got none."""
     pages, responses = read_tables(spark, data_dir, "feed_pages", "lookup_responses")
     in_time = epoch_micros("fetched_at")
-    replays = side_by_side(spark, lambda: Replay(pages, in_time), lambda: Replay(responses, in_time))
+    asked, answered, urls = side_by_side(
+        spark,
+        lambda: Replay(pages, in_time),
+        lambda: Replay(responses, in_time),
+        lambda: profile_urls(pages),
+    )
     answers = DetailAnswers(spark, new_folder(spark, "detail-answers"))
-    finished = run_replay(answers.follow(*(replay.stream for replay in replays)), replays)
+    finished = run_replay(answers.follow(asked.stream, answered.stream, urls), [asked, answered])
     answers.close(pages, finished)
     return answers.read()
 
