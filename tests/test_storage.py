@@ -19,7 +19,8 @@ SCHEMA = columns(id=LONG, occurred_at=LONG)
 @pytest.fixture
 def open_table(spark, tmp_path):
     """Opens the same table anew on every call, as a new process would."""
-    return lambda **options: StoredTable(spark, Folder(spark, tmp_path / "t"), SCHEMA, **options)
+    folder = Folder(spark, tmp_path / "a table")
+    return lambda **options: StoredTable(spark, folder, SCHEMA, **options)
 
 
 def rows_at(spark, *times):
@@ -116,6 +117,15 @@ def test_a_registered_table_follows_appends_and_replacements(spark, open_table):
     assert spark.table("followed").collect() == [(1, 20)]
 
 
+def test_a_name_of_another_table_is_not_taken_over(spark, open_table, tmp_path):
+    open_table().append(rows_at(spark, 10))
+    for _ in range(2):
+        open_table().register("taken")
+    with pytest.raises(ValueError, match="already names another table"):
+        StoredTable(spark, Folder(spark, tmp_path / "other"), SCHEMA).register("taken")
+    assert spark.table("taken").count() == 1
+
+
 def test_scratch_data_lies_in_the_shared_folder_only_while_it_is_needed(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     with scratch.materialized(spark.range(3), "trial") as rows:

@@ -137,16 +137,16 @@ def yearly_colours(landed: DataFrame) -> DataFrame:
     year = F.year(utc_day(F.col("occurred_at"))).alias("num_year")
     lists = landed.where(CALENDAR_YEARS.holds()).groupBy(year, "model_color").count()
     coloured = lists.withColumn("colours", split_colours("model_color"))
-    per_colour = coloured.withColumn("colour", F.explode("colours")).groupBy("num_year", "colour")
-    counts = per_colour.agg(
+    listed = coloured.select("*", F.posexplode("colours").alias("place", "colour"))
+    counts = listed.groupBy("num_year", "colour").agg(
         F.sum("count").alias("bikes"),
         F.expr("sum(if(size(colours) = 1, count, 0)) AS sole_colour"),
+        F.expr("sum(if(place = 0, count, 0)) AS first_colour"),
     )
-    total = F.expr("sum(if(size(colours) > 0, count, 0)) AS total")
-    # One row per calendar year.
-    totals = F.broadcast(coloured.groupBy("num_year").agg(total))
+    # Every coloured bike has exactly one first colour. The totals have a row per calendar year.
+    totals = F.broadcast(counts.groupBy("num_year").agg(F.sum("first_colour").alias("total")))
     shared = counts.join(totals, "num_year").withColumn("share", F.col("bikes") / F.col("total"))
-    return shared.drop("total")
+    return shared.drop("first_colour", "total")
 
 
 def colour_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from theftmart.operators.joins import absent_from, lookup_join
 from theftmart.operators.scope import first_reports, in_scope
 from theftmart.plans import star
 from theftmart.plans.landing import append_new_thefts, land_reports
+from theftmart.plans.lookup_refresh import StoredLookups
 from theftmart.plans.setup import extend_calendar
 from theftmart.schemas import THEFT_KEY
 from theftmart.sources.lookups import HTTP_OK, MANUFACTURER_RESPONSE, Lookups, decode_responses
@@ -92,12 +93,8 @@ def quarantine_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     reports, responses = read_tables(spark, data_dir, "incidents", "lookup_responses")
     lookups = Lookups.read(spark, data_dir)
     land_reports(warehouse, reports, lookups)
-    last_id = warehouse.landing.last_id()
     newer = replace(lookups, makers=newly_known_makers(responses, lookups.makers))
-    recovered = retry_rejected(warehouse, newer, ["unknown_manufacturer"])
-    landed = warehouse.landing.read().where(F.col("id") > last_id)
-    traced = landed.join(first_reports(recovered), THEFT_KEY)
-    return traced.select(*THEFT_KEY, "arrival_no", "manufacturer_name")
+    return _landed_by_retry(warehouse, newer, "unknown_manufacturer")
 
 
 RECOVERED_THEFTS_SQL = f"""
@@ -112,6 +109,38 @@ WHERE reason = 'unknown_manufacturer' AND lookup_key IS NULL AND address_postal
 QUALIFY row_number() OVER (PARTITION BY title, occurred_at ORDER BY arrival_no) = 1"""
 
 
+def missing_detail_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the whole feed, merge newer detail responses, and return the thefts they recover."""
+    warehouse = Warehouse.branch(spark, data_dir, "landed_bikes")
+    reports, responses = read_tables(spark, data_dir, "incidents", "lookup_responses")
+    lookups = StoredLookups(spark, data_dir, warehouse.root.path)
+    land_reports(warehouse, reports, lookups.current())
+    lookups.merge_details(responses)
+    return _landed_by_retry(warehouse, lookups.current(), "missing_key")
+
+
+THEFTS_WITH_LATER_DETAILS_SQL = f"""
+WITH {rules.landing_after("true")}, {rules.RESPONSES}, later AS (
+    FROM bike_responses WHERE usable
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY request))
+SELECT title, occurred_at, arrival_no, m.manufacturer.name AS manufacturer_name
+FROM (SELECT * FROM screened ANTI JOIN landing USING (title, occurred_at))
+JOIN later ON request = source.api_url
+JOIN makers m ON m.lookup_key = {rules.normalised("later.manufacturer_name")}
+WHERE reason = 'missing_key' AND len(frame_colors) = list_count(frame_colors)
+  AND m.manufacturer.name IS NOT NULL AND address_postal IS NOT NULL
+  AND title IS NOT NULL AND occurred_at IS NOT NULL AND updated_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY title, occurred_at ORDER BY arrival_no) = 1"""
+
+
+def _landed_by_retry(warehouse: Warehouse, lookups: Lookups, reason: str) -> DataFrame:
+    last_id = warehouse.landing.last_id()
+    recovered = retry_rejected(warehouse, lookups, [reason])
+    landed = warehouse.landing.read().where(F.col("id") > last_id)
+    traced = landed.join(first_reports(recovered), THEFT_KEY)
+    return traced.select(*THEFT_KEY, "arrival_no", "manufacturer_name")
+
+
 def retry_unloadable(warehouse: Warehouse) -> None:
     """Publish the set-aside landed rows that break no rule any more, then let them go."""
     held, calendar = warehouse.unloadable.read(), warehouse.calendar_period()

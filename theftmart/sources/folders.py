@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path with the few file operations that the DataFrame API doesn't offer."""
+    """An absolute path, with the few file operations that the DataFrame API doesn't offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._to_path(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> Folder:
         child = copy.copy(self)

@@ -7,10 +7,12 @@ failed rewrite changes nothing. Files from earlier runs are never deleted.
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +104,10 @@ class StoredTable:
             "OPTIONS (recursiveFileLookup 'true') LOCATION :folder",
             {"folder": self.location},
         )
+        described = self.spark.sql(f"DESCRIBE EXTENDED {sql_name} AS JSON").first()[0]
+        found = Folder(self.spark, unquote(json.loads(described)["location"])).path
+        if not found.startswith(f"{self._folder.path}/"):
+            raise ValueError(f"{sql_name} already names another table, at {found}")
         self._sql_name = sql_name
         self._refresh_catalog()
 
@@ -109,8 +115,7 @@ class StoredTable:
         """The rows as they are now; later writes don't show. Other months are not even listed."""
         version = self._version() or 0
         paths = self._data_paths(self._version_folder(version), period)
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*paths) if paths else reader.parquet().where(F.lit(False))
+        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
         if self._inherited is not None and version == 0:
             rows = rows.unionByName(self._inherited, allowMissingColumns=True)
         return rows if period == ALL_TIME else rows.where(period.holds())
@@ -178,6 +183,10 @@ class StoredTable:
         self._last_id.advance(last + count)
         return last
 
+    def _no_rows(self) -> DataFrame:
+        """An empty relation, which the optimiser removes along with the joins on it."""
+        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
+
     def _greatest_id(self) -> int:
         ids = self.read().select("id")
         if self._ids_in_use is not None:
