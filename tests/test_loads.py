@@ -120,6 +120,14 @@ def test_rows_behind_the_mark_wait_until_they_are_asked_for(warehouse, feed):
     assert warehouse.ledger.read().count() == 3 and mark_of(warehouse) == THIRD_WINDOW.until
 
 
+def test_a_backfill_leaves_no_pending_row_behind_the_mark(warehouse, feed):
+    land(warehouse, landed(1))
+    loads.backfill(warehouse, *feed, Period(NEXT_WINDOW.since, THIRD_WINDOW.until))
+    assert values_of(warehouse.facts.read(), "title") == ["Bike 1", "Bike 11"]
+    ledger = values_of(warehouse.ledger.read(), "id", "loaded_until")
+    assert ledger == [(1, NEXT_WINDOW.until), (2, THIRD_WINDOW.until)]
+
+
 def test_reloading_gaps_closes_them(warehouse, feed):
     for window in (WINDOW, THIRD_WINDOW):
         star.record(warehouse, window)

@@ -48,6 +48,11 @@ def test_a_large_table_is_narrowed_to_a_small_batch_before_its_shuffle(spark):
         assert values_of(missing, "id") == list(range(100_000, 105_000, 1_000))
 
 
+def test_join_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="join key id"):
+        absent_from(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_row_numbers_follow_the_order_however_the_values_are_spread(spark, tiny_slices, size):
     dice = random.Random(size)

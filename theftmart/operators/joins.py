@@ -37,7 +37,7 @@ def lookup_join(
     ``how`` is ``left`` or ``inner``. ``fanout`` is the factor by which ``explode`` has multiplied
     the lookup, which Spark's size estimate doesn't see.
     """
-    on = list(on)
+    on = _shared_keys(rows, lookup, on)
     limit, size = broadcast_limit(rows.sparkSession), estimated_bytes(lookup) * fanout
     if size <= limit:
         return rows.join(F.broadcast(lookup), on, how)
@@ -69,7 +69,7 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
 
     ``rows`` should hold each key once. ``table`` may repeat a key any number of times.
     """
-    on = list(on)
+    on = _shared_keys(rows, table, on)
     known = table.select(on)
     if is_small(known):
         return rows.join(F.broadcast(known), on, "left_anti")
@@ -78,6 +78,14 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return rows.join(known.distinct(), on, "left_anti")
 
 
+def _shared_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[str]:
+    """Keys are compared by hash here, and equal values of two types don't hash alike."""
+    for key in on:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"the join key {key} has a different type on each side")
+    return list(on)
+
+
 def _pieces(keys: KeyProfile) -> Column:
     return F.lit(1) if keys.is_hot is None else F.when(keys.is_hot, keys.pieces).otherwise(1)
 

@@ -1,4 +1,4 @@
-"""Proximity searches as equi-joins on grid cells. Grids only narrow the search; tests are exact."""
+"""Proximity searches as equi-joins on grid cells. A grid only narrows the exact comparison."""
 
 import math
 
@@ -22,6 +22,8 @@ _CELL = ["row", "column"]
 _MARGIN = 1e-7
 _CELLS_PER_REACH = 7
 _CELLS_PER_SIDE = 4
+# A little under 1 / √2.
+_SIDE_OF_UNIT_DIAGONAL = 0.7
 
 
 def valid_centres(areas: DataFrame) -> DataFrame:
@@ -121,13 +123,12 @@ def latest_nearby(thefts: DataFrame, square: Square, metres: float, seconds: int
     sideways = math.degrees(
         math.asin(math.sin(math.radians(reach)) / math.cos(math.radians(poleward)))
     )
-    height = 0.7 * reach
+    height = _SIDE_OF_UNIT_DIAGONAL * reach
     width = height / math.cos(math.radians(equatorward))
     own_cell = {"row": F.floor(F.col("lat") / height), "column": F.floor(F.col("lon") / width)}
 
-    per_spot = on_all_cores(thefts, "occurred_at").groupBy("lat", "lon", "occurred_at")
-    spots = per_spot.agg(F.min("arrival_no").alias("arrival_no"))
-    visits = spots.withColumn("row", _cells("lat", reach, height))
+    spots = thefts.groupBy("lat", "lon", "occurred_at").agg(F.min("arrival_no").alias("arrival_no"))
+    visits = on_all_cores(spots, "arrival_no").withColumn("row", _cells("lat", reach, height))
     visits = visits.withColumn("column", _cells("lon", sideways, width))
     at_home = (F.col("row") == own_cell["row"]) & (F.col("column") == own_cell["column"])
     visits = with_preceding(

@@ -198,7 +198,7 @@ class StoredTable:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         writer = rows.write
         if self._by_month:
-            # Rebalancing splits a crowded month over many tasks and gives a quiet one one file.
+            # Rebalancing splits a crowded month over many tasks, and keeps a quiet one whole.
             by_month = rows.withColumn(_MONTH, _month_column()).hint("rebalance", _MONTH)
             writer = by_month.sortWithinPartitions(_MONTH, "occurred_at").write.partitionBy(_MONTH)
         writer.option(_ATTEMPT, secrets.randbelow(2**31)).parquet(path, mode="append")

@@ -194,3 +194,23 @@ RESPONSES = f"""answered AS (
            {json_value("answer", "$.manufacturer.short_name", "VARCHAR")} AS short_name,
            {json_value("answer", "$.manufacturer.slug", "VARCHAR")} AS slug
     FROM answered WHERE kind = 'manufacturer')"""
+
+LANDED_FROM_DOCUMENTS = f"""{PAGE_REPORTS}, {RESPONSES}, newest AS (
+    SELECT max(response_id) FROM answered GROUP BY kind, request
+), landed_from_documents AS (
+    SELECT page_id, position, title, occurred_at, updated_at, m.name AS manufacturer_name,
+           m.company_url AS manufacturer_company_url, m.short_name AS manufacturer_short_name,
+           m.slug AS manufacturer_slug, frame_model AS model, year AS model_year,
+           coalesce(array_to_string(frame_colors, ','), '') AS model_color,
+           {address_part(1)} AS address_city, {POSTAL} AS address_postal,
+           {address_part(3)} AS address_country, latitude AS address_lat, longitude AS address_lon
+    FROM page_reports
+    JOIN bike_responses b ON b.request = api_url
+    JOIN maker_responses m ON m.request = b.manufacturer_name
+    LEFT JOIN postal_areas ON postal = {POSTAL}
+    WHERE {IN_SCOPE} AND {THREE_PARTS} AND json_exists(report, '$.description')
+      AND b.usable AND b.response_id IN (FROM newest)
+      AND m.usable AND m.response_id IN (FROM newest)
+      AND title IS NOT NULL AND occurred_at IS NOT NULL AND updated_at IS NOT NULL
+      AND m.name IS NOT NULL AND len(frame_colors) = list_count(frame_colors)
+    QUALIFY row_number() OVER (PARTITION BY title, occurred_at ORDER BY page_id, position) = 1)"""

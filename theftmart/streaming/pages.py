@@ -21,7 +21,7 @@ from theftmart.sources.lookups import BIKE_RESPONSE, HTTP_OK
 from theftmart.sources.scratch import new_folder
 from theftmart.sources.stored import StoredTable
 from theftmart.sources.tables import read_table, read_tables
-from theftmart.streaming.running import Replay, run_replay
+from theftmart.streaming.running import Replay, deliveries_for, run_replay
 
 ANSWERS = columns(page_id=LONG, position=INT, response_id=LONG, api_url=TEXT)
 _REPORT_KEY = ["page_id", "position"]
@@ -141,11 +141,11 @@ def _requests(pages: DataFrame) -> DataFrame:
 def stream_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pages and responses, and return each report's answers, or that it got none."""
     pages, responses = read_tables(spark, data_dir, "feed_pages", "lookup_responses")
-    in_time = epoch_micros("fetched_at")
+    in_time, deliveries = epoch_micros("fetched_at"), deliveries_for(pages, responses)
     asked, answered, urls = side_by_side(
         spark,
-        lambda: Replay(pages, in_time),
-        lambda: Replay(responses, in_time),
+        lambda: Replay(pages, in_time, deliveries=deliveries),
+        lambda: Replay(responses, in_time, deliveries=deliveries),
         lambda: profile_urls(pages),
     )
     answers = DetailAnswers(spark, new_folder(spark, "detail-answers"))

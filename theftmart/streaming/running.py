@@ -11,7 +11,8 @@ from theftmart.session import changed_settings
 from theftmart.sources.folders import Folder
 from theftmart.sources.scratch import new_folder
 
-DELIVERIES = 3
+_MIN_DELIVERIES = 3
+_DELIVERY_BYTES_PER_CORE = 256 * 1024 * 1024
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 1024 * 1024
@@ -44,8 +45,15 @@ def start(
         return job.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
+def deliveries_for(*tables: DataFrame) -> int:
+    """Into how many deliveries to cut tables, so that a batch's size follows the cluster's."""
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    size = sum(map(estimated_bytes, tables))
+    return max(_MIN_DELIVERIES, size // (_DELIVERY_BYTES_PER_CORE * cores))
+
+
 class Replay:
-    """A table cut into consecutive deliveries of files, and the ``stream`` on which they arrive.
+    """A stored table cut into consecutive deliveries of files, and their ``stream``.
 
     ``order`` is an integer expression. Every row is in exactly one delivery, unchanged.
     """
@@ -55,16 +63,16 @@ class Replay:
         table: DataFrame,
         order: Column,
         file_format: str = "parquet",
-        deliveries: int = DELIVERIES,
+        deliveries: int | None = None,
     ):
         spark = table.sparkSession
-        self.deliveries = deliveries
+        self.deliveries = deliveries or deliveries_for(table)
         self.size = estimated_bytes(table)
         folder = Folder(spark, new_folder(spark, "replay"))
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
 
         ordered = table.withColumn("delivery", order)
-        cut = ordered.withColumn("delivery", equal_slices(ordered, "delivery", deliveries))
+        cut = ordered.withColumn("delivery", equal_slices(ordered, "delivery", self.deliveries))
         writer = cut.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         writer.save(self._waiting.path, file_format, partitionBy="delivery")
         self._inbox.create()
