@@ -11,13 +11,11 @@ from theftmart.operators.dedup import distinct_facts
 from theftmart.operators.dimensions import LOCATION, with_attributes
 from theftmart.operators.joins import lookup_join
 from theftmart.operators.scope import first_reports, is_of_type, theft_points
-from theftmart.operators.spatial import join_squares, latest_nearby, valid_centres
+from theftmart.operators.spatial import cell_number, join_squares, latest_nearby, valid_centres
 from theftmart.sources.scratch import materialize, new_folder, write_result
 from theftmart.sources.tables import read_table, read_tables
 
 _HIERARCHY = ["country", "city", "postal"]
-# A map cell's number is its row times this, plus its column, so numbers sort by row and column.
-_ROW_STRIDE = 2**32
 
 
 def geography_totals(facts: DataFrame, places: DataFrame) -> DataFrame:
@@ -148,10 +146,10 @@ def hotspots(points: DataFrame, cells_per_degree: int) -> DataFrame:
     ]
     cells = points.groupBy(cell).agg(F.count("*").alias("thefts"))
     above_mean = cells.where(F.col("thefts") > cells.agg(F.avg("thefts")).scalar())
-    number = F.col("cell_y") * _ROW_STRIDE + F.col("cell_x")
+    number = cell_number(F.col("cell_y"), F.col("cell_x"))
     dense = materialize(above_mean.withColumn("cell", number), "dense-cells")
 
-    steps = (1, _ROW_STRIDE - 1, _ROW_STRIDE, _ROW_STRIDE + 1)
+    steps = (cell_number(north, east) for north, east in ((0, 1), (1, -1), (1, 0), (1, 1)))
     onward = F.explode(F.array(*(F.col("cell") + step for step in steps)))
     touching = dense.select(F.col("cell").alias("a"), onward.alias("b"))
     edges = touching.join(dense.select(F.col("cell").alias("b")), "b", "left_semi")

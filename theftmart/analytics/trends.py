@@ -8,8 +8,11 @@ from theftmart.functions.dates import DAY, calendar_day, date_key
 from theftmart.functions.periods import CALENDAR_YEARS, WINDOW_SECONDS, window_start
 from theftmart.operators.dedup import distinct_facts
 from theftmart.operators.dimensions import LOCATION, with_attributes
+from theftmart.operators.joins import lookup_join
 from theftmart.operators.scope import is_of_type
 from theftmart.operators.sessions import session_buckets, time_bucket
+from theftmart.sources.lookups import manufacturer_by_bike
+from theftmart.sources.scratch import materialize
 from theftmart.sources.tables import read_table, read_tables
 
 HOUR = 3_600
@@ -215,8 +218,8 @@ def repeat_victims(reports: DataFrame, details: DataFrame, min_pause: int) -> Da
         F.min("started_at").alias("first_at"),
         F.max("started_at").alias("last_at"),
     )
-    makers = details.select("api_url", "bikes.manufacturer_name").dropDuplicates(["api_url"])
-    named = totals.where("episodes > 1").join(makers, "api_url", "left")
+    victims = materialize(totals.where("episodes > 1"), "repeat-victims")
+    named = lookup_join(victims, manufacturer_by_bike(details), ["api_url"], spread_by=["api_url"])
     return named.select(
         "api_url", "manufacturer_name", "episodes", "reports", "first_at", "last_at"
     )

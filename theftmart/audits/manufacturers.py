@@ -6,23 +6,21 @@ from pyspark.sql import functions as F
 from theftmart import sql_rules as rules
 from theftmart.functions.text import normalise
 from theftmart.operators.enrich import with_detail
-from theftmart.operators.joins import absent_from, lookup_join
+from theftmart.operators.joins import lookup_join, unmatched
 from theftmart.operators.spelling import closest_spellings
 from theftmart.operators.titles import with_title_match
-from theftmart.sources.lookups import catalog_by_key, distinct_details
+from theftmart.sources.lookups import catalog_by_key, distinct_details, manufacturer_by_bike
+from theftmart.sources.scratch import materialize
 from theftmart.sources.tables import read_tables
 
 MAX_TYPING_ERRORS = 2
 
 
-def _names_by_bike(details: DataFrame) -> DataFrame:
-    return details.select("api_url", "bikes.manufacturer_name").dropna().dropDuplicates(["api_url"])
-
-
 def catalog_coverage(details: DataFrame, catalog: DataFrame, reports: DataFrame) -> DataFrame:
     """Per name as the details spell it: whether the catalog has it, its bikes and its reports."""
     per_bike = reports.groupBy("source.api_url").count()
-    counted = _names_by_bike(details).join(per_bike, "api_url", "left").fillna({"count": 0})
+    named = manufacturer_by_bike(details).dropna()
+    counted = named.join(per_bike, "api_url", "left").fillna({"count": 0})
     per_name = counted.groupBy("manufacturer_name").agg(
         F.count("*").alias("bikes"), F.sum("count").alias("reports")
     )
@@ -119,10 +117,11 @@ def spelling_suggestions(
     details: DataFrame, catalog: DataFrame, max_edits: int = MAX_TYPING_ERRORS
 ) -> DataFrame:
     """Each normalised name that the catalog lacks, its bikes, and the closest name it has."""
-    known = catalog.select(normalise("lookup_name").alias("name"))
-    per_name = _names_by_bike(details).groupBy(normalise("manufacturer_name").alias("name"))
-    given = per_name.agg(F.count("*").alias("bikes")).where("name <> ''")
-    unknown = absent_from(given, known, ["name"])
+    known = catalog.select(normalise("lookup_name").alias("name")).distinct()
+    given = details.select("api_url", normalise("bikes.manufacturer_name").alias("name"))
+    unlisted = unmatched(given.where("name <> ''"), known, ["name"], spread_by=["api_url"])
+    unknown = unlisted.groupBy("name").agg(F.count_distinct("api_url").alias("bikes"))
+    unknown = materialize(unknown, "unknown-names")
     closest = closest_spellings(unknown.select("name"), known, max_edits)
     return unknown.join(closest, "name", "left").withColumnRenamed("name", "unknown_name")
 

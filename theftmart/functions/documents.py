@@ -19,6 +19,11 @@ _JSON_TYPES = {
 }
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generated column, which Spark won't copy into each filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def parse_sealed(text: Column) -> Column:
     """Parse the text as the first element of an array whose second element is its own hash.
 

@@ -54,6 +54,15 @@ def lookup_join(
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def unmatched(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """The rows for which :func:`lookup_join` finds nothing."""
+    listed = lookup.select(*on, F.lit(True).alias("_listed"))
+    joined = lookup_join(rows, listed, on, spread_by=spread_by)
+    return joined.where("_listed IS NULL").drop("_listed")
+
+
 def salt_of_row(keys: KeyProfile, spread_by: Sequence[str]) -> Column:
     """The piece of its key that a row belongs to; always 0 unless the key is hot."""
     return F.pmod(F.hash(*spread_by), _pieces(keys))
@@ -67,7 +76,8 @@ def every_salt(keys: KeyProfile) -> Column:
 def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key ``table`` lacks: the test that makes an append repeatable.
 
-    ``rows`` should hold each key once. ``table`` may repeat a key any number of times.
+    ``rows`` should hold each key once. ``table`` may repeat a key any number of times. For the
+    opposite case, see :func:`unmatched`.
     """
     on = _shared_keys(rows, table, on)
     known = table.select(on)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from theftmart.operators.sizing import max_slices, min_slice_rows
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 # For each kind of running value: how to aggregate rows, and how to put two results together.
 _RUNNING = {
@@ -51,14 +51,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     """
     count = rows.count()
     slices = _slices_for(rows, count)
-    sliced = rows.withColumn(_SLICE, equal_slices(rows, order[0], slices))
-    sizes = dict(sliced.groupBy(_SLICE).count().collect()) if slices > 1 else {}
+    sliced = rows.withColumn(SLICE, equal_slices(rows, order[0], slices))
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices > 1 else {}
     offsets = [0]
     for index in range(slices - 1):
         offsets.append(offsets[-1] + sizes.get(index, 0))
-    within = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
-    number = F.get(_long_array(offsets), F.col(_SLICE)) + within
-    return sliced.withColumn(name, number).drop(_SLICE), count
+    within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    number = F.get(_long_array(offsets), F.col(SLICE)) + within
+    return sliced.withColumn(name, number).drop(SLICE), count
 
 
 def with_preceding(
@@ -74,15 +74,16 @@ def with_preceding(
     """Add the sum, least or greatest ``value`` of the earlier rows with the same non-null keys.
 
     With no earlier row, the sum is 0 and the others are null. ``slices`` must never fall along
-    ``order``; see :func:`task_slices`.
+    ``order``; see :func:`task_slices`. The result keeps the column ``SLICE``, so that grouping by
+    it and the keys needs no further shuffle.
     """
     aggregate, combine = _RUNNING[kind]
-    group = [*keys, _SLICE]
+    group = [*keys, SLICE]
     before = (Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(*before)
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*before)
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*before)
 
-    sliced = rows.withColumn(_SLICE, slices)
+    sliced = rows.withColumn(SLICE, slices)
     totals = sliced.groupBy(*group).agg(aggregate(value).alias("_total"))
     carried = totals.select(*group, aggregate("_total").over(earlier_slices).alias("_carried"))
     # The window leaves the rows partitioned and sorted as a merge join needs them.
@@ -90,7 +91,7 @@ def with_preceding(
         sliced.withColumn("_within", aggregate(value).over(earlier_rows))
         .join(carried.hint("merge"), group, "left")
         .withColumn(name, combine(F.col("_carried"), F.col("_within")))
-        .drop(_SLICE, "_carried", "_within")
+        .drop("_carried", "_within")
     )
 
 

@@ -14,7 +14,7 @@ from theftmart.functions.geo import (
     haversine_to_km,
 )
 from theftmart.operators.joins import lookup_join
-from theftmart.operators.ordered import task_slices, with_preceding
+from theftmart.operators.ordered import SLICE, task_slices, with_preceding
 from theftmart.operators.sizing import on_all_cores
 
 _CELL = ["row", "column"]
@@ -26,6 +26,11 @@ _CELLS_PER_SIDE = 4
 _SIDE_OF_UNIT_DIAGONAL = 0.7
 
 
+def cell_number(row: Column | int, column: Column | int) -> Column | int:
+    """One number for a grid cell, which sorts by row and then by column."""
+    return row * 2**32 + column
+
+
 def valid_centres(areas: DataFrame) -> DataFrame:
     """The postal areas whose centre is a point on the globe."""
     return areas.where(GLOBE.holds("latitude", "longitude"))
@@ -125,44 +130,48 @@ def latest_nearby(thefts: DataFrame, square: Square, metres: float, seconds: int
     )
     height = _SIDE_OF_UNIT_DIAGONAL * reach
     width = height / math.cos(math.radians(equatorward))
-    own_cell = {"row": F.floor(F.col("lat") / height), "column": F.floor(F.col("lon") / width)}
+    own_cell = cell_number(F.floor(F.col("lat") / height), F.floor(F.col("lon") / width))
 
     spots = thefts.groupBy("lat", "lon", "occurred_at").agg(F.min("arrival_no").alias("arrival_no"))
-    visits = on_all_cores(spots, "arrival_no").withColumn("row", _cells("lat", reach, height))
+    latest_first = -task_slices(thefts, "occurred_at")
+    sliced = on_all_cores(spots, "arrival_no").withColumn(SLICE, latest_first)
+    visits = sliced.withColumn("row", _cells("lat", reach, height))
     visits = visits.withColumn("column", _cells("lon", sideways, width))
-    at_home = (F.col("row") == own_cell["row"]) & (F.col("column") == own_cell["column"])
+    visits = visits.withColumn("cell", cell_number(F.col("row"), F.col("column")))
     visits = with_preceding(
         visits,
         "next_at",
         "min",
-        F.when(at_home, F.col("occurred_at")),
-        keys=_CELL,
+        F.when(F.col("cell") == own_cell, F.col("occurred_at")),
+        keys=["cell"],
         order=[F.desc("occurred_at"), "arrival_no"],
-        slices=-task_slices(thefts, "occurred_at"),
+        slices=F.col(SLICE),
     )
     # Of many thefts at one point that wait for the same next theft, only the latest can win.
     offers = (
         visits.where(F.try_subtract("next_at", "occurred_at").between(1, seconds))
-        .groupBy(*_CELL, "next_at", F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon"))
+        .groupBy("cell", SLICE, "next_at", "lat", "lon")
         .agg(
             F.min(F.col("next_at") - F.col("occurred_at")).alias("gap_seconds"),
             F.max_by("arrival_no", "occurred_at").alias("prior_arrival_no"),
         )
-        .withColumnRenamed("next_at", "occurred_at")
+        .withColumnsRenamed({"next_at": "occurred_at", "lat": "from_lat", "lon": "from_lon"})
     )
 
     fanout = math.ceil(2 * reach / height + 1) * math.ceil(2 * sideways / width + 1)
     pairs = lookup_join(
-        thefts.withColumns(own_cell),
+        thefts.withColumn("cell", own_cell),
         offers,
-        [*_CELL, "occurred_at"],
+        ["cell", "occurred_at"],
         spread_by=["arrival_no"],
+        how="inner",
         fanout=fanout,
     )
     distance = 1000 * great_circle_km(*map(F.col, ("lat", "lon", "from_lat", "from_lon")))
-    offer = F.struct("gap_seconds", "prior_arrival_no", "distance_m")
-    best = F.min(F.when(F.col("distance_m") <= metres, offer)).alias("best")
-    linked = pairs.withColumn("distance_m", distance).groupBy("arrival_no").agg(best)
+    offer = F.struct("gap_seconds", "prior_arrival_no", distance.alias("distance_m"))
+    near = pairs.where(distance <= metres).select("arrival_no", offer.alias("offer"))
+    every_theft = near.unionByName(thefts.select("arrival_no"), allowMissingColumns=True)
+    linked = every_theft.groupBy("arrival_no").agg(F.min("offer").alias("best"))
     return linked.select(
         "arrival_no", "best.prior_arrival_no", "best.gap_seconds", "best.distance_m"
     )

@@ -10,7 +10,7 @@ from theftmart import sql_rules as rules
 from theftmart.functions.text import normalise
 from theftmart.operators.constraints import loadable, with_violation
 from theftmart.operators.enrich import ARRIVAL, REJECT_REASONS, screen_reports
-from theftmart.operators.joins import absent_from, lookup_join
+from theftmart.operators.joins import absent_from, unmatched
 from theftmart.operators.scope import first_reports, in_scope
 from theftmart.plans import star
 from theftmart.plans.landing import append_new_thefts, land_reports
@@ -61,12 +61,12 @@ def newly_known_makers(responses: DataFrame, makers: DataFrame) -> DataFrame:
     """For each name that the catalog lacks, the newest response that names a manufacturer."""
     answered = responses.where(F.col("status") == HTTP_OK)
     keyed = answered.withColumn("lookup_key", normalise("request"))
-    listed = makers.select("lookup_key", F.lit(True).alias("is_listed"))
-    checked = lookup_join(keyed, listed, ["lookup_key"], spread_by=["response_id"])
-    decoded = decode_responses(checked.where("is_listed IS NULL"), MANUFACTURER_RESPONSE)
+    unlisted = unmatched(keyed, makers, ["lookup_key"], spread_by=["response_id"])
+    decoded = decode_responses(unlisted, MANUFACTURER_RESPONSE)
     named = decoded.where("manufacturer.name IS NOT NULL")
     newest = F.max_by("manufacturer", "response_id").alias("manufacturer")
-    return named.groupBy("lookup_key").agg(newest).withColumn("problem", F.lit(None).cast("string"))
+    found = materialize(named.groupBy("lookup_key").agg(newest), "newer-manufacturers")
+    return found.withColumn("problem", F.lit(None).cast("string"))
 
 
 def retry_rejected(

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A small batch still writes a file for each of its months, which shouldn't fall to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One load compiles more than the default 100 classes, so every batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A few years of month folders are listed sooner directly than by a Spark job.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from theftmart.functions.dates import utc_moment
 from theftmart.functions.documents import (
+    computed_once,
     object_at,
     objects_at,
     parse_sealed,
@@ -56,8 +57,7 @@ def with_document(rows: DataFrame) -> DataFrame:
     through a session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # As a plain column, the parse would be copied into every filter that looks at its result.
-    parsed = rows.withColumn("document", F.explode(F.array(parse_sealed(F.col("body")))))
+    parsed = rows.withColumn("document", computed_once(parse_sealed(F.col("body"))))
     return parsed.withColumn("document", unsealed(F.col("document"), F.col("body")))
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from theftmart import schemas
-from theftmart.functions.documents import has_all_keys, object_at, typed_fields
+from theftmart.functions.documents import computed_once, has_all_keys, object_at, typed_fields
 from theftmart.functions.text import normalise
 from theftmart.operators.dedup import first_per_key, last_per_key
 from theftmart.sources.feed import with_document
+from theftmart.sources.scratch import materialize
 from theftmart.sources.tables import read_tables
 
 HTTP_OK = 200
@@ -42,7 +43,7 @@ def decode_responses(responses: DataFrame, kind: ResponseKind) -> DataFrame:
         .when(~has_all_keys(found, kind.schema), "missing_key")
     )
     payload = object_at(F.col("document"), f"$.{kind.payload}", kind.schema)
-    return documents.withColumn("found", payload).select(
+    return documents.withColumn("found", computed_once(payload)).select(
         *responses.columns,
         F.struct(*typed_fields(found, kind.schema)).alias(kind.payload),
         problem.alias("problem"),
@@ -54,6 +55,11 @@ def distinct_details(details: DataFrame) -> DataFrame:
     return details.select("api_url", "bikes").dropDuplicates(["api_url"])
 
 
+def manufacturer_by_bike(details: DataFrame) -> DataFrame:
+    """One row per ``api_url``, with just the ``manufacturer_name`` as its detail gives it."""
+    return details.select("api_url", "bikes.manufacturer_name").dropDuplicates(["api_url"])
+
+
 def catalog_by_key(catalog: DataFrame) -> DataFrame:
     """One entry per normalised name, ``lookup_key``: the one with the smallest ``lookup_name``."""
     key = normalise("lookup_name").alias("lookup_key")
@@ -86,14 +92,18 @@ class Lookups:
 
     @classmethod
     def from_responses(cls, responses: DataFrame, areas: DataFrame) -> Lookups:
-        """Use each exact request's newest successful response, even where it is malformed."""
+        """Use each exact request's newest successful response, even where it is malformed.
+
+        The manufacturers are written out, since only then does their small size show.
+        """
         answered = responses.where(F.col("status") == HTTP_OK).drop("fetched_at")
         newest = last_per_key(answered, ["kind", "request"], ["response_id"])
         bikes = decode_responses(newest, BIKE_RESPONSE).where("problem IS NULL")
         makers = decode_responses(newest, MANUFACTURER_RESPONSE)
+        makers = makers.select(F.col("request").alias("lookup_key"), "manufacturer", "problem")
         return cls(
             bikes.select(F.col("request").alias("api_url"), "bikes"),
-            makers.withColumnRenamed("request", "lookup_key"),
+            materialize(makers, "manufacturers"),
             areas,
             exact_names=True,
         )
