@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from theftmart.operators.scope import theft_points
-from theftmart.sources.scratch import cached, materialize
+from theftmart.sources.scratch import materialize, materialized
 from theftmart.sources.tables import read_table
 
 # The square is small enough to be treated as flat.
@@ -79,7 +79,7 @@ def _rough_centres(points: DataFrame, zones: int, seed: int) -> list[Point]:
     grid = points.groupBy(*(F.floor(axis / _GRID_KM) for axis in km)).agg(
         array_to_vector(F.array(*map(F.avg, km))).alias("features"), F.count("*").alias("thefts")
     )
-    with cached(grid) as cells:
+    with materialized(grid.select("features", "thefts"), "theft-grid") as cells:
         if min(zones, cells.count()) < 2:
             return [_ANYWHERE]
         k_means = KMeans(k=zones, weightCol="thefts", seed=seed, maxIter=100, tol=0.8 * _SETTLED_KM)

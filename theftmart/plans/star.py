@@ -23,7 +23,7 @@ from theftmart.operators.ordered import number_rows
 from theftmart.operators.schedule import high_water_mark, period_of
 from theftmart.schemas import THEFT_KEY
 from theftmart.session import side_by_side
-from theftmart.sources.scratch import cached, materialized
+from theftmart.sources.scratch import materialized
 from theftmart.sources.warehouse import Warehouse
 
 
@@ -35,7 +35,7 @@ def pending_rows(warehouse: Warehouse) -> DataFrame:
 def extend_dimension(warehouse: Warehouse, dimension: Dimension, loadable: DataFrame) -> int:
     """Insert the members that loadable rows need, never changing others; return how many."""
     table = warehouse.members(dimension)
-    with cached(missing_members(loadable, dimension, table.read())) as members:
+    with materialized(missing_members(loadable, dimension, table.read()), "members") as members:
         return table.append_numbered(members, ["landing_id"])
 
 

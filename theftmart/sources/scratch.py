@@ -51,7 +51,7 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep narrow rows on the executors for one block; lost parts are computed again."""
+    """Keep rows on the executors for one block; lost parts are computed again."""
     try:
         yield rows.persist()
     finally:
