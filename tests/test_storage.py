@@ -134,6 +134,12 @@ def test_scratch_data_lies_in_the_shared_folder_only_while_it_is_needed(spark):
     assert shared.exists() and not folder.exists()
 
 
+def test_a_foreign_folder_is_not_released(spark, tmp_path):
+    with pytest.raises(KeyError):
+        scratch.release(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -118,6 +118,7 @@ def test_unreadable_pages_are_kept_and_do_not_stop_the_stream(spark, tmp_path, d
     replay = Replay(made_up.table(spark, "feed_pages", rows), F.col("page_id"), "json", deliveries)
     feed = pages.DecodedFeed(spark, str(tmp_path / "out"))
     run_replay(feed.follow(replay.stream), [replay])
+    assert not Folder(spark, replay.scratch_path).exists()
     assert values_of(feed.reports(), "page_id", "position") == [(1, 0), (3, 1)]
     assert feed.quarantined_pages().collect() == [(*broken.values(), "not_json")]
 

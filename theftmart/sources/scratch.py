@@ -46,7 +46,7 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield write_result(rows, path)
     finally:
-        _remove(rows.sparkSession, path)
+        release(rows.sparkSession, path)
 
 
 @contextmanager
@@ -58,15 +58,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def release(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`new_folder` gave this process. Any other path is an error."""
+    _made.remove(path)
+    Folder(spark, path).remove()
+
+
 def remove_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders of this process, once no result depends on them any more."""
     for path in list(_made):
-        _remove(spark, path)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    Folder(spark, path).remove()
-    _made.discard(path)
+        release(spark, path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

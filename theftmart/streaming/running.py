@@ -9,7 +9,7 @@ from theftmart.operators.ordered import equal_slices
 from theftmart.operators.sizing import estimated_bytes
 from theftmart.session import changed_settings
 from theftmart.sources.folders import Folder
-from theftmart.sources.scratch import new_folder
+from theftmart.sources.scratch import new_folder, release
 
 _MIN_DELIVERIES = 3
 _DELIVERY_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -68,7 +68,8 @@ class Replay:
         spark = table.sparkSession
         self.deliveries = deliveries or deliveries_for(table)
         self.size = estimated_bytes(table)
-        folder = Folder(spark, new_folder(spark, "replay"))
+        self.scratch_path = new_folder(spark, "replay")
+        folder = Folder(spark, self.scratch_path)
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
 
         ordered = table.withColumn("delivery", order)
@@ -90,7 +91,7 @@ def run_replay(job: DataStreamWriter, replays: Sequence[Replay]) -> StreamingQue
     """Run a job on each delivery in turn. It stops after each, and resumes from its checkpoint.
 
     Spark never merges a stream's state partitions, so a small table starts with fewer of them,
-    and keeps its state in memory.
+    and keeps its state in memory. The delivered files are removed at the end.
     """
     spark = replays[0].stream.sparkSession
     checkpoint = new_folder(spark, "stream-progress")
@@ -103,4 +104,6 @@ def run_replay(job: DataStreamWriter, replays: Sequence[Replay]) -> StreamingQue
         with changed_settings(spark, {_PARTITIONS: partitions}):
             query = start(spark, job, checkpoint, large_state=large_state)
         query.awaitTermination()
+    for replay in replays:
+        release(spark, replay.scratch_path)
     return query
