@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from theftmart.operators.joins import lookup_join
-from theftmart.operators.sizing import min_slice_rows
 from theftmart.sources.scratch import materialize
 
 
@@ -21,12 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplify(edges)
     merges = []
-    while edges.count() > min_slice_rows(edges.sparkSession):
-        merged = materialize(_merge_neighbours(edges, seed=len(merges)), "merged-nodes")
+    while not merges or not edges.isEmpty():
+        # Each order serves two passes, which is all that a star needs, however large it is.
+        merged = materialize(_merge_neighbours(edges, seed=len(merges) // 2), "merged-nodes")
         merges.append(merged)
         edges = _simplify(relabel(relabel(edges, "a", merged, "b"), "b", merged, "a"))
 
-    components = materialize(_label_remainder(edges), "components")
+    components = merges.pop()
     for merged in reversed(merges):
         components = materialize(relabel(merged, "component", components, "node"), "components")
     return components
@@ -52,28 +52,3 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         F.least(rank_a, rank_b).alias("rank"),
     )
     return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("component"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish with union-find, once a count has shown that the edges left fit one slice."""
-
-    def union_find(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        if nodes:
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node BIGINT, component BIGINT")
