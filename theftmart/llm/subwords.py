@@ -15,7 +15,7 @@ from theftmart.llm.texts import CHUNK_BYTES, bytes_of, chunks, lists_of, strings
 _SHARED_BYTES = 32 * 1024 * 1024
 _CALL_BYTES = 4096
 
-Encode = Callable[[pa.Array], pa.ListArray]
+Split = Encode = Callable[[pa.Array], pa.ListArray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -23,25 +23,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def numbered_words(
+    texts: pa.Array, split: Split
+) -> Iterator[tuple[pa.Array, list[tuple[slice, pa.ListArray]]]]:
+    """Lists of distinct words, each with slices of the rows and their words' places in the list."""
+    for shared in chunks(texts, _SHARED_BYTES):
+        parts = list(chunks(texts[shared], 4 * CHUNK_BYTES))
+        words = [split(texts[shared][part]) for part in parts]
+        numbered = pa.chunked_array([own.values for own in words]).dictionary_encode()
+        numbered, first, places = numbered.combine_chunks(), 0, []
+        for part, own in zip(parts, words):
+            rows = slice(shared.start + part.start, shared.start + part.stop)
+            indices = numbered.indices[first : first + len(own.values)]
+            places.append((rows, pa.ListArray.from_arrays(own.offsets, indices)))
+            first += len(own.values)
+        del words
+        yield numbered.dictionary, places
+
+
 def encode_by_word(texts: pa.Array, encode: Encode) -> Iterator[tuple[slice, pa.ListArray]]:
     """The ids of the texts, a few rows at a time.
 
     A word is cut off with the white space before it. That changes no id as long as no subword runs
     from a visible character into a space or a line break.
     """
-    for shared in chunks(texts, _SHARED_BYTES):
-        parts = list(chunks(texts[shared], 4 * CHUNK_BYTES))
-        words = [_cut(texts[shared][part]) for part in parts]
-        numbered = pa.chunked_array([own.values for own in words]).dictionary_encode()
-        numbered = numbered.combine_chunks()
-        ids = encode_words(numbered.dictionary, encode)
-        first = 0
-        for part, own in zip(parts, words):
-            expanded = ids.take(numbered.indices[first : first + len(own.values)])
-            first += len(own.values)
-            offsets = expanded.offsets.to_numpy()[own.offsets.to_numpy()]
-            rows = slice(shared.start + part.start, shared.start + part.stop)
-            yield rows, lists_of(offsets, expanded.values)
+    for words, places in numbered_words(texts, _cut):
+        ids = encode_words(words, encode)
+        for rows, own in places:
+            yield rows, spell_out(own, ids)
+
+
+def spell_out(places: pa.ListArray, ids: pa.ListArray) -> pa.ListArray:
+    """For each row of ``places``, the ``ids`` of its words one after another."""
+    expanded = ids.take(places.values)
+    return lists_of(expanded.offsets.to_numpy()[places.offsets.to_numpy()], expanded.values)
 
 
 def encode_words(words: pa.Array, encode: Encode) -> pa.ListArray:
