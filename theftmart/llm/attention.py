@@ -3,9 +3,9 @@
 It has one layer: embeddings, an attention head with learnt biases for distance, a feed-forward
 network, and a softmax that first picks a class of subwords and then one of its members.
 
-A text is cut into blocks of ``STRIDE`` tokens. Each block attends to a window made of itself and the
-block before, so windows overlap by half, every token is scored exactly once, and all windows of a
-batch go through a few matrix products together.
+A text is cut into blocks of ``STRIDE`` tokens. Each block attends to a window made of itself and
+the block before, so windows overlap by half, every token is scored exactly once, and all windows of
+a batch go through a few matrix products together.
 """
 
 import math

@@ -61,7 +61,7 @@ def signatures(bags: Sequence[np.ndarray], slots: int) -> np.ndarray:
     shingles = np.concatenate([bag[starts] for bag, (starts, _) in zip(bags, runs)])
     weights = np.concatenate([lengths for _, lengths in runs])
 
-    # The units 1, 2, 3-4, 5-8 and so on are subtrees, each one process at the rate of all its units.
+    # The units 1, 2, 3-4, 5-8 and so on are subtrees, each one process at their joint rate.
     subtrees = np.frexp(weights - 1)[1] + 1
     depth = ranges(0, subtrees)
     below = (1 << depth) >> 1

@@ -58,7 +58,7 @@ def numbered_kmers(text: str, k: int) -> np.ndarray:
 
 
 def least_places(kmers: np.ndarray, multipliers: np.ndarray, picks: int) -> np.ndarray:
-    """For each multiplier, where its ``picks`` least products with the k-mers are, in text order."""
+    """For each multiplier, the sorted places of its ``picks`` least products with the k-mers."""
     places = np.empty((len(multipliers), picks), np.intp)
     step = max(_RANKS_AT_ONCE // len(kmers), 1)
     for first in range(0, len(multipliers), step):

@@ -179,7 +179,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` of the commonest words. Long ones are left to the join, to bound the size."""
+    """Up to ``most`` of the commonest words. Long ones are left to the join, to bound the size."""
     short = counts.where("octet_length(word) <= 32")
     rough = F.floor(8 * F.log2("count")).alias("rough")
     kept, least = 0, math.inf

@@ -189,7 +189,8 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -
         return rows
 
     def agrees(slot: Column) -> Column:
-        a, b = (F.substring(f"signature_{side}", slot * SLOT_BYTES + 1, SLOT_BYTES) for side in "ab")
+        start = slot * SLOT_BYTES + 1
+        a, b = (F.substring(f"signature_{side}", start, SLOT_BYTES) for side in "ab")
         return a == b
 
     agreeing = F.size(F.filter(F.sequence(F.lit(0), F.lit(similarity.slots - 1)), agrees))
@@ -207,8 +208,8 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several classes, each with its bucket's ``lightest`` weight."""
     members = materialize(members.drop("lightest"), "members")
-    several = F.min("component") < F.max("component")
-    buckets = members.groupBy("bucket").agg(several.alias("open"), F.min("weight").alias("lightest"))
+    several = (F.min("component") < F.max("component")).alias("open")
+    buckets = members.groupBy("bucket").agg(several, F.min("weight").alias("lightest"))
     still_open = buckets.where("open").drop("open")
     remaining = lookup_join(members, still_open, ["bucket"], spread_by=["node"], how="inner")
     return materialize(remaining, "open-members")

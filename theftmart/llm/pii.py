@@ -103,8 +103,8 @@ def summarise_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Per row: the patterns' finds counted by kind and as a digest, and all ``spans`` as text."""
 
     def listed(spans: Column) -> Column:
-        as_text = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
-        return F.array_join(as_text, ",")
+        named = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
+        return F.array_join(named, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long")

@@ -114,7 +114,7 @@ _ENDINGS = ["", "", "", "", "", ".", ",", "!!", ")", ";", " |"]
 
 
 def make_examples(texts: Sequence[str], count: int) -> list[Example]:
-    """Snippets of the texts' words around entities, harmless lookalikes and the texts' own finds."""
+    """Snippets of the texts' words around entities, lookalikes and the texts' own finds."""
     draw = random.Random(0)
     words = [word for text in texts for word in text.split() if _is_plain(word)] + _PLAIN_WORDS
     bare = [word.lower() for word in words if word.isalpha() and len(word) > 1]

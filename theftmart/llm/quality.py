@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftmart.llm.arrays import runs_of, window_hashes
+from theftmart.llm.arrays import offsets_of, runs_of, window_hashes
 from theftmart.llm.corpus import (
     is_held_out,
     labelled_sample,
@@ -181,8 +181,8 @@ def _measure(texts: pa.Array) -> pa.Array:
     commonest = np.zeros(len(block), np.int64)
     np.maximum.at(commonest, *vocabulary)
     trigrams = np.flatnonzero(owners[2:] == owners[:-2])
-    letters = np.cumsum(block.kinds >= UPPER, dtype=np.int32)
-    letterless = (letters[words.ends] == letters[words.starts]) & (block.kinds[words.starts] < UPPER)
+    letters_before = offsets_of(block.kinds >= UPPER)
+    letterless = letters_before[words.ends] == letters_before[words.starts]
     stutters = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
     trigram_hashes = window_hashes(hashes, 3)[trigrams]
     return struct_of(

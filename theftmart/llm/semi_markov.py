@@ -211,8 +211,8 @@ def best_segmentation(segments: list[tuple], adjacent: np.ndarray) -> list[tuple
     lasts, paths, best_before = [segment[0] for segment in segments], [], [(0.0, -1)]
     for number, (_, first, kind, score) in enumerate(segments):
         apart, touching = bisect_left(lasts, first - 1), bisect_left(lasts, first)
-        ways_in = [(paths[n][0] + adjacent[segments[n][2], kind], n) for n in range(apart, touching)]
-        total, back = max([best_before[apart], *ways_in])
+        ways = [(paths[n][0] + adjacent[segments[n][2], kind], n) for n in range(apart, touching)]
+        total, back = max([best_before[apart], *ways])
         paths.append((total + score, back))
         best_before.append(max(best_before[-1], (total + score, number), key=lambda way: way[0]))
     chosen, number = [], best_before[-1][1]

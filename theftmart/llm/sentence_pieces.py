@@ -217,7 +217,7 @@ class _Merges:
 
     @staticmethod
     def _last_parts(piece: str, rank_of: dict[str, float]) -> list[str]:
-        """Run BPE on a piece's own text up to its last merge. More than two parts: it gets stuck."""
+        """Run BPE on a piece's own text up to its last merge, or until it gets stuck."""
         parts = list(piece)
         while len(parts) > 2:
             ranks = [rank_of.get(a + b, np.inf) for a, b in pairwise(parts)]

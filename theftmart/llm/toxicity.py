@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from theftmart.llm.arrays import SortedKeys, batches, combine, offsets_of, owners_of, ranges
+from theftmart.llm.arrays import SortedKeys, batches, combine, offsets_of, owners_of
 from theftmart.llm.corpus import (
     is_held_out,
     labelled_sample,
@@ -30,9 +30,13 @@ from theftmart.llm.texts import CHUNK_BYTES, TextBlock, lists_of, map_texts, str
 TOXIC_FROM = 0.7
 
 # A term is spelt in these ways: cut to each of these lengths, and whole.
-_STEM_LENGTHS = (4, 5, 6, 7, 8)
+_STEM_LENGTHS = range(3, 11)
 # A cue is at least this many times as common in toxic documents as in clean ones.
-_CUE_LIFT = 25
+_CUE_LIFT = 15
+# The strength that makes a cue, and what each toxic text that it alone explains adds to that.
+_SURE, _WORTH_OF_A_TEXT = 3, 2
+# A share is taken of this many terms more than there are, so that one term alone says little.
+_SHORT_TEXT = 50
 _RIDGE = 0.05
 _TRAINING_STEPS = 30
 
@@ -260,52 +264,48 @@ def _label_terms(terms: _Terms, toxic_texts: np.ndarray) -> np.ndarray:
     A cue is far commoner in toxic texts than in clean ones. Rare spellings can be so by chance,
     so a cue must also be too frequent for chance, or explain toxic texts that no better cue does.
     """
-    owners = owners_of(terms.counts)
+    owners, text_count = owners_of(terms.counts), len(toxic_texts)
     in_toxic = toxic_texts[owners]
     if in_toxic.all() or not in_toxic.any():
         return np.zeros(len(owners), bool)
-    types, texts = np.divmod(pd.unique(terms.types * len(toxic_texts) + owners), len(toxic_texts))
-    toxic_share = in_toxic.mean()
-
-    # The toxic texts of each spelling that has the lift of a cue.
-    keys, holders, counts = [], [], []
-    for way in terms.spellings:
-        numbers, distinct = pd.factorize(way)
-        pairs = np.sort(pd.unique(numbers[types] * len(toxic_texts) + texts))
-        spelling, text = np.divmod(pairs, len(toxic_texts))
-        toxic = np.bincount(spelling[toxic_texts[text]], minlength=len(distinct))
-        clean = np.bincount(spelling, minlength=len(distinct)) - toxic
-        lifted = (toxic >= 2) & (toxic * (1 - toxic_share) >= _CUE_LIFT * clean * toxic_share)
-        keys.append(distinct[lifted])
-        counts.append(toxic[lifted])
-        holders.append(text[lifted[spelling] & toxic_texts[text]])
-    keys, holders, counts = map(np.concatenate, (keys, holders, counts))
-
-    by_type = np.bincount(terms.types[in_toxic], minlength=terms.spellings.shape[1])
-    known = pd.Index(keys).get_indexer(terms.spellings.ravel()).reshape(terms.spellings.shape)
-    uses = sum(np.bincount(way + 1, by_type, len(keys) + 1)[1:] for way in known)
-    cues = _choose_cues(holders, counts, uses, terms.counts, toxic_share)
-    return in_toxic & np.append(cues, False)[known].any(0)[terms.types]
+    # A use is a text with a word, however often. So a stem gains from each of its forms.
+    types, texts = np.divmod(pd.unique(terms.types * text_count + owners), text_count)
+    is_toxic = toxic_texts[texts]
+    chance = is_toxic.mean()
+    numbers, distinct = pd.factorize(terms.spellings.ravel())
+    numbers = numbers.reshape(terms.spellings.shape)
+
+    def uses(among: np.ndarray) -> np.ndarray:
+        by_type = np.bincount(types[among], minlength=numbers.shape[1])
+        return sum(np.bincount(way, by_type, len(distinct)) for way in numbers)
+
+    toxic, clean = uses(is_toxic), uses(~is_toxic)
+    lifted = (toxic >= 2) & (toxic * (1 - chance) >= _CUE_LIFT * clean * chance)
+    held = numbers[:, types[is_toxic]]
+    holders = np.divmod(np.unique((held * text_count + texts[is_toxic])[lifted[held]]), text_count)
+    cues = _choose_cues(*holders, lifted * _beyond_chance(toxic, clean, chance), text_count)
+    return in_toxic & cues[numbers].any(0)[terms.types]
+
+
+def _beyond_chance(toxic: np.ndarray, clean: np.ndarray, chance: float) -> np.ndarray:
+    """Each spelling's log-likelihood ratio, less the log of how many others are as common."""
+    total = toxic + clean
+    ratio = toxic * np.log(np.maximum(toxic, 1) / (total * chance))
+    ratio += clean * np.log(np.maximum(clean, 1) / (total * (1 - chance)))
+    return ratio - np.log(len(total) - np.searchsorted(np.sort(total), total))
 
 
 def _choose_cues(
-    holders: np.ndarray, counts: np.ndarray, uses: np.ndarray, lengths: np.ndarray, chance: float
+    spellings: np.ndarray, texts: np.ndarray, strength: np.ndarray, text_count: int
 ) -> np.ndarray:
-    """Take the spellings that are beyond chance, then cover the other toxic texts greedily.
-
-    Explaining a short text counts for more, since a long one holds many rare words anyway.
-    """
-    spelling, starts = owners_of(counts), offsets_of(counts)[:-1]
-    rivals = lengths.sum() / counts**2
-    cues = rivals * chance**counts < 0.001
-    surprise = np.log(lengths.sum() * chance / np.maximum(lengths, 1)).clip(min=0) + 1
-    unexplained = np.ones(len(lengths), bool)
+    """Take the sure spellings, then the strongest doubtful ones that explain further texts."""
+    in_several = np.bincount(spellings, minlength=len(strength)) >= 2
+    cues, unexplained = in_several & (strength > _SURE), np.ones(text_count, bool)
     while True:
-        unexplained[holders[ranges(starts[cues], counts[cues])]] = False
-        explains = np.bincount(spelling, unexplained[holders], len(counts))
-        merit = np.bincount(spelling, (unexplained * surprise)[holders], len(counts))
-        merit *= (explains >= 2) * np.sqrt(uses / counts)
-        if not merit.any():
+        unexplained[texts[cues[spellings]]] = False
+        explains = np.bincount(spellings, unexplained[texts], len(strength))
+        merit = np.where(explains > 0, strength + _WORTH_OF_A_TEXT * explains, 0)
+        if merit.max() <= _SURE:
             return cues
         cues[merit.argmax()] = True
 
@@ -342,14 +342,15 @@ def _marginals(chain: _Chain, weights: np.ndarray) -> np.ndarray:
 
 
 def _evidence(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each text: 1, its greatest marginal, and the log of its soft count of toxic terms.
+    """For each text: 1, its greatest marginal, and the logs of its count and share of toxic terms.
 
     The count adds squares, so that the faint doubts about a long clean text don't pile up.
     """
     owners, peak = owners_of(counts), np.zeros(len(counts))
     np.maximum.at(peak, owners, marginals)
     soft_count = np.bincount(owners, marginals**2, len(counts))
-    return np.column_stack([np.ones(len(counts)), peak, np.log1p(soft_count)])
+    percent = 100 * soft_count / (counts + _SHORT_TEXT)
+    return np.column_stack([np.ones(len(counts)), peak, np.log1p(soft_count), np.log1p(percent)])
 
 
 def _calibrate(evidence: np.ndarray, toxic_texts: np.ndarray) -> np.ndarray:
