@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
@@ -115,21 +116,32 @@ def test_points_a_few_metres_apart_still_get_their_zones(spark, tmp_path, points
     assert_settled(theft_zone_centres(spark, data_dir, zones=4).toPandas(), expected)
 
 
-def test_methods_are_told_apart_despite_shared_phrases(spark, tmp_path):
+def assert_stories_are_methods(spark, folder, stories: list[list[str]], told: list[int]) -> None:
+    asides = ["Please call with any news.", "Reward offered, sentimental value.", "Police know."]
+    dice = random.Random(1)
+    texts = [" ".join([*dice.sample(stories[n], 2), dice.choice(asides)]) for n in told]
+    rows = [landed(n, description=text) for n, text in enumerate([*texts, None, "", *asides])]
+    found = run_on(spark, theft_method_topics, folder, landed_bikes=rows)
+
+    assert [row.method for row in found[len(told) :]] == [None] * 5
+    labels = {(story, row.method, row.method_words) for story, row in zip(told, found)}
+    assert sorted(method or 0 for _, method, _ in labels) == list(range(1, len(stories) + 1))
+    for story, _, name in labels:
+        assert all(word in " ".join(stories[story]).lower() for word in name.split(", "))
+
+
+@pytest.mark.parametrize("told", [[0, 1, 2] * 400, [0, 1] * 9_960 + [2] * 80], ids=["even", "rare"])
+def test_methods_are_told_apart_despite_shared_phrases(spark, tmp_path, told):
     # These accounts of thefts are made up for the test.
     stories = [
         ["Grinder sliced the shackle.", "Found the severed lock.", "Sparks flew at the rack."],
         ["Burglars entered our garage.", "The door was prised open.", "Shed window smashed."],
         ["A buyer asked for a trial.", "Fake payment arrived.", "The stranger pedalled away."],
     ]
-    asides = ["Please call with any news.", "Reward offered, sentimental value.", "Police know."]
-    dice = random.Random(1)
-    texts = [" ".join([*dice.sample(stories[n % 3], 2), dice.choice(asides)]) for n in range(1_200)]
-    rows = [landed(n, description=text) for n, text in enumerate([*texts, None, "", "Zzz 42."])]
-    found = run_on(spark, theft_method_topics, tmp_path, landed_bikes=rows)
+    assert_stories_are_methods(spark, tmp_path, stories, told)
 
-    assert [row.method for row in found[1_200:]] == [None] * 3
-    labels = {(row.id % 3, row.method, row.method_words) for row in found[:1_200]}
-    assert sorted(method for _, method, _ in labels) == [1, 2, 3]
-    for story, _, name in labels:
-        assert all(word in " ".join(stories[story]).lower() for word in name.split(", "))
+
+def test_methods_are_found_among_a_thousand_words(spark, tmp_path):
+    words = ("q" + "".join(letters) for letters in product("abcdefghijk", repeat=3))
+    stories = [[" ".join(islice(words, 9)) + "." for _ in range(3)] for _ in range(40)]
+    assert_stories_are_methods(spark, tmp_path, stories, list(range(40)) * 90)

@@ -1,168 +1,150 @@
 """Discover from the descriptions how bikes get stolen, and label each theft with its method.
 
-A description is a sentence or two, too little to give each one a topic mix of its own as LDA does.
-The biterm topic model (Yan, Guo, Lan and Cheng, WWW 2013) learns from how often words occur
-together over all texts. Spark sums that matrix in one pass; its size depends on the vocabulary and
-not on the number of thefts.
-
 Words that meet only inside one sentence are a set phrase, such as a plea for witnesses. A method
-shows in words that meet across sentences, so those meetings count far more.
-"""
+shows in words that meet across sentences far more often than chance would have it. Two words are
+linked if that lift is about the best that either of them has, so a word that several methods share
+links to none of them. The connected groups of linked words are the methods.
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+Every count is a DataFrame over all words. Lift doesn't depend on how common a method is, so a rare
+one is found as soon as it has a few dozen descriptions.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from theftmart.functions.text import words
+from theftmart.operators.components import connected_components
+from theftmart.operators.joins import lookup_join
+from theftmart.operators.ordered import number_rows
 from theftmart.operators.sizing import on_all_cores
+from theftmart.sources.scratch import materialize
 from theftmart.sources.tables import read_table
 
-_VOCABULARY_SIZE = 600
-# A word this rare beside the commonest one names a street or a person, not a method.
-_MIN_WORD_SHARE = 0.01
-_SAME_SENTENCE_WEIGHT = 0.05
+# A longer sentence counts as several, and each meets the next two, so the work stays linear.
+_SENTENCE = r"(?:\p{L}++[^\p{L}.!?]*+){1,32}"
+_SENTENCES_MET = 2
+# A lift is trusted down to this many standard deviations of its count, and must stay this high.
+_DOUBT, _MIN_LIFT = 3, 1.2
+_SHARE_OF_BEST_LIFT = 0.8
+# A word tells of a method if this share of the sorted descriptions that have it are of the method.
+_MIN_PURITY = 0.9
 _NAMING_WORDS = 6
-# One more method has to account for this share of all that the methods explain.
-_MIN_GAIN = 0.04
-_RESTARTS = 12
-_ITERATIONS = 60
-_SMOOTHING = 0.01
-_MIN_CONFIDENCE = 0.9
-
-
-@dataclass(frozen=True)
-class Methods:
-    """Each method's ``share`` of the text, and its probability of every word, commonest first."""
-
-    vocabulary: list[str]
-    shares: np.ndarray
-    word_odds: np.ndarray
-
-    def names(self) -> list[str]:
-        """For each method, the words that are both common in it and rare in the others."""
-        salience = self.word_odds * np.log(self.word_odds / (self.shares @ self.word_odds))
-        leading = np.argsort(-salience, kind="stable")[:, :_NAMING_WORDS]
-        return [", ".join(self.vocabulary[word] for word in method) for method in leading]
-
-
-def discover_methods(texts: DataFrame, max_methods: int, seed: int = 1) -> Methods:
-    """Fit methods to the ``description`` column, adding one at a time while it explains more."""
-    vocabulary = _vocabulary(texts)
-    together = _co_occurrence(texts, vocabulary)
-    random = np.random.default_rng(seed)
-    single = chosen = _fit(together, 1, random)
-    for count in range(2, max_methods + 1):
-        fits = (_fit(together, count, random) for _ in range(_RESTARTS))
-        best = max(fits, key=lambda fit: fit.likelihood)
-        if best.likelihood - chosen.likelihood <= _MIN_GAIN * (best.likelihood - single.likelihood):
-            break
-        chosen = best
-    order = np.argsort(-chosen.shares, kind="stable")
-    return Methods(vocabulary, chosen.shares[order], chosen.word_odds[order])
-
-
-def label_methods(texts: DataFrame, methods: Methods) -> DataFrame:
-    """Each ``id`` with its ``method`` from 1, the ``method_words`` and the model's ``confidence``.
+
+
+def with_sentences(texts: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``sentences`` of its ``description``, as arrays of distinct words."""
+    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+
+    def words(sentence: Column) -> Column:
+        found = F.array_distinct(F.regexp_extract_all(sentence, F.lit(r"\p{L}{3,}"), 0))
+        return F.filter(found, lambda word: ~F.array_contains(stop_words, word))
+
+    sentences = F.regexp_extract_all(F.lower("description"), F.lit(_SENTENCE), 0)
+    return texts.select("id", F.transform(sentences, words).alias("sentences"))
+
+
+def discover_methods(texts: DataFrame) -> DataFrame:
+    """Each ``word`` that tells of a ``method``, from texts :func:`with_sentences`.
+
+    Methods are numbered from 1, the most used first, and named by their ``method_words``. The
+    linked words sort the descriptions; then every word that keeps to one sort joins them.
+    """
+    groups = connected_components(_links(texts)).toDF("key", "linked_to")
+    uses = _uses(texts).withColumn("key", F.xxhash64("word"))
+    uses = materialize(lookup_join(uses, groups, ["key"], spread_by=["id"]), "word-uses")
+    votes = uses.where("linked_to IS NOT NULL").select("id", F.col("linked_to").alias("method"))
+    sorts = materialize(_majority(votes).select("id", "method"), "sorted-descriptions")
+
+    sizes = sorts.groupBy("method").agg(F.count("*").alias("size"))
+    counts = uses.join(sorts, "id").groupBy("word", "linked_to", "method").count()
+    by_word = counts.groupBy("word", "linked_to").agg(
+        F.max(F.struct("count", "method")).alias("best"), F.sum("count").alias("total")
+    )
+    pure = by_word.where(F.col("best.count") >= _MIN_PURITY * F.col("total")).select("*", "best.*")
+    sized = lookup_join(pure, sizes, ["method"], spread_by=["word"])
+    chance = F.col("size") / F.lit(max(sorts.count(), 1))
+    expected = F.col("total") * chance
+    beyond_chance = F.col("count") > expected + _DOUBT * (1 + F.sqrt(expected * (1 - chance)))
+    telling = sized.where(beyond_chance | (F.col("linked_to") == F.col("method")))
+    return _numbered_and_named(materialize(telling["word", "method", "count", "size"], "words"))
+
+
+def label_methods(texts: DataFrame, telling_words: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``method`` of most of its telling words, whose share is the confidence.
 
     The method is null where the description is missing or doesn't point clearly to one.
     """
-    presence = _presence_in(methods.vocabulary)
-    log_shares, log_odds = np.log(methods.shares), np.log(methods.word_odds).T
-
-    def classify(batches):
-        for batch in batches:
-            present = presence(batch["words"])
-            scores = present @ log_odds + log_shares
-            confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-            yield pa.record_batch(
-                {
-                    "id": batch["id"],
-                    "best": scores.argmax(axis=1).astype(np.int32),
-                    "confidence": pa.array(confidence, mask=~present.any(axis=1)),
-                }
-            )
-
-    worded = texts.select("id", words("description").alias("words"))
-    scored = worded.mapInArrow(classify, "id BIGINT, best INT, confidence DOUBLE")
-    best = F.when(F.col("confidence") >= _MIN_CONFIDENCE, F.col("best"))
-    name = F.get(F.lit(methods.names()), best)
-    return scored.select("id", (best + 1).alias("method"), name.alias("method_words"), "confidence")
-
-
-def theft_method_topics(spark: SparkSession, data_dir: str, max_methods: int = 12) -> DataFrame:
+    methods = telling_words.select("word", "method")
+    votes = lookup_join(_uses(texts), methods, ["word"], spread_by=["id"], how="inner")
+    clear = _majority(votes).withColumn("method", F.expr("if(confidence > 0.5, method, NULL)"))
+    names = telling_words.select("method", "method_words").distinct()
+    named = lookup_join(clear, names, ["method"], spread_by=["id"])
+    return texts.join(named, "id", "left").select("id", "method", "method_words", "confidence")
+
+
+def theft_method_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ways of stealing that the landed descriptions tell of, and label every theft."""
     landed = on_all_cores(read_table(spark, data_dir, "landed_bikes"), "id")
-    return label_methods(landed, discover_methods(landed, max_methods))
-
-
-def _vocabulary(texts: DataFrame) -> list[str]:
-    used = F.explode(F.array_distinct(words("description"))).alias("word")
-    counts = texts.select(used).groupBy("word").count()
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    telling = counts.where(F.col("word").rlike(r"^\p{L}{3}") & ~F.col("word").isin(stop_words))
-    commonest = telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
-    return [word for word, count in commonest if count >= _MIN_WORD_SHARE * commonest[0]["count"]]
-
-
-def _presence_in(vocabulary: list[str]) -> Callable[[pa.ListArray], np.ndarray]:
-    """A function from word lists to a 0/1 matrix, with one column per vocabulary word."""
-
-    def presence(lists: pa.ListArray) -> np.ndarray:
-        found = pc.index_in(pc.list_flatten(lists), pa.array(vocabulary, pa.string()))
-        rows = pc.list_parent_indices(lists).filter(found.is_valid())
-        matrix = np.zeros((len(lists), len(vocabulary)), np.float32)
-        matrix[rows.to_numpy(), found.drop_null().to_numpy()] = 1
-        return matrix
-
-    return presence
-
-
-def _co_occurrence(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How much each two different words occur together. Every task sums its own texts."""
-    presence, size = _presence_in(vocabulary), len(vocabulary)
-
-    def partial_sums(batches):
-        total = np.zeros((size, size))
-        for batch in batches:
-            lengths = pc.list_value_length(batch["sentences"]).to_numpy()
-            # A long text weighs no more than a short one.
-            weights = np.repeat(1 / lengths, lengths).astype(np.float32)
-            by_sentence = presence(pc.list_flatten(batch["sentences"])) * weights[:, None]
-            by_text = np.add.reduceat(by_sentence, lengths.cumsum() - lengths)
-            total += by_text.T @ by_text
-            total -= (1 - _SAME_SENTENCE_WEIGHT) * (by_sentence.T @ by_sentence)
-        cells = np.flatnonzero(total > 0)
-        yield pa.record_batch({"cell": cells, "weight": total.flat[cells]})
-
-    sentences = F.transform(F.split("description", r"[.!?]\s+"), words).alias("sentences")
-    split = texts.where("description IS NOT NULL").select(sentences)
-    partial = split.mapInArrow(partial_sums, "cell BIGINT, weight DOUBLE")
-    cells, weights = partial.groupBy("cell").sum("weight").toArrow().columns
-    together = np.zeros((size, size))
-    together.flat[cells.to_numpy()] = weights.to_numpy()
-    np.fill_diagonal(together, 0)
-    return together
-
-
-class _Fit(NamedTuple):
-    likelihood: float
-    shares: np.ndarray
-    word_odds: np.ndarray
-
-
-def _fit(together: np.ndarray, count: int, random: np.random.Generator) -> _Fit:
-    """Expectation-maximisation from one random start."""
-    weights = random.exponential(size=(count, len(together)))
-    for _ in range(_ITERATIONS):
-        totals = weights.sum(axis=1, keepdims=True) + _SMOOTHING
-        shares, word_odds = totals / totals.sum(), weights / totals
-        expected = (shares * word_odds).T @ word_odds
-        weights = shares * word_odds * (word_odds @ (together / expected)) + _SMOOTHING
-    return _Fit((together * np.log(expected)).sum(), shares.ravel(), word_odds)
+    texts = materialize(with_sentences(landed), "sentences")
+    return label_methods(texts, discover_methods(texts))
+
+
+def _uses(texts: DataFrame) -> DataFrame:
+    return texts.select("id", F.explode(F.array_distinct(F.flatten("sentences"))).alias("word"))
+
+
+def _links(texts: DataFrame) -> DataFrame:
+    """The hashes ``a`` and ``b`` of words whose lift is sure, and near the best of either."""
+    hashed = F.transform("sentences", lambda words: F.transform(words, lambda w: F.xxhash64(w)))
+    neighbours = F.expr(f"""flatten(transform(sentences, (own, n) -> transform(
+        slice(sentences, n + 2, {_SENTENCES_MET}),
+        other -> struct(array_except(own, other) AS ours, array_except(other, own) AS theirs))))""")
+    meetings = (
+        texts.select(hashed.alias("sentences"))
+        .select(F.inline_outer(neighbours))
+        .select(F.explode("ours").alias("a"), "theirs")
+        .select("a", F.explode("theirs").alias("b"))
+    )
+    pairs = meetings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
+    pairs = materialize(pairs, "meetings")
+    total = 2 * (pairs.agg(F.sum("count")).first()[0] or 0)
+
+    frequent = pairs.where(F.col("count") > _DOUBT**2)
+    expected = F.col("of_a") / total * F.col("of_b")
+    lifted = _with_both_ends(frequent, pairs, F.sum("count")).select(
+        "a",
+        "b",
+        (F.col("count") / expected).alias("lift"),
+        ((F.col("count") - _DOUBT * F.sqrt("count")) / expected).alias("sure_lift"),
+    )
+    lifted = materialize(lifted.where(F.col("sure_lift") >= _MIN_LIFT), "lifts")
+    rated = _with_both_ends(lifted, lifted, F.max("sure_lift"))
+    return rated.where(F.col("lift") >= _SHARE_OF_BEST_LIFT * F.greatest("of_a", "of_b"))
+
+
+def _with_both_ends(pairs: DataFrame, among: DataFrame, aggregate: Column) -> DataFrame:
+    """Add ``of_a`` and ``of_b``: for each word, an aggregate over its pairs ``among`` others."""
+    ends = among.withColumn("end", F.explode(F.array("a", "b")))
+    by_word = materialize(ends.groupBy("end").agg(aggregate.alias("value")), "by-word")
+    for end, other in ("ab", "ba"):
+        pairs = lookup_join(pairs, by_word.toDF(end, f"of_{end}"), [end], spread_by=[other])
+    return pairs
+
+
+def _majority(votes: DataFrame) -> DataFrame:
+    """For each ``id``, the ``method`` with the most votes, and their share as ``confidence``."""
+    counts = votes.groupBy("id", "method").count()
+    return counts.groupBy("id").agg(
+        F.max(F.struct("count", "method"))["method"].alias("method"),
+        (F.max("count") / F.sum("count")).alias("confidence"),
+    )
+
+
+def _numbered_and_named(words: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("method").orderBy(F.desc("count"), "word"))
+    leading = words.withColumn("rank", rank).where(F.col("rank") <= _NAMING_WORDS)
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], ", ")
+    methods = leading.groupBy("method", F.expr("-size AS rarity")).agg(name.alias("method_words"))
+    numbered, _ = number_rows(materialize(methods, "methods"), ["rarity", "method"], "number")
+    named = lookup_join(words, numbered, ["method"], spread_by=["word"])
+    return materialize(named.selectExpr("word", "int(number) AS method", "method_words"), "words")

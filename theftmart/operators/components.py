@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merged in reversed(merges):
         components = materialize(relabel(merged, "component", components, "node"), "components")
-    return components
+    return components.select("node", "component")
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
