@@ -1,13 +1,12 @@
 """Compare Spark results with DuckDB statements over the same Parquet tables."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from theftmart.sources.tables import TABLES
-
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -19,8 +18,8 @@ _SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

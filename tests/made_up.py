@@ -285,9 +285,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     places += [("C3C", "Northtown", "CA")]
     details = [{"api_url": f"bike/{number}", "bikes": any_bike()} for number in range(2, 40)]
     details += [{"api_url": "bike/0", "bikes": bike()}] * 20 + [{"api_url": "bike/1"}]
+    waiting = report(30_000, source={"api_url": "bike/late"})
+    late_detail = response(5_000, "bike", "bike/late", bike("Vale"))
     return write_tables(
         folder,
-        incidents=dice.sample([any_report(number) for number in range(900)], 900),
+        incidents=[*dice.sample([any_report(number) for number in range(900)], 900), waiting],
         bike_details=details,
         manufacturer_catalog=[{"lookup_name": n, "manufacturer": m} for n, m in _CATALOG.items()],
         postal_areas=[
@@ -295,7 +297,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             for postal, (lat, lon) in _CENTRES.items()
         ],
         feed_pages=[any_page(number) for number in range(120)],
-        lookup_responses=[any_response(number) for number in range(300)],
+        lookup_responses=[*map(any_response, range(300)), late_detail],
         load_runs=[
             {"run_id": 100 - number, "execution_date": time, "days_back": back, "time_delta": delta}
             for number, (time, (back, delta)) in enumerate(

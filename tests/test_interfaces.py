@@ -87,6 +87,8 @@ def test_a_warehouse_is_run_from_the_command_line(spark, tmp_path, monkeypatch):
     run("load", "--data", data, "--run-time", "2021-07-04T00:00:00Z", "--strict")
     assert published("loaded") == [1, 3]
 
+    run("load", "--data", data, "--run-time", "2021-07-04T00:00:00Z", "--raw")
+    run("apply-edits", "--data", data)
     run("reload-gaps", "--data", data)
     run("refresh-lookups", "--data", data)
     run("land-pages", "--data", data, "--pages", tmp_path / "page-1.json")

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import pytest
 
@@ -13,7 +14,7 @@ from theftmart.operators.constraints import ConstraintViolation, dangling_keys
 from theftmart.operators.dimensions import LOCATION, MANUFACTURER
 from theftmart.operators.intervals import gaps_between
 from theftmart.operators.schedule import high_water_mark
-from theftmart.plans import landing, loads, publishing, quarantine, repairs, setup, star
+from theftmart.plans import edits, landing, loads, publishing, quarantine, repairs, setup, star
 from theftmart.plans.lookup_refresh import StoredLookups
 from theftmart.sources.warehouse import Warehouse
 
@@ -67,6 +68,7 @@ def land(warehouse: Warehouse, *rows: dict) -> None:
 
 
 def test_two_loads_in_a_row(warehouse, feed):
+    started = datetime.now(UTC)
     loads.load_window(warehouse, *feed, WINDOW)
     rows = warehouse.landing.read()
     assert values_of(rows, "id", "title", "model_color", "address_lat") == [
@@ -74,7 +76,8 @@ def test_two_loads_in_a_row(warehouse, feed):
         (2, "Bike 4", "Red,Black", None),
         (3, "Bike 9", "Red,Black", 43.5),
     ]
-    assert rows.where("time_added IS NULL").isEmpty()
+    for added in values_of(rows, "time_added"):
+        assert started <= added.replace(tzinfo=UTC) <= datetime.now(UTC)
     assert values_of(warehouse.rejected_reports.read(), "arrival_no", "reason") == [
         (1, "bad_address"),
         (5, "unknown_manufacturer"),
@@ -265,7 +268,82 @@ def test_merging_responses_twice_changes_nothing_more(spark, tmp_path):
     for changed in ([("bike/new", "inserted"), ("bike/vale", "updated")], []):
         lookups = StoredLookups(spark, data_dir, str(tmp_path / "warehouse"))
         lookups.merge_details(responses)
-        details = lookups.details.read()
+        details = lookups.details()
         assert values_of(details.where("action <> 'unchanged'"), "api_url", "action") == changed
         assert details.count() == 6
         assert values_of(lookups.unusable.read(), "body") == [rows[1]["body"]]
+
+
+def test_lookups_added_to_the_data_folder_count_after_a_merge(spark, warehouse, tmp_path):
+    data_dir = made_up.write_tables(tmp_path / "data", **made_up.LOOKUP_TABLES)
+    answers = [
+        made_up.response(1, "bike", "bike/vale", made_up.bike("Peak")),
+        made_up.response(2, "manufacturer", "Peak", made_up.maker("Peak")),
+    ]
+    lookups = StoredLookups(spark, data_dir, warehouse.root.path)
+    for merge in (lookups.merge_details, lookups.merge_catalog):
+        merge(made_up.table(spark, "lookup_responses", answers))
+
+    later = {name: list(rows) for name, rows in made_up.LOOKUP_TABLES.items()}
+    later["bike_details"].append({"api_url": "bike/fjord", "bikes": made_up.bike("Fjord")})
+    entry = {"lookup_name": "FJORD", "manufacturer": made_up.maker("Fjord")}
+    later["manufacturer_catalog"].append(entry)
+    made_up.write_tables(tmp_path / "data", **later)
+    rows = [report(1, **of_bike("fjord")), report(2, **of_bike("vale"))]
+    landing.land_reports(warehouse, made_up.table(spark, "incidents", rows), lookups.current())
+    assert values_of(warehouse.landing.read(), "manufacturer_name") == ["Fjord", "Peak"]
+
+
+def test_an_unreadable_page_holds_the_mark_until_it_is_mended(spark, warehouse, feed):
+    def load(*rows: dict, **options) -> bool:
+        pages = made_up.table(spark, "feed_pages", list(rows))
+        return loads.load_pages(warehouse, pages, feed[1], WINDOW, **options)
+
+    # The error page is made up for the test.
+    good, error_page = made_up.page(1, report(1)), made_up.page(2, body="<html>")
+    with pytest.raises(loads.UnreadablePage, match="page 2: not_json"):
+        load(good, error_page, strict=True)
+    assert warehouse.facts.read().isEmpty()
+    assert not load(good, error_page) and mark_of(warehouse) == 1
+
+    assert load(good, made_up.page(2, report(2))) and mark_of(warehouse) == WINDOW.until
+    assert sizes(warehouse) == [2, 1, 1, 2, 0, 0, 0] and warehouse.unreadable_pages.read().isEmpty()
+    assert values_of(warehouse.ledger.read(), "id", "success") == [(1, False), (2, True)]
+
+
+def test_a_raw_load_sets_aside_what_it_cannot_publish_yet(spark, warehouse, feed):
+    undescribed = {key: value for key, value in report(4).items() if key != "description"}
+    in_2022 = report(2, occurred_at=CALENDAR_YEARS.until)
+    page = made_up.page(1, report(1), in_2022, report(3, **of_bike("absent")), undescribed)
+    loads.load_pages(warehouse, made_up.table(spark, "feed_pages", [page]), feed[1])
+    assert values_of(warehouse.facts.read(), "title") == ["Bike 1"]
+    set_aside = values_of(warehouse.unloadable.read(), "title", "violation")
+    assert set_aside == [("Bike 2", "date_not_in_calendar")]
+
+    detail = {"api_url": "bike/absent", "bikes": made_up.bike()}
+    details = feed[1].details.union(made_up.table(spark, "bike_details", [detail]))
+    quarantine.retry_rejected_raw(warehouse, replace(feed[1], details=details))
+    assert values_of(warehouse.landing.read(), "title") == ["Bike 1", "Bike 2", "Bike 3"]
+    assert values_of(warehouse.rejected_raw_reports.read(), "title") == ["Bike 4"]
+
+
+def test_an_edit_moves_its_facts_once_even_after_a_failure(spark, warehouse, feed):
+    land(warehouse, landed(1), landed(2), landed(3), landed(4, occurred_at=T0 - 90 * DAY))
+    star.load_star(warehouse, warehouse.landing.read())
+    newer = {"updated_at": T0 + 2 * DAY, "description": None}
+    rows = [
+        report(1, **newer, address="Southtown, B2B, CA"),
+        report(2, **newer, address="T" * 256 + ", C3C, CA"),
+        report(3, address="Easttown, D4D, CA"),
+    ]
+    given = (warehouse, made_up.table(spark, "incidents", rows), feed[1].areas)
+    with failing_after(warehouse.facts, "update"):
+        edits.apply_edits(*given)
+    assert sorted(edits.apply_edits(*given).collect()) == [(1, 1), (2, 0)]
+    files = warehouse.landing.read().inputFiles()
+    assert edits.apply_edits(*given).isEmpty() and warehouse.landing.read().inputFiles() == files
+
+    postals = values_of(warehouse.landing.read(), "id", "address_postal")
+    assert postals == [(1, "B2B"), (2, "C3C"), (3, "A1A"), (4, "A1A")]
+    assert [postal for *_, postal in named_facts(warehouse)] == ["B2B", "A1A", "A1A", "A1A"]
+    assert values_of(warehouse.locations.read(), "postal") == ["A1A", "B2B"]

@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import DAY, T0
-from tests.support import plan_of, values_of
+from tests.support import failing_after, plan_of, values_of
 from theftmart.functions.periods import Period
 from theftmart.schemas import LONG, columns
 from theftmart.session import side_by_side
@@ -100,6 +101,36 @@ def test_compaction_keeps_the_rows_and_takes_in_the_inherited_ones(spark, open_t
     assert values_of(table.read(), "occurred_at") == [T0, T0 + 1, T0 + 2]
 
 
+def test_months_are_replaced_all_or_nothing_and_take_later_appends(spark, open_table):
+    july, options = T0 + 9 * DAY, {"by_month": True, "inherited": rows_at(spark, T0, None, 10)}
+    table = open_table(**options)
+    table.append(rows_at(spark, july))
+    with failing_after(table, "_write"):
+        table.replace_months({202106, 202107}, rows_at(spark, T0 + 1))
+    with pytest.raises(Exception, match="outside the months"):
+        table.replace_months({202106}, rows_at(spark, july))
+    assert values_of(table.read(), "occurred_at") == [10, T0, july, None]
+
+    open_table(**options).replace_months({0, 202106}, rows_at(spark, T0 + 2))
+    table.append(rows_at(spark, T0 + 3, july + 3))
+    assert values_of(table.read(), "occurred_at") == [10, T0 + 2, T0 + 3, july, july + 3]
+
+
+@pytest.mark.parametrize("by_month", [True, False])
+def test_compaction_frees_only_its_own_files_and_is_done_once(spark, open_table, by_month):
+    table = open_table(by_month=by_month)
+    for time in (T0, T0 + 1):
+        table.append(rows_at(spark, time))
+    table.compact()
+    merged = table.read().inputFiles()
+    table.compact()
+    assert table.read().inputFiles() == merged and len(merged) == 1 and not table.superseded()
+
+    table.append(rows_at(spark, T0 + 2))
+    open_table(by_month=by_month).compact()
+    assert table.read().count() == 3 and spark.read.parquet(*map(unquote, merged)).count() == 2
+
+
 def test_a_large_table_gets_no_key_twice(spark, open_table, no_broadcasts):
     table = open_table()
     for rows in (rows_at(spark, 10), rows_at(spark), rows_at(spark, 99, 20), rows_at(spark, 99)):
@@ -113,8 +144,12 @@ def test_a_registered_table_follows_appends_and_replacements(spark, open_table):
     assert spark.table("followed").isEmpty()
     table.append(rows_at(spark, 10, T0))
     assert values_of(spark.table("followed"), "occurred_at") == [10, T0]
+    june = spark.sql("SELECT occurred_at FROM followed WHERE event_month = 202106")
+    assert june.collect() == [(T0,)] and "PartitionFilters: [isnotnull(event_month" in plan_of(june)
+    table.update(rows_at(spark, 10))
+    assert values_of(spark.table("followed"), "occurred_at") == [10, T0]
     table.replace(rows_at(spark, 20))
-    assert spark.table("followed").collect() == [(1, 20)]
+    assert spark.table("followed").collect() == [(1, 20, 197001)]
 
 
 def test_a_name_of_another_table_is_not_taken_over(spark, open_table, tmp_path):

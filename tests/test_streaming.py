@@ -1,40 +1,23 @@
 """Streams give the same tables when a batch fails halfway and runs again."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.made_up import DAY, FETCHED, T0, landed, report
-from tests.support import failing_after, values_of
-from theftmart.operators.sizing import KeyProfile
+from tests.support import Inbox, failing_after, values_of
+from theftmart.functions.periods import Period
+from theftmart.plans import star
 from theftmart.schemas import LONG, TEXT, columns
 from theftmart.sources.folders import Folder
 from theftmart.sources.stored import StoredTable
 from theftmart.streaming import live_tables, loads, pages
-from theftmart.streaming.running import Replay, run_replay, start
+from theftmart.streaming.running import Replay, run_replay
 from theftmart.streaming.upserts import UpsertTable
 
 
-class Inbox:
-    """A folder that a test fills one batch at a time."""
-
-    def __init__(self, spark, folder, table: str):
-        self._spark, self._table = spark, table
-        self._path, self._checkpoint = folder / table, str(folder / "checkpoint")
-        self._path.mkdir()
-        self.stream = spark.readStream.schema(made_up.TABLES[table]).parquet(str(self._path))
-
-    def add(self, *rows: dict) -> None:
-        made_up.table(self._spark, self._table, list(rows)).write.parquet(str(self._path), "append")
-
-    def work_off(self, job):
-        query = start(self._spark, job, self._checkpoint)
-        query.awaitTermination()
-        return query
-
-
 def test_the_continuous_load_finishes_a_failed_batch(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "incidents")
     job = loads.keep_loading(inbox.stream, warehouse, lambda: made_up.lookups(spark))
@@ -52,6 +35,25 @@ def test_the_continuous_load_finishes_a_failed_batch(spark, warehouse, tmp_path)
     assert values_of(warehouse.rejected_reports.read(), "arrival_no") == [2]
 
 
+def test_the_mark_follows_the_stream_one_window_behind(spark, warehouse, tmp_path):
+    star.record(warehouse, Period(0, T0))
+    pending, passed = landed(8), landed(9, occurred_at=T0 - 1)
+    warehouse.landing.append(made_up.table(spark, "landed_bikes", [pending, passed]))
+    inbox = Inbox(spark, tmp_path, "incidents")
+    job = loads.keep_loading(inbox.stream, warehouse, lambda: made_up.lookups(spark), record=True)
+    due = datetime(2021, 7, 9)
+    inbox.add(report(1, fetched_at=due - timedelta(microseconds=1)))
+    inbox.work_off(job)
+    assert values_of(warehouse.ledger.read(), "loaded_until") == [T0]
+
+    inbox.add(report(2, fetched_at=due, type="Hazard"))
+    with failing_after(warehouse.ledger, "append"):
+        inbox.work_off(job)
+    inbox.work_off(job)
+    assert values_of(warehouse.ledger.read(), "loaded_until") == [T0, T0 + 5 * DAY]
+    assert values_of(warehouse.facts.read(), "title") == ["Bike 1", "Bike 8"]
+
+
 def test_streamed_landed_rows_are_published_once(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "landed_bikes")
     job = loads.keep_publishing(inbox.stream, warehouse)
@@ -63,11 +65,11 @@ def test_streamed_landed_rows_are_published_once(spark, warehouse, tmp_path):
     assert values_of(warehouse.unloadable.read(), "id") == [2]
 
 
-def test_a_first_report_is_passed_on_once(spark, tmp_path):
+def test_a_first_report_is_passed_on_once(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "incidents")
     passed = StoredTable(spark, Folder(spark, tmp_path / "out"), loads.FIRST_REPORTS, by_month=True)
-    known = made_up.table(spark, "landed_bikes", [landed(2)])
-    job = loads.pass_first_reports(inbox.stream, known, passed)
+    warehouse.landing.append(made_up.table(spark, "landed_bikes", [landed(2)]))
+    job = loads.pass_first_reports(inbox.stream, warehouse.landing, passed)
     inbox.add(report(1), report(2))
     with failing_after(passed, "append"):
         inbox.work_off(job)
@@ -108,6 +110,7 @@ def test_compaction_keeps_what_a_repeated_batch_needs(spark, tmp_path):
         table.upsert(spark.createDataFrame(batches[batch_id], schema), batch_id)
     assert dict(table.read().collect()) == {"a": 2, None: 0}
     assert dict(table.read(before_batch=2).collect()) == {"a": 1, None: 0}
+    assert len(list(tmp_path.glob("v*"))) == 1
 
 
 @pytest.mark.parametrize("deliveries", [1, 4])
@@ -123,28 +126,29 @@ def test_unreadable_pages_are_kept_and_do_not_stop_the_stream(spark, tmp_path, d
     assert feed.quarantined_pages().collect() == [(*broken.values(), "not_json")]
 
 
-def test_a_report_waits_for_its_detail_across_a_restart(spark, tmp_path):
-    def page(number: int, hours: int) -> dict:
+def test_no_page_or_response_is_too_early_or_too_late_for_its_pair(spark, tmp_path):
+    epoch, hour, tick = datetime(1970, 1, 1), timedelta(hours=1), timedelta(microseconds=1)
+
+    def page(number: int, time: datetime) -> dict:
         asking = report(number, source={"api_url": f"bike/{number}"})
-        return made_up.page(number, asking, fetched_at=FETCHED + timedelta(hours=hours))
+        return made_up.page(number, asking, fetched_at=time)
 
-    def answer(number: int, **delay) -> dict:
-        fetched_at = FETCHED + timedelta(**delay)
-        return made_up.response(number, "bike", f"bike/{number}", {}, fetched_at=fetched_at)
+    def answer(number: int, time: datetime) -> dict:
+        return made_up.response(number, "bike", f"bike/{number}", {}, fetched_at=time)
 
     asked = Inbox(spark, tmp_path, "feed_pages")
     answered = Inbox(spark, tmp_path, "lookup_responses")
     answers = pages.DetailAnswers(spark, str(tmp_path / "out"))
-    urls = KeyProfile(distinct=3, is_hot=F.col("api_url") == "bike/1", pieces=5)
-    job = answers.follow(asked.stream, answered.stream, urls)
-    all_pages = [page(1, 0), page(2, 0), page(3, 9)]
-    asked.add(*all_pages[:2])
+    job = answers.follow(asked.stream, answered.stream)
+    asked.add(page(1, FETCHED), page(2, FETCHED), page(3, epoch), page(4, epoch - tick))
+    answered.add(answer(3, epoch + tick), answer(5, epoch), answer(9, FETCHED + 99 * hour))
+    asked.work_off(job)
+    assert values_of(answers.read().where("response_id IS NULL"), "page_id") == [1, 2, 4]
+
+    asked.add(page(5, epoch - hour))
+    answered.add(answer(1, FETCHED + hour), answer(2, FETCHED + hour + tick), answer(4, epoch))
+    with failing_after(StoredTable, "append"):
+        asked.work_off(job)
     asked.work_off(job)
-    assert answers.read().isEmpty()
-
-    asked.add(all_pages[2])
-    answered.add(answer(1, hours=1), answer(2, hours=1, microseconds=1), answer(9, hours=9))
-    finished = asked.work_off(job)
-    assert values_of(answers.read(), "page_id", "response_id") == [(1, 1), (2, None)]
-    answers.close(made_up.table(spark, "feed_pages", all_pages), finished)
-    assert values_of(answers.read(), "page_id", "response_id") == [(1, 1), (2, None), (3, None)]
+    found = values_of(answers.read(), "page_id", "response_id")
+    assert found == [(1, 1), (2, None), (3, 3), (4, 4), (5, 5)]

@@ -35,34 +35,59 @@ FLATTENED_REPORTS_SQL = f"""
 WITH {rules.SCREENED} SELECT arrival_no, {rules.LANDING_COLUMNS}, reason FROM screened"""
 
 
-def losses_by_window(reports: DataFrame, lookups: Lookups) -> DataFrame:
-    """Per load window, how many reports each filter and check stops, and how many are ``valid``."""
-    window = window_start(F.col("occurred_at")).alias("window_start")
+def losses_by_window(reports: DataFrame, lookups: Lookups, landed: DataFrame) -> DataFrame:
+    """Per load window, how many reports each filter and check stops, and how many are ``accepted``.
+
+    A valid report is a ``duplicate`` if its theft has ``landed`` or has an earlier valid report.
+    """
     other_type, outside_square = _SCOPE_LOSSES
     inside = F.when(TRACKED_SQUARE.holds(), None).otherwise(outside_square)
     stopped_by = F.when(is_of_type(), inside).otherwise(other_type).alias("reason")
-    unwanted = reports.select(window, stopped_by).where("reason IS NOT NULL")
-    wanted = screen_reports(in_scope(reports), lookups).select(window, "reason")
-    losses = (F.count_if(F.col("reason") == r).alias(r) for r in (*_SCOPE_LOSSES, *REJECT_REASONS))
-    per_window = unwanted.union(wanted).groupBy("window_start")
-    return per_window.agg(
-        F.count("*").alias("reports"), *losses, F.expr("count_if(reason IS NULL) AS valid")
+    unwanted = reports.select(*THEFT_KEY, stopped_by).where("reason IS NOT NULL")
+    wanted = screen_reports(in_scope(reports), lookups).select(*THEFT_KEY, "reason")
+    both = unwanted.union(wanted).withColumn("is_report", F.lit(True))
+    both = both.union(landed.select(*THEFT_KEY, F.lit(None), F.lit(False)))
+
+    # Valid reports meet the landed row of their theft; the others only need to be counted.
+    window = window_start(F.col("occurred_at")).alias("window_start")
+    theft = (F.expr(f"if(reason IS NULL, {name}, NULL)") for name in THEFT_KEY)
+    groups = both.groupBy(window, "reason", *theft).agg(
+        F.count_if("is_report").alias("n"),
+        F.expr("bigint(reason IS NULL AND every(is_report)) AS wins"),
+    )
+    reasons = (*_SCOPE_LOSSES, *REJECT_REASONS)
+    losses = (F.expr(f"sum(if(reason = '{reason}', n, 0)) AS {reason}") for reason in reasons)
+    return (
+        groups.where("n > 0")
+        .groupBy("window_start")
+        .agg(
+            F.sum("n").alias("reports"),
+            *losses,
+            F.expr("sum(if(reason IS NULL, n - wins, 0)) AS duplicate"),
+            F.sum("wins").alias("accepted"),
+        )
     )
 
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where reports are lost between feed and landing, so that a change in the feed shows."""
-    return losses_by_window(read_table(spark, data_dir, "incidents"), Lookups.read(spark, data_dir))
+    reports, landed = read_tables(spark, data_dir, "incidents", "landed_bikes")
+    return losses_by_window(reports, Lookups.read(spark, data_dir), landed)
 
 
 LOSSES_BY_WINDOW_SQL = f"""
-WITH {rules.SCREENED}
+WITH {rules.landing_after("true")}, outcomes AS (
+    SELECT arrival_no, coalesce(reason, if(arrival_no IN (SELECT arrival_no FROM newly_landed),
+                                           'accepted', 'duplicate')) AS outcome
+    FROM screened)
 SELECT {rules.WINDOW_START} AS window_start, count(*) AS reports,
        count(*) FILTER (({rules.IS_THEFT}) IS NOT TRUE) AS other_type,
        count(*) FILTER ({rules.IS_THEFT} AND outcome IS NULL) AS outside_square,
-       {", ".join(f"count(*) FILTER (outcome = '{r}') AS {r}" for r in (*REJECT_REASONS, "valid"))}
-FROM incidents
-LEFT JOIN (SELECT arrival_no, coalesce(reason, 'valid') AS outcome FROM screened) USING (arrival_no)
+       {", ".join(
+           f"count(*) FILTER (outcome = '{outcome}') AS {outcome}"
+           for outcome in (*REJECT_REASONS, "duplicate", "accepted")
+       )}
+FROM incidents LEFT JOIN outcomes USING (arrival_no)
 GROUP BY 1"""
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from theftmart.functions.periods import SCHEDULE_START, WINDOW_DAYS, Period, to_epoch
 from theftmart.operators.schedule import scheduled_period
-from theftmart.plans import landing, loads, publishing, quarantine, repairs, setup, star
+from theftmart.plans import edits, landing, loads, publishing, quarantine, repairs, setup, star
 from theftmart.plans.database_copy import STAR_TABLES, copy_tables
 from theftmart.plans.lookup_refresh import StoredLookups
 from theftmart.schemas import INCIDENTS
@@ -21,6 +21,7 @@ from theftmart.session import build_session
 from theftmart.sources.database import Database
 from theftmart.sources.feed import read_page_files, read_page_lines
 from theftmart.sources.scratch import remove_scratch
+from theftmart.sources.stored import FILE_BYTES
 from theftmart.sources.tables import read_table
 from theftmart.sources.warehouse import EXPORTED, Warehouse, read_export
 from theftmart.sql import routines
@@ -69,7 +70,13 @@ class Commands:
         """Load one run's window from the feed into the star."""
         options = self.options
         window = Period.of_run(options.run_time, options.days_back, options.time_delta)
-        loads.load_window(*self._feed(), window, strict=options.strict, include_late=options.late)
+        rules = {"strict": options.strict, "include_late": options.late}
+        if not options.raw:
+            loads.load_window(*self._feed(), window, **rules)
+            return
+        pages, lookups = loads.read_raw_feed(self.spark, folder=options.data)
+        if not loads.load_pages(self.warehouse, pages, lookups, window, **rules):
+            raise SystemExit("Some pages are unreadable, so the high-water mark has not moved.")
 
     def backfill(self) -> None:
         """Load all five-day windows between two runs in one pass."""
@@ -94,7 +101,7 @@ class Commands:
     def stream(self) -> None:
         """Keep loading the Parquet files of reports that arrive in a folder."""
         arriving = self.spark.readStream.schema(INCIDENTS).parquet(self.options.inbox)
-        job = keep_loading(arriving, self.warehouse, self.lookups.current)
+        job = keep_loading(arriving, self.warehouse, self.lookups.current, record=True)
         checkpoint = (self.warehouse.root / "_stream").path
         start(self.spark, job, checkpoint, self.options.every).awaitTermination()
 
@@ -111,7 +118,13 @@ class Commands:
         responses = read_table(self.spark, self.options.data, "lookup_responses")
         self.lookups.merge_details(responses)
         self.lookups.merge_catalog(responses)
-        quarantine.retry_rejected(self.warehouse, self.lookups.current())
+        for retry in (quarantine.retry_rejected, quarantine.retry_rejected_raw):
+            retry(self.warehouse, self.lookups.current())
+
+    def apply_edits(self) -> None:
+        """Carry later edits of description and address into landed and published thefts."""
+        warehouse, reports, lookups = self._feed()
+        edits.apply_edits(warehouse, reports, lookups.areas)
 
     def extend_calendar(self) -> None:
         """Add the days that landed thefts need, and publish those thefts."""
@@ -124,9 +137,11 @@ class Commands:
         repairs.repair_keys(self.warehouse)
 
     def compact(self) -> None:
-        """Rewrite every table in few, large files."""
+        """Merge small files, and print the folders that no table reads any more."""
         for table in self.warehouse.tables.values():
-            table.compact()
+            table.compact(self.options.file_bytes)
+            for folder in table.superseded():
+                print(folder.path)
 
     def export(self) -> None:
         """Write the landing table, ledger and star to a data folder."""
@@ -195,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--run-time", type=zoned_time, required=True, help="like 2021-07-04T00:00:00Z")
     option("--days-back", type=int, default=WINDOW_DAYS, help="days from the window's start")
     option("--time-delta", type=int, default=WINDOW_DAYS, help="the window's length in days")
+    option("--raw", action="store_true", help="read feed_pages and lookup_responses")
     option("--strict", action="store_true", help="fail on a row that breaks a rule of the star")
     option("--late", action="store_true", help="also publish the window's rows behind the mark")
 
@@ -216,8 +232,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(Commands.reload_gaps, data=True)
     command(Commands.refresh_lookups, data=True)
+    command(Commands.apply_edits, data=True)
+    command(Commands.compact)("--file-bytes", type=int, default=FILE_BYTES, help="the target size")
     command(Commands.load_clean, output=True)
-    for method in (Commands.load_late, Commands.extend_calendar, Commands.repair, Commands.compact):
+    for method in (Commands.load_late, Commands.extend_calendar, Commands.repair):
         command(method)
     command(Commands.export)("--to", required=True, help="the data folder to write to")
 

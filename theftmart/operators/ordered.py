@@ -43,13 +43,15 @@ def task_slices(rows: DataFrame, column: str) -> Column:
     return equal_slices(rows, column, _slices_for(rows, rows.count()))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number the rows from 1 without gaps, and return them with their count.
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, count: int | None = None
+) -> tuple[DataFrame, int]:
+    """Number the rows from 1 without gaps; return them with their ``count``, which may be known.
 
     ``order`` must be unique and start with an integer column. The rows are read more than once,
     so cache or materialize them if they are costly.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     slices = _slices_for(rows, count)
     sliced = rows.withColumn(SLICE, equal_slices(rows, order[0], slices))
     sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices > 1 else {}

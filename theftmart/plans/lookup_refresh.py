@@ -1,5 +1,8 @@
 """Merge raw lookup responses into the stored bike details and manufacturer catalog."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from theftmart.sources.lookups import (
     decode_responses,
     distinct_details,
 )
-from theftmart.sources.scratch import materialized, new_folder
+from theftmart.sources.scratch import materialize, materialized, new_folder
 from theftmart.sources.stored import StoredTable
 from theftmart.sources.tables import TABLES, read_table
 
@@ -26,87 +29,99 @@ from theftmart.sources.tables import TABLES, read_table
 class StoredLookups:
     """The lookups of a data folder, with the responses merged into them kept under ``root``.
 
-    Each merged row has an ``action``, which says what the last merge did to it.
+    Only what came from responses is stored. Each read lays that over the folder's tables as they
+    are then, so rows that are added to the folder later count too.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str):
-        folder = Folder(spark, root)
-
-        def merged(name: str) -> StoredTable:
-            schema, given = columns(TABLES[name], action=TEXT), read_table(spark, data_dir, name)
-            return StoredTable(spark, folder / "lookups" / name, schema, inherited=given)
-
-        self.details = merged("bike_details")
-        self.catalog = merged("manufacturer_catalog")
-        self.areas = read_table(spark, data_dir, "postal_areas")
+        self._given, folder = partial(read_table, spark, data_dir), Folder(spark, root)
+        self._merged_details, self._merged_makers = (
+            StoredTable(spark, folder / "lookups" / name, columns(TABLES[name], action=TEXT))
+            for name in ("bike_details", "manufacturer_catalog")
+        )
         self.unusable = StoredTable(
             spark, folder / "quarantine" / "responses", columns(LOOKUP_RESPONSES, problem=TEXT)
         )
 
+    def details(self) -> DataFrame:
+        """One detail per URL, with the ``action`` that the last merge took on it."""
+        return _overlay(distinct_details(self._given("bike_details")), self._merged_details.read())
+
+    def catalog(self) -> DataFrame:
+        """One entry per normalised name, with the ``action`` that the last merge took on it."""
+        entries = catalog_by_key(self._given("manufacturer_catalog"))
+        given = entries.select(F.col("lookup_key").alias("lookup_name"), "manufacturer")
+        return _overlay(given, self._merged_makers.read())
+
     def current(self) -> Lookups:
-        return Lookups.from_tables(self.details.read(), self.catalog.read(), self.areas)
+        lookups = Lookups.from_tables(self.details(), self.catalog(), self._given("postal_areas"))
+        return replace(lookups, details=self.details().drop("action"))
 
     def merge_details(self, responses: DataFrame) -> None:
         """Let each URL's newest usable response replace its detail."""
-        stored = distinct_details(self.details.read())
-        self._merge(self.details, stored, responses, BIKE_RESPONSE, F.col("request"))
+        key = F.col("request")
+        self._merge(self._merged_details, self.details(), responses, BIKE_RESPONSE, key)
 
     def merge_catalog(self, responses: DataFrame) -> None:
-        """Keep one entry per normalised name, and let its newest usable response replace it."""
-        entries = catalog_by_key(self.catalog.read())
-        stored = entries.select(F.col("lookup_key").alias("lookup_name"), "manufacturer")
-        self._merge(self.catalog, stored, responses, MANUFACTURER_RESPONSE, normalise("request"))
+        """Let each normalised name's newest usable response replace its entry."""
+        key = normalise("request")
+        self._merge(self._merged_makers, self.catalog(), responses, MANUFACTURER_RESPONSE, key)
 
     def _merge(
         self,
         table: StoredTable,
-        stored: DataFrame,
+        current: DataFrame,
         responses: DataFrame,
         kind: ResponseKind,
         request_key: Column,
     ) -> None:
-        key = stored.columns[0]
+        key = current.columns[0]
         unusable = F.col("problem").isNotNull()
         body_to_keep = F.when(unusable, F.col("body"))
         parsed = decode_responses(responses, kind).withColumn("body", body_to_keep)
         with materialized(parsed, "decoded-responses") as decoded:
             usable = decoded.where(~unusable).withColumn(key, request_key)
             newest = last_per_key(usable[key, "response_id", kind.payload], [key], ["response_id"])
+            changes = with_action(newest, current, key, kind.payload)
             side_by_side(
                 table.spark,
-                lambda: table.replace(upsert(stored, newest, key, kind.payload)),
+                lambda: table.replace(_overlay(table.read(), changes)),
                 lambda: self.unusable.append_missing(decoded.where(unusable), ["response_id"]),
             )
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str, payload: str) -> DataFrame:
-    """Replace or add the struct ``payload`` by key, and say which ``action`` that was.
+def with_action(changes: DataFrame, stored: DataFrame, key: str, payload: str) -> DataFrame:
+    """Each change's key and struct ``payload``, with the ``action`` that storing it would be.
 
     Both sides hold each key once. A stored null struct counts as a struct of nulls.
     """
-    old, new = F.col("old"), F.col("new")
     before = stored.select(key, F.struct(f"{payload}.*").alias("old"))
-    both = before.join(changes.select(key, F.col(payload).alias("new")), key, "full")
     action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull() | new.eqNullSafe(old), "unchanged")
+        F.when(F.isnull("old"), "inserted")
+        .when(F.col(payload).eqNullSafe(F.col("old")), "unchanged")
         .otherwise("updated")
     )
-    return both.select(key, F.coalesce(new, old).alias(payload), action.alias("action"))
+    return changes.join(before, key, "left").select(key, payload, action.alias("action"))
+
+
+def _overlay(below: DataFrame, above: DataFrame) -> DataFrame:
+    """The rows ``above``, and as unchanged those ``below`` whose key, the first column, is free."""
+    showing = below.join(above, above.columns[0], "left_anti")
+    return above.unionByName(showing.withColumn("action", F.lit("unchanged")))
 
 
 def bike_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the detail responses into the bike details, and return the merged table."""
     lookups = StoredLookups(spark, data_dir, new_folder(spark, "lookups"))
     lookups.merge_details(read_table(spark, data_dir, "lookup_responses"))
-    return lookups.details.read().select("api_url", "bikes.*", "action")
+    return materialize(lookups.details(), "merged-details").select("api_url", "bikes.*", "action")
 
 
 def manufacturer_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the manufacturer responses into the catalog, and return the merged table."""
     lookups = StoredLookups(spark, data_dir, new_folder(spark, "lookups"))
     lookups.merge_catalog(read_table(spark, data_dir, "lookup_responses"))
-    merged = lookups.catalog.read()
+    merged = materialize(lookups.catalog(), "merged-catalog")
     return merged.select(F.col("lookup_name").alias("lookup_key"), "manufacturer.*", "action")
 
 

@@ -1,7 +1,8 @@
 """Explain why rows were set aside, and take them in once the cause is gone."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,12 @@ from theftmart.operators.enrich import ARRIVAL, REJECT_REASONS, screen_reports
 from theftmart.operators.joins import absent_from, unmatched
 from theftmart.operators.scope import first_reports, in_scope
 from theftmart.plans import star
-from theftmart.plans.landing import append_new_thefts, land_reports
+from theftmart.plans.landing import (
+    PAGE_ARRIVAL,
+    append_new_thefts,
+    land_reports,
+    screen_raw_reports,
+)
 from theftmart.plans.lookup_refresh import StoredLookups
 from theftmart.plans.setup import extend_calendar
 from theftmart.schemas import THEFT_KEY
@@ -77,13 +83,32 @@ def retry_rejected(
     They leave the quarantine only after landing. A report that now fails on something else stays
     with its new reason. A recovered report is a duplicate if its theft has landed meanwhile.
     """
-    held = warehouse.rejected_reports.read()
-    is_due = F.col("reason").isin(*reasons)
-    retried = materialize(screen_reports(held.where(is_due).drop("reason"), lookups), "retried")
+    screen = partial(screen_reports, lookups=lookups)
+    return _retry(warehouse.rejected_reports, screen, ARRIVAL, warehouse.landing, reasons)
+
+
+def retry_rejected_raw(
+    warehouse: Warehouse, lookups: Lookups, reasons: Iterable[str] = tuple(REJECT_REASONS)
+) -> DataFrame:
+    """:func:`retry_rejected` for the reports that came in raw pages."""
+    screen = partial(screen_raw_reports, lookups=lookups)
+    return _retry(warehouse.rejected_raw_reports, screen, PAGE_ARRIVAL, warehouse.landing, reasons)
+
+
+def _retry(
+    quarantine: StoredTable,
+    screen: Callable[[DataFrame], DataFrame],
+    arrival: Sequence[str],
+    landing: StoredTable,
+    reasons: Iterable[str],
+) -> DataFrame:
+    held, is_due = quarantine.read(), F.col("reason").isin(*reasons)
+    retried = materialize(screen(held.where(is_due).drop("reason")), "retried")
     recovered = retried.where("reason IS NULL")
-    append_new_thefts(recovered, ARRIVAL, warehouse.landing)
-    unresolved = retried.where("reason IS NOT NULL").select(held.columns)
-    warehouse.rejected_reports.replace(held.where(~is_due).union(unresolved))
+    if not retried.isEmpty():
+        append_new_thefts(recovered, arrival, landing)
+        unresolved = retried.where("reason IS NOT NULL").select(held.columns)
+        quarantine.replace(held.where(~is_due).union(unresolved))
     return recovered
 
 

@@ -1,6 +1,6 @@
 """Repair facts that were published twice, or with keys that point nowhere.
 
-A repair writes the next version of the fact table, so the one before stays available.
+A repair rewrites only the months in which it changes a fact, and their old files stay available.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from theftmart.operators.constraints import with_known_keys
 from theftmart.operators.dedup import first_per_key, theft_identity
 from theftmart.operators.dimensions import LOCATION, MANUFACTURER, with_foreign_key
 from theftmart.operators.joins import lookup_join
+from theftmart.operators.months import Footprint
 from theftmart.schemas import THEFT_KEY
 from theftmart.sources.scratch import materialize
 from theftmart.sources.warehouse import Warehouse
@@ -28,9 +29,11 @@ def remove_duplicate_facts(warehouse: Warehouse) -> DataFrame:
         F.min("id").alias("kept_id"), (F.count("*") - 1).alias("copies_removed")
     )
     doubled = materialize(groups.where("copies_removed > 0"), "doubled-thefts")
-    marked = lookup_join(facts, doubled.select(*THEFT_KEY, "kept_id"), THEFT_KEY, spread_by=["id"])
-    warehouse.removed_facts.append_missing(marked.where("id <> kept_id"), ["id"])
-    warehouse.facts.replace(marked.where("kept_id IS NULL OR id = kept_id"))
+    if months := Footprint.of(doubled).months:
+        touched, kept = warehouse.facts.read(months=months), doubled.select(*THEFT_KEY, "kept_id")
+        marked = lookup_join(touched, kept, THEFT_KEY, spread_by=["id"])
+        warehouse.removed_facts.append_missing(marked.where("id <> kept_id"), ["id"])
+        warehouse.facts.replace_months(months, marked.where("kept_id IS NULL OR id = kept_id"))
 
     removed = doubled.select(F.col("kept_id").alias("id"), "copies_removed")
     return warehouse.facts.read().join(removed, "id", "left").fillna({"copies_removed": 0})
@@ -61,7 +64,8 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
     broken = materialize(checked.where(~sound), "broken-facts")
 
     landing_keys = [MANUFACTURER.landing_key, LOCATION.landing_key]
-    landed = warehouse.landing.read().select("id", *THEFT_KEY, *landing_keys)
+    landed = warehouse.landing.read_around(Footprint.of(broken))
+    landed = landed.select("id", *THEFT_KEY, *landing_keys)
     origins = first_per_key(landed, THEFT_KEY, ["id"]).drop("id")
     looked_up = broken.withColumnsRenamed({key: f"old_{key}" for key in targets})
     looked_up = lookup_join(looked_up, origins, THEFT_KEY, spread_by=["id"])
@@ -75,7 +79,7 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
     changes = F.expr(" + ".join(f"int({key} IS DISTINCT FROM old_{key})" for key in targets))
     mended = looked_up.withColumns({key: F.coalesce(f"known_{key}", key) for key in targets})
     mended = materialize(mended.select(*columns, changes.alias("keys_changed")), "mended-facts")
-    warehouse.facts.replace(checked.where(sound).select(columns).union(mended.select(columns)))
+    warehouse.facts.update(mended.where("keys_changed > 0"))
 
     repaired = warehouse.facts.read().select("id", *targets)
     changed = mended.select("id", "keys_changed")

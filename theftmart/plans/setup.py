@@ -11,6 +11,7 @@ from theftmart import sql_rules as rules
 from theftmart.functions.dates import CALENDAR_LAST_DAY, date_key, utc_day
 from theftmart.functions.periods import Period
 from theftmart.operators.calendar import build_calendar
+from theftmart.operators.months import MONTH
 from theftmart.operators.ordered import task_slices, with_preceding
 from theftmart.operators.schedule import INITIAL_MARK, with_window
 from theftmart.plans import star
@@ -25,7 +26,7 @@ def table_inventory(warehouse: Warehouse, prefix: str = "") -> DataFrame:
     """The size of each table of a registered warehouse, as SQL users see it."""
 
     def measure(name: str) -> DataFrame:
-        rows = warehouse.spark.table(prefix + name)
+        rows = warehouse.spark.table(prefix + name).drop(MONTH)
         layer, table_name = name.split(".")
         return rows.select(
             F.lit(layer).alias("layer"),

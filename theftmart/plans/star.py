@@ -5,6 +5,8 @@ they run in an order that keeps the star whole at any point of failure: dimensio
 facts that use them, and the ledger row last.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from theftmart.operators.dimensions import (
     with_foreign_key,
 )
 from theftmart.operators.joins import absent_from
+from theftmart.operators.months import Footprint
 from theftmart.operators.ordered import number_rows
-from theftmart.operators.schedule import high_water_mark, period_of
+from theftmart.operators.schedule import high_water_mark
 from theftmart.schemas import THEFT_KEY
 from theftmart.session import side_by_side
 from theftmart.sources.scratch import materialized
@@ -45,64 +48,85 @@ def stage(warehouse: Warehouse, landed: DataFrame, strict: bool = False) -> int:
     Rows with overlong text or a day outside the calendar are set aside. With ``strict``, such a
     row raises :class:`ConstraintViolation` before anything is written.
     """
-    checked = with_violation(landed, warehouse.calendar_period())
-    unloadable = checked.where("violation IS NOT NULL")
-    if strict and (row := unloadable.select("id", "violation").first()):
-        raise ConstraintViolation(f"landed row {row.id}: {row.violation}")
-
-    rows = checked.where("violation IS NULL")
-    natural_keys = [MANUFACTURER.landing_key, LOCATION.landing_key]
-    day = date_key(utc_day(F.col("occurred_at"))).alias("date_key")
-    narrow = rows.select("id", *THEFT_KEY, "model", day, *natural_keys)
-    (facts, count), *_ = side_by_side(
-        warehouse.spark,
-        lambda: number_rows(narrow, ["id"], "id"),
-        lambda: extend_dimension(warehouse, MANUFACTURER, rows),
-        lambda: extend_dimension(warehouse, LOCATION, rows),
-        lambda: strict or warehouse.unloadable.append_missing(unloadable, ["id"]),
-    )
-    for dimension in (MANUFACTURER, LOCATION):
-        facts = with_foreign_key(facts, dimension, warehouse.members(dimension).read())
-    warehouse.staging.replace(facts)
+    return _stage(warehouse, landed, strict).count
 
-    if count and (row := dangling_keys(warehouse.staging.read(), warehouse.key_targets()).first()):
-        warehouse.staging.clear()
-        raise ConstraintViolation(f"{row.key_column} {row.key_value} is not in its dimension")
-    return count
 
+def _stage(warehouse: Warehouse, landed: DataFrame, strict: bool) -> Footprint:
+    """Scan the landed rows three times: for each dimension, and for a narrow copy to work from."""
+    spark, violation = warehouse.spark, F.col("violation")
+    checked = with_violation(landed, warehouse.calendar_period())
+    narrow = checked.select(
+        "id",
+        *THEFT_KEY,
+        "model",
+        date_key(utc_day(F.col("occurred_at"))).alias("date_key"),
+        MANUFACTURER.landing_key,
+        LOCATION.landing_key,
+        violation,
+        F.when(violation.isNotNull(), F.struct(*landed.columns)).alias("whole_row"),
+    )
 
-def publish(warehouse: Warehouse) -> None:
+    def copy_and_check() -> tuple[DataFrame, Footprint]:
+        copy = scratch.enter_context(materialized(narrow, "checked-rows"))
+        unloadable = copy.where(violation.isNotNull()).select("whole_row.*", violation)
+        if strict and (row := unloadable.select("id", violation).first()):
+            raise ConstraintViolation(f"landed row {row.id}: {row.violation}")
+        rows = copy.where(violation.isNull()).drop("violation", "whole_row")
+        footprint, dangling, _ = side_by_side(
+            spark,
+            lambda: Footprint.of(rows),
+            lambda: dangling_keys(rows, {"date_key": warehouse.calendar.read()}).first(),
+            lambda: unloadable.isEmpty() or warehouse.unloadable.append_missing(unloadable, ["id"]),
+        )
+        if dangling:
+            warehouse.staging.clear()
+            raise ConstraintViolation(f"date_key {dangling.key_value} is not in its dimension")
+        return number_rows(rows, ["id"], "id", footprint.count)[0], footprint
+
+    with ExitStack() as scratch:
+        checked_first = strict and copy_and_check()
+        (facts, footprint), *_ = side_by_side(
+            spark,
+            lambda: checked_first or copy_and_check(),
+            lambda: extend_dimension(warehouse, MANUFACTURER, checked.where(violation.isNull())),
+            lambda: extend_dimension(warehouse, LOCATION, checked.where(violation.isNull())),
+        )
+        for dimension in (MANUFACTURER, LOCATION):
+            facts = with_foreign_key(facts, dimension, warehouse.members(dimension).read())
+        warehouse.staging.replace(facts)
+    return footprint
+
+
+def publish(warehouse: Warehouse, footprint: Footprint | None = None) -> None:
     """Append the staged facts that the fact table lacks, then empty staging.
 
+    Only their months of the fact table are read; ``footprint`` spares looking for those again.
     Staged ids run from 1, so adding the last fact id gives new ids without another sort.
     """
     staged = warehouse.staging.read()
-    count, period, _ = side_by_side(
-        warehouse.spark, staged.count, lambda: period_of(staged), warehouse.facts.last_id
-    )
-    if count:
-        unpublished = absent_from(staged, warehouse.facts.read(period), THEFT_KEY)
-        fact_id = F.col("id") + warehouse.facts.reserve_ids(count)
+    footprint = footprint or Footprint.of(staged)
+    if footprint.count:
+        unpublished = absent_from(staged, warehouse.facts.read_around(footprint), THEFT_KEY)
+        fact_id = F.col("id") + warehouse.facts.reserve_ids(footprint.count)
         warehouse.facts.append(unpublished.withColumn("id", fact_id))
     warehouse.staging.clear()
 
 
 def load_star(warehouse: Warehouse, landed: DataFrame, strict: bool = False) -> None:
     """Stage and publish some landed rows."""
-    stage(warehouse, landed, strict)
-    publish(warehouse)
+    publish(warehouse, _stage(warehouse, landed, strict))
 
 
-def load_unpublished(
-    warehouse: Warehouse, landed: DataFrame, period: Period, strict: bool = False
-) -> None:
-    """Load just those landed rows of a period that have no fact yet.
+def load_unpublished(warehouse: Warehouse, landed: DataFrame, strict: bool = False) -> None:
+    """Load just those of some landed rows that have no fact yet.
 
     They are found on their keys alone, so the wide rows of published thefts stay where they are.
     """
     keys = landed.select("id", *THEFT_KEY)
-    ids = absent_from(keys, warehouse.facts.read(period), THEFT_KEY).select("id")
+    ids = absent_from(keys, warehouse.facts.read_around(Footprint.of(keys)), THEFT_KEY).select("id")
     with materialized(ids, "unpublished-ids") as unpublished:
+        if unpublished.isEmpty():
+            return
         with materialized(landed.join(unpublished, "id", "left_semi"), "unpublished") as rows:
             load_star(warehouse, rows, strict)
 
@@ -110,16 +134,16 @@ def load_unpublished(
 def load_late(warehouse: Warehouse, strict: bool = False) -> None:
     """Publish the landed rows that the high-water mark has passed without a fact."""
     passed = Period(until=high_water_mark(warehouse.ledger.read()))
-    load_unpublished(warehouse, warehouse.landing.read(passed), passed, strict)
+    load_unpublished(warehouse, warehouse.landing.read(passed), strict)
 
 
-def record(warehouse: Warehouse, window: Period) -> None:
-    """Enter one loaded window in the ledger, which may advance the high-water mark."""
+def record(warehouse: Warehouse, window: Period, success: bool = True) -> None:
+    """Enter one load in the ledger. Only a successful one can advance the high-water mark."""
     entry = {
         "id": F.lit(warehouse.ledger.reserve_ids(1) + 1),
         "loaded_from": F.lit(window.since),
         "loaded_until": F.lit(window.until),
-        "success": F.lit(True),
+        "success": F.lit(success),
     }
     warehouse.ledger.append(warehouse.spark.range(1, numPartitions=1).withColumns(entry))
 

@@ -34,6 +34,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files at any depth in the folder, and their total bytes."""
+        summary = self._fs.getContentSummary(self._to_path(self.path))
+        return summary.getFileCount(), summary.getLength()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small new file. An existing file is an error and is left as it is."""
         stream = self._fs.create(self._to_path(f"{self.path}/{name}"), False)

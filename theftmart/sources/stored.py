@@ -2,15 +2,17 @@
 
 A table's rows lie in its newest complete version folder, such as ``fact_bike/v0000000002``.
 Replacing the rows writes the next folder, so a job can rewrite a table that it is reading, and a
-failed rewrite changes nothing. Files from earlier runs are never deleted.
+failed rewrite changes nothing. In a table partitioned by month, single months are replaced in the
+same way: each lies in the newest complete revision that has it, such as
+``fact_bike/v0000000002/revision=3/event_month=202106``. Files from earlier runs are never deleted.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import secrets
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -18,22 +20,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from theftmart.functions.dates import utc_day
 from theftmart.functions.periods import ALL_TIME, Period
 from theftmart.operators.joins import absent_from
+from theftmart.operators.months import MONTH, UNDATED, Footprint, event_month, overlaps
 from theftmart.operators.ordered import number_rows
 from theftmart.operators.sizing import is_small
 from theftmart.session import side_by_side
 from theftmart.sources.folders import Folder
 
-# Written last into a version folder. It holds the table's columns as DDL.
+FILE_BYTES = 128 * 1024 * 1024
+
+# Written last into a version or revision folder. It holds the table's columns as DDL.
 _COMPLETE = "_SCHEMA"
 # Hadoop commits all finished tasks that it finds under a write's attempt number. With the default
 # number, those of a killed job would be published along with the rows of its retry.
 _ATTEMPT = "mapreduce.job.application.attempt.id"
-_MONTH = "event_month"
-# Times outside these years share the first or the last month, which bounds the folder count.
-_PARTITIONED = Period.of_years(2000, 2099)
+_REVISION, _PORTION = "revision", "portion"
 
 
 class Bookmark:
@@ -81,7 +83,7 @@ class StoredTable:
         self._inherited = inherited
         self._ids_in_use = ids_in_use
         self._last_id = Bookmark(folder / "_last_id")
-        self._own_versions: list[Folder] = []
+        self._made: set[str] = set()
         self._sql_name: str | None = None
 
     @property
@@ -92,37 +94,53 @@ class StoredTable:
     def create(self) -> None:
         """Create the table unless it exists."""
         if self._version() is None:
-            self._complete(self._version_folder(0))
+            self._complete(self._new(self._version_folder(0)))
 
     def register(self, sql_name: str) -> None:
-        """Show the table in Spark's catalog, where it follows this object's later writes."""
-        if self._inherited is not None and not self._version():
+        """Show the table in Spark's catalog, where it follows this object's later writes.
+
+        A table that is partitioned by month has the further column ``event_month`` there.
+        """
+        if self._inherits():
             raise ValueError(f"{sql_name} would lack its inherited rows; take them over first")
         self.create()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {sql_name} ({self.schema.toDDL()}) USING parquet "
-            "OPTIONS (recursiveFileLookup 'true') LOCATION :folder",
-            {"folder": self.location},
-        )
-        described = self.spark.sql(f"DESCRIBE EXTENDED {sql_name} AS JSON").first()[0]
-        found = Folder(self.spark, unquote(json.loads(described)["location"])).path
-        if not found.startswith(f"{self._folder.path}/"):
-            raise ValueError(f"{sql_name} already names another table, at {found}")
+        if self.spark.catalog.tableExists(sql_name):
+            described = self.spark.sql(f"DESCRIBE EXTENDED {sql_name} AS JSON").first()[0]
+            found = Folder(self.spark, unquote(json.loads(described)["location"])).path
+            if not found.startswith(f"{self._folder.path}/"):
+                raise ValueError(f"{sql_name} already names another table, at {found}")
         self._sql_name = sql_name
         self._refresh_catalog()
 
-    def read(self, period: Period = ALL_TIME) -> DataFrame:
-        """The rows as they are now; later writes don't show. Other months are not even listed."""
-        version = self._version() or 0
-        paths = self._data_paths(self._version_folder(version), period)
-        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
-        if self._inherited is not None and version == 0:
-            rows = rows.unionByName(self._inherited, allowMissingColumns=True)
+    def read(self, period: Period = ALL_TIME, months: Collection[int] | None = None) -> DataFrame:
+        """The rows of a period, in all or some ``months``. Other months' files are not even listed.
+
+        They are the rows as of now; later writes don't show.
+        """
+        paths = [
+            folder.path
+            for month, folder in self._data_folders().items()
+            if not self._by_month or overlaps(month, period) and (months is None or month in months)
+        ]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*paths) if paths else self._no_rows()
+        if self._inherits():
+            inherited = self._inherited
+            if months is not None:
+                inherited = inherited.where(_month_among(months))
+            if rewritten := self._revisions():
+                inherited = inherited.where(~_month_among(rewritten))
+            rows = rows.unionByName(inherited, allowMissingColumns=True)
         return rows if period == ALL_TIME else rows.where(period.holds())
 
-    def append(self, rows: DataFrame) -> None:
+    def read_around(self, batch: Footprint) -> DataFrame:
+        """The rows that can have the time of a row of the batch."""
+        return self.read(batch.period, batch.months)
+
+    def append(self, rows: DataFrame, apart_by: Column | None = None) -> None:
+        """Add rows. Those that differ in ``apart_by`` go to different files."""
         self.create()
-        self._write(rows, self.location)
+        self._write(rows, self.location, self._revisions(), apart_by=apart_by)
         self._refresh_catalog()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -145,12 +163,70 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Swap the table's rows for others, which may be computed from them."""
         folder = self._next_version()
-        self._write(rows, folder.path)
+        self._write(rows, folder.path, {})
         self._complete(folder)
 
-    def compact(self) -> None:
-        """Rewrite the many small files that frequent appends leave as few large ones."""
-        self.replace(self.read().hint("rebalance"))
+    def replace_months(
+        self, months: Collection[int], rows: DataFrame, files: Mapping[int, int] | None = None
+    ) -> None:
+        """Swap the rows of some months for ``rows``, all or nothing. Other months stay in place.
+
+        ``files`` may say into how many files each month goes at most.
+        """
+        if not months:
+            return
+        self.create()
+        version = self._version_folder(self._version())
+        number = max(_numbered(version, _REVISION), default=0) + 1
+        revision = self._new(version / f"{_REVISION}={number}")
+        for month in months:
+            (revision / f"{MONTH}={month}").create()
+        stray = F.raise_error(F.lit("a row lies outside the months that are being replaced"))
+        rows = rows.where(F.when(_month_among(months), True).otherwise(stray))
+        self._write(rows, version.path, dict.fromkeys(months, number), files=files)
+        self._complete(revision)
+
+    def update(self, changed: DataFrame) -> None:
+        """Put rows in place of those with the same ``id`` and time, rewriting just their months.
+
+        ``changed`` is read several times, so materialize it if it is costly.
+        """
+        months = Footprint.of(changed).months
+        others = absent_from(self.read(months=months), changed, ["id"])
+        self.replace_months(months, others.unionByName(changed.select(self.schema.names)))
+
+    def usage(self) -> dict[int, tuple[int, int]]:
+        """The number of files, and their bytes, in each month of a table that has months."""
+        return {month: folder.usage() for month, folder in self._data_folders().items()}
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge small files towards ``file_bytes``, where they average less than half of that."""
+        if self._inherits():
+            self.replace(self.read().hint("rebalance"))
+        # Merged files take less room, so once in a while they can be merged further.
+        while files := self._crowded(file_bytes):
+            if self._by_month:
+                self.replace_months(files, self.read(months=files), files)
+            else:
+                self.replace(self.read().repartition(files[UNDATED]))
+        self.free_superseded()
+
+    def superseded(self) -> list[Folder]:
+        """The folders that hold only rows which the table no longer reads."""
+        current = self._version()
+        folders = [self._version_folder(old) for old in self._versions() if old != current]
+        in_use = {folder.path for folder in self._data_folders().values()}
+        for revision in _numbered(self._version_folder(current or 0), _REVISION).values():
+            folders += _numbered(revision, MONTH).values()
+        return [folder for folder in folders if folder.path not in in_use]
+
+    def free_superseded(self) -> None:
+        """Remove those :meth:`superseded` folders that this object made. Earlier reads end here."""
+        made = tuple(f"{path}/" for path in self._made)
+        for folder in self.superseded():
+            if f"{folder.path}/".startswith(made):
+                folder.remove()
+                self._made.discard(folder.path)
 
     def take_over(self, rows: DataFrame) -> None:
         """Copy in rows that already have ids, all or nothing, unless the table has rows."""
@@ -159,10 +235,8 @@ class StoredTable:
 
     def clear(self) -> None:
         """Leave the table empty with its schema, and free the versions this object wrote."""
-        superseded, self._own_versions = self._own_versions, []
         self._complete(self._next_version())
-        for folder in superseded:
-            folder.remove()
+        self.free_superseded()
 
     def last_id(self) -> int:
         """The greatest id given out so far. Only a table's very first call has to scan it."""
@@ -173,9 +247,8 @@ class StoredTable:
         return last
 
     def skip_used_ids(self) -> None:
-        """Go on above the ids that were taken over, if the table has given out ids before."""
-        if self._last_id.value() is not None:
-            self._last_id.advance(self._greatest_id())
+        """Go on above the ids that were taken over, so that no later load has to look for them."""
+        self._last_id.advance(self._greatest_id())
 
     def reserve_ids(self, count: int) -> int:
         """Reserve the ``count`` ids above the returned one. A failed write leaves them unused."""
@@ -194,22 +267,63 @@ class StoredTable:
             ids = ids.union(self._ids_in_use().toDF("id").where(F.col("id") < 2**62))
         return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        path: str,
+        revisions: Mapping[int, int],
+        *,
+        apart_by: Column | None = None,
+        files: Mapping[int, int] | None = None,
+    ) -> None:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        writer = rows.write
+        folders = {}
         if self._by_month:
-            # Rebalancing splits a crowded month over many tasks, and keeps a quiet one whole.
-            by_month = rows.withColumn(_MONTH, _month_column()).hint("rebalance", _MONTH)
-            writer = by_month.sortWithinPartitions(_MONTH, "occurred_at").write.partitionBy(_MONTH)
-        writer.option(_ATTEMPT, secrets.randbelow(2**31)).parquet(path, mode="append")
-
-    def _data_paths(self, folder: Folder, period: Period) -> list[str]:
-        names = [name for name in folder.names() if not name.startswith(("_", "."))]
+            folders = {_REVISION: _by_month(revisions, default=0), MONTH: event_month()}
+        if apart_by is not None:
+            folders[_PORTION] = apart_by
+        if folders:
+            rows = rows.withColumns(folders)
+            if files:
+                piece = F.pmod(F.xxhash64(*self.schema.names), _by_month(files, default=1))
+                rows = rows.repartition(MONTH, piece)
+            else:
+                # Rebalancing splits a crowded month over many tasks, and keeps a quiet one whole.
+                rows = rows.hint("rebalance", *folders)
+            rows = rows.sortWithinPartitions(*folders, "occurred_at")
+        writer = rows.write.option(_ATTEMPT, secrets.randbelow(2**31))
+        writer.parquet(path, mode="append", partitionBy=list(folders))
+
+    def _inherits(self) -> bool:
+        return self._inherited is not None and not self._version()
+
+    def _complete_revisions(self) -> dict[int, Folder]:
+        found = _numbered(self._version_folder(self._version() or 0), _REVISION)
+        return {n: folder for n, folder in found.items() if n == 0 or (folder / _COMPLETE).exists()}
+
+    def _revisions(self) -> dict[int, int]:
+        """The current revision of each month that has been replaced."""
+        later = ((n, folder) for n, folder in self._complete_revisions().items() if n)
+        return {month: n for n, folder in later for month in _numbered(folder, MONTH)}
+
+    def _data_folders(self) -> dict[int, Folder]:
         if not self._by_month:
-            return [folder.path] if names else []
-        first = _month_of(_PARTITIONED.since if period.since is None else period.since)
-        last = _month_of(_PARTITIONED.until if period.until is None else period.until - 1)
-        return [(folder / name).path for name in names if first <= int(name[-6:]) <= last]
+            version = self._version_folder(self._version() or 0)
+            return {UNDATED: version} if _data_names(version) else {}
+        folders = {}
+        for revision in self._complete_revisions().values():
+            folders |= _numbered(revision, MONTH)
+        return folders
+
+    def _crowded(self, file_bytes: int) -> dict[int, int]:
+        """The months with too many files, and how many each should have."""
+        crowded = {}
+        for month, folder in self._data_folders().items():
+            files, size = folder.usage()
+            files = files if self._by_month else len(_data_names(folder))
+            if files > max(math.ceil(2 * size / file_bytes), 1):
+                crowded[month] = math.ceil(size / file_bytes)
+        return crowded
 
     def _versions(self) -> list[int]:
         return [int(name[1:]) for name in self._folder.names() if name.startswith("v")]
@@ -224,8 +338,11 @@ class StoredTable:
         return self._folder / f"v{version:010d}"
 
     def _next_version(self) -> Folder:
-        folder = self._version_folder(max(self._versions(), default=0) + 1)
-        self._own_versions.append(folder)
+        return self._new(self._version_folder(max(self._versions(), default=0) + 1))
+
+    def _new(self, folder: Folder) -> Folder:
+        if not folder.exists():
+            self._made.add(folder.path)
         return folder
 
     def _complete(self, folder: Folder) -> None:
@@ -233,18 +350,41 @@ class StoredTable:
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:
-        if self._sql_name:
-            statement = f"ALTER TABLE {self._sql_name} SET LOCATION :folder"
-            self.spark.sql(statement, {"folder": self.location})
+        if not self._sql_name:
+            return
+        name, sql, at = self._sql_name, self.spark.sql, {"folder": self.location}
+        partitioned = f"PARTITIONED BY ({MONTH} INT)" if self._by_month else ""
+        definition = f"({self.schema.toDDL()}) USING parquet {partitioned} LOCATION :folder"
+        sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}", at)
+        sql(f"ALTER TABLE {name} SET LOCATION :folder", at)
+        if not self._by_month:
+            return
+        # The table is external, so the catalog only forgets partitions and leaves their files.
+        sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if listed := [f"PARTITION ({row[0]})" for row in sql(f"SHOW PARTITIONS {name}").collect()]:
+            sql(f"ALTER TABLE {name} DROP {', '.join(listed)}")
+        if folders := self._data_folders():
+            added = " ".join(f"PARTITION ({MONTH} = {month}) LOCATION ?" for month in folders)
+            sql(f"ALTER TABLE {name} ADD {added}", [folder.path for folder in folders.values()])
+
+
+def _numbered(folder: Folder, column: str) -> dict[int, Folder]:
+    """The subfolders named ``<column>=<number>``, in rising order."""
+    numbers = (name.removeprefix(f"{column}=") for name in folder.names())
+    return {n: folder / f"{column}={n}" for n in sorted(map(int, filter(str.isdigit, numbers)))}
+
+
+def _data_names(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
-def _month_of(seconds: int) -> int:
-    clamped = min(max(seconds, _PARTITIONED.since), _PARTITIONED.until - 1)
-    time = datetime.fromtimestamp(clamped, UTC)
-    return time.year * 100 + time.month
+def _month_among(months: Collection[int]) -> Column:
+    listed = F.expr(f"CAST(array({', '.join(map(str, months))}) AS ARRAY<INT>)")
+    return F.array_contains(listed, event_month())
 
 
-def _month_column() -> Column:
-    since, last = F.lit(_PARTITIONED.since), F.lit(_PARTITIONED.until - 1)
-    day = utc_day(F.least(F.greatest("occurred_at", since), last))
-    return F.year(day) * 100 + F.month(day)
+def _by_month(values: Mapping[int, int], default: int) -> Column:
+    if not values:
+        return F.lit(default)
+    entries = ", ".join(f"{month}, {value}" for month, value in values.items())
+    return F.coalesce(F.expr(f"map({entries})")[event_month()], F.lit(default))

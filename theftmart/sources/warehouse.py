@@ -51,6 +51,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.tables: dict[str, StoredTable] = {}
         self._inherited = inherited or {}
+        self._covered: dict[frozenset[str], Period] = {}
 
         self.landing = self._table("source.bikes", schemas.LANDING, by_month=True)
         self.ledger = self._table("source.transactions", schemas.LEDGER)
@@ -61,7 +62,9 @@ class Warehouse:
         self.locations = self._dimension(LOCATION, schemas.DIM_LOCATION)
 
         self.rejected_reports = self._quarantine("reports", schemas.INCIDENTS, reason=TEXT)
-        self.rejected_raw_reports = self._quarantine("raw", schemas.PAGE_REPORTS, reason=TEXT)
+        self.rejected_raw_reports = self._quarantine(
+            "raw", schemas.PAGE_REPORTS, absent_keys=TEXT, reason=TEXT
+        )
         self.unreadable_pages = self._quarantine("pages", schemas.FEED_PAGES, status=TEXT)
         self.unloadable = self._quarantine("bikes", schemas.LANDING, violation=TEXT)
         self.removed_facts = self._quarantine("fact_bike", schemas.FACTS)
@@ -83,10 +86,13 @@ class Warehouse:
         """The same warehouse as a new process would find it."""
         return Warehouse(self.spark, self.root.path, self._inherited)
 
-    def initialise(self) -> Warehouse:
-        """Create the layers and tables that are missing, and seed the calendar if it is empty."""
+    def create_tables(self) -> None:
         for table in self.tables.values():
             table.create()
+
+    def initialise(self) -> Warehouse:
+        """Create the layers and tables that are missing, and seed the calendar if it is empty."""
+        self.create_tables()
         if self.calendar.read().isEmpty():
             self.calendar.append(build_calendar(self.spark))
         return self
@@ -95,7 +101,7 @@ class Warehouse:
         """Copy an export into those of its tables that have no rows yet."""
         copies = (partial(self.tables[name].take_over, rows) for name, rows in export.items())
         side_by_side(self.spark, *copies)
-        side_by_side(self.spark, *(self.tables[name].skip_used_ids for name in export))
+        side_by_side(self.spark, *(self.tables[name].skip_used_ids for name in EXPORTED.values()))
 
     def register(self, prefix: str = "") -> None:
         """Show the layers as schemas in Spark's catalog, as in ``<prefix>prod.fact_bike``."""
@@ -106,7 +112,12 @@ class Warehouse:
             table.register(prefix + name)
 
     def calendar_period(self) -> Period:
-        return covered_period(self.calendar.read())
+        """The time that the calendar covers. It is read again only once its files have changed."""
+        days = self.calendar.read()
+        files = frozenset(days.inputFiles())
+        if files not in self._covered:
+            self._covered = {files: covered_period(days)}
+        return self._covered[files]
 
     def members(self, dimension: Dimension) -> StoredTable:
         return self.tables[f"prod.dim_{dimension.name}"]

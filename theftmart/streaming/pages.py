@@ -1,24 +1,19 @@
-"""Streams of raw feed pages: decode them, and pair their reports with detail responses.
-
-Both jobs use Spark's file sink, whose log makes each batch's files appear exactly once.
-"""
-
-from datetime import datetime
+"""Streams of raw feed pages: decode them, and pair their reports with detail responses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from theftmart import sql_rules as rules
-from theftmart.functions.dates import MICROS, epoch_micros, instant
-from theftmart.operators.joins import absent_from, every_salt, salt_of_row
-from theftmart.operators.sizing import KeyProfile, profile_keys
+from theftmart.functions.dates import MICROS, epoch_micros, epoch_seconds
+from theftmart.operators.joins import absent_from, lookup_join
+from theftmart.operators.months import Footprint
 from theftmart.schemas import FEED_PAGES, INT, LONG, PAGE_REPORTS, TEXT, columns
 from theftmart.session import side_by_side
 from theftmart.sources.feed import UNREADABLE, decode_pages, page_reports
 from theftmart.sources.folders import Folder
 from theftmart.sources.lookups import BIKE_RESPONSE, HTTP_OK
-from theftmart.sources.scratch import new_folder
+from theftmart.sources.scratch import materialized, new_folder
 from theftmart.sources.stored import StoredTable
 from theftmart.sources.tables import read_table, read_tables
 from theftmart.streaming.running import Replay, deliveries_for, run_replay
@@ -28,7 +23,10 @@ _REPORT_KEY = ["page_id", "position"]
 
 
 class DecodedFeed:
-    """A table of decoded reports, with the unreadable pages in partitions of their own."""
+    """A table of decoded reports, with the unreadable pages in partitions of their own.
+
+    It uses Spark's file sink, whose log makes each batch's files appear exactly once.
+    """
 
     _SCHEMA = columns(PAGE_REPORTS, body=TEXT, status=TEXT)
 
@@ -68,89 +66,77 @@ SELECT page_id, position, id, title, type, occurred_at, api_url, lat, lon FROM p
 class DetailAnswers:
     """A table that pairs each report with the detail responses fetched soon after its page.
 
-    A report without one gets a row with a null ``response_id``. ``wait`` is how many seconds a
-    response may take, and ``disorder`` how many seconds either stream may be out of order.
+    ``wait`` is how many seconds a response may take. The table holds each report and each response
+    as a row by itself, next to the pairs, and that is the job's only state. There is no watermark,
+    so no row is too late: after every batch, the result is the join of all that has arrived.
     """
 
-    def __init__(self, spark: SparkSession, path: str, wait: int = 3_600, disorder: int = 60):
-        self._spark, self._wait, self._disorder = spark, wait, disorder
-        self._settled = f"{path}/settled"
-        self._left_waiting = StoredTable(spark, Folder(spark, f"{path}/left_waiting"), ANSWERS)
-
-    def follow(self, pages: DataFrame, responses: DataFrame, urls: KeyProfile) -> DataStreamWriter:
-        """The job that joins the two streams. Watermarks keep its state to about one ``wait``.
-
-        The reports of very common URLs are dealt over several tasks, according to a
-        :func:`profile_urls` that must stay the same for as long as the checkpoint is used. The
-        time slot in the join key spares a report the comparison with responses of other hours; a
-        response can answer a page of its own slot or of the one before.
-        """
-        fetched = instant("fetched_at")
-        slot = F.floor(F.unix_seconds(fetched) / self._wait)
-        asked = _requests(pages).withColumns(
-            {"at": fetched, "slot": slot, "salt": salt_of_row(urls, _REPORT_KEY)}
-        )
+    # ``occurred_at`` is the second of the fetch, by which the table is partitioned and sorted.
+    _SCHEMA = columns(ANSWERS, occurred_at=LONG, fetched_micros=LONG, batch_id=LONG)
+    _IS_REPORT, _IS_RESPONSE = "response_id IS NULL", "page_id IS NULL"
+
+    def __init__(self, spark: SparkSession, path: str, wait: int = 3_600):
+        self._table = StoredTable(spark, Folder(spark, path), self._SCHEMA, by_month=True)
+        self._wait = wait
+
+    def follow(self, pages: DataFrame, responses: DataFrame) -> DataStreamWriter:
+        """The job that joins the two streams. One table belongs to one checkpoint."""
+        asked = page_reports(pages).select(*_REPORT_KEY, "fetched_at", "source.api_url")
         is_detail = (F.col("kind") == BIKE_RESPONSE.name) & (F.col("status") == HTTP_OK)
-        answered = (
-            responses.where(is_detail)
-            .withColumns({"api_url": F.col("request"), "at": fetched})
-            .withColumn("slot", F.explode(F.array(slot, slot - 1)))
-            .select("response_id", "api_url", "at", "slot", every_salt(urls).alias("salt"))
+        answered = responses.where(is_detail).selectExpr(
+            "response_id", "fetched_at", "request AS api_url"
         )
-        answers = F.expr(f"""
-            a.api_url = q.api_url AND a.slot = q.slot AND a.salt = q.salt
-            AND a.at >= q.at AND a.at <= q.at + INTERVAL {self._wait} SECONDS""")
-        lateness = f"{self._disorder} seconds"
-        joined = (
-            asked.withWatermark("at", lateness)
-            .alias("q")
-            .join(answered.withWatermark("at", lateness).alias("a"), answers, "left")
-            .select(*_REPORT_KEY, "response_id", "q.api_url")
+        arrived = asked.unionByName(answered, allowMissingColumns=True).select(
+            *ANSWERS.names,
+            epoch_seconds("fetched_at").alias("occurred_at"),
+            epoch_micros("fetched_at").alias("fetched_micros"),
         )
-        return joined.writeStream.format("parquet").option("path", self._settled)
-
-    def close(self, pages: DataFrame, finished: StreamingQuery) -> None:
-        """Once both streams have ended, store the reports that were still waiting as unanswered.
-
-        The join gives a report up only when the watermark passes it, and now it never will.
-        """
-        progress = finished.lastProgress
-        if progress and (watermark := progress["eventTime"].get("watermark")):
-            settled_until = datetime.fromisoformat(watermark).timestamp() - self._wait - 1
-            pages = pages.where(epoch_micros("fetched_at") >= int(settled_until * MICROS))
-        waiting = absent_from(_requests(pages), self._read_settled(), _REPORT_KEY)
-        self._left_waiting.replace(waiting.withColumn("response_id", F.lit(None).cast(LONG)))
+        return arrived.where("api_url IS NOT NULL").writeStream.foreachBatch(self._take_in)
 
     def read(self) -> DataFrame:
-        return self._read_settled().union(self._left_waiting.read())
-
-    def _read_settled(self) -> DataFrame:
-        return self._spark.read.schema(ANSWERS).parquet(self._settled)
-
-
-def profile_urls(past_pages: DataFrame) -> KeyProfile:
-    """Find the detail URLs that a great many reports share."""
-    return profile_keys(_requests(past_pages), ["api_url"])
-
-
-def _requests(pages: DataFrame) -> DataFrame:
-    reports = page_reports(pages).select("page_id", "position", "fetched_at", "source.api_url")
-    return reports.where("api_url IS NOT NULL")
+        """The pairs, and a row with a null ``response_id`` for each report that has none so far."""
+        rows = self._table.read().where(f"NOT {self._IS_RESPONSE}").select(ANSWERS.names)
+        pairs = rows.where(f"NOT {self._IS_REPORT}")
+        return pairs.unionByName(absent_from(rows.where(self._IS_REPORT), pairs, _REPORT_KEY))
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, and the pairs they make among themselves and with old rows."""
+        with materialized(batch, "arrived") as new:
+            nearby = self._table.read_around(Footprint.of(new, margin=self._wait + 1))
+            old = nearby.where(F.col("batch_id") < batch_id).drop("batch_id")
+            rows = new.union(self._pairs(new, old.union(new))).union(self._pairs(old, new))
+            begun = nearby.where(F.col("batch_id") == batch_id).drop("batch_id")
+            missing = rows if begun.isEmpty() else rows.subtract(begun)
+            self._table.append(missing.withColumn("batch_id", F.lit(batch_id)))
+
+    def _pairs(self, asking: DataFrame, answering: DataFrame) -> DataFrame:
+        """Join on URL and time slot. A response answers pages of its own slot or the one before."""
+        slot = F.floor(F.col("occurred_at") / self._wait)
+        reports = asking.where(self._IS_REPORT).drop("response_id").withColumn("slot", slot)
+        responses = answering.where(self._IS_RESPONSE).select(
+            "api_url",
+            F.explode(F.array(slot, slot - 1)).alias("slot"),
+            "response_id",
+            F.col("fetched_micros").alias("answered_micros"),
+        )
+        paired = lookup_join(
+            reports, responses, ["api_url", "slot"], spread_by=_REPORT_KEY, how="inner", fanout=2
+        )
+        delay = F.col("answered_micros") - F.col("fetched_micros")
+        return paired.where(delay.between(0, self._wait * MICROS)).select(asking.columns)
 
 
 def stream_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pages and responses, and return each report's answers, or that it got none."""
     pages, responses = read_tables(spark, data_dir, "feed_pages", "lookup_responses")
     in_time, deliveries = epoch_micros("fetched_at"), deliveries_for(pages, responses)
-    asked, answered, urls = side_by_side(
+    asked, answered = side_by_side(
         spark,
         lambda: Replay(pages, in_time, deliveries=deliveries),
         lambda: Replay(responses, in_time, deliveries=deliveries),
-        lambda: profile_urls(pages),
     )
     answers = DetailAnswers(spark, new_folder(spark, "detail-answers"))
-    finished = run_replay(answers.follow(asked.stream, answered.stream, urls), [asked, answered])
-    answers.close(pages, finished)
+    run_replay(answers.follow(asked.stream, answered.stream), [asked, answered])
     return answers.read()
 
 

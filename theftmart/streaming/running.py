@@ -16,8 +16,6 @@ _DELIVERY_BYTES_PER_CORE = 256 * 1024 * 1024
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 1024 * 1024
-# The state of this much Parquet input per core still fits in the executors' heap.
-_HEAP_BYTES_PER_CORE = 16 * 1024 * 1024
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,20 +26,16 @@ _STATE_ON_DISK = {
 
 
 def start(
-    spark: SparkSession,
-    job: DataStreamWriter,
-    checkpoint: str,
-    every: str | None = None,
-    large_state: bool = True,
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint.
 
     It runs at the interval ``every``, such as ``"1 minute"``. Without one, it works off what has
-    arrived and stops. A ``large_state`` is kept in RocksDB, unless the session says otherwise.
+    arrived and stops. Its state is kept in RocksDB, unless the session says otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     state = {name: spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
-    with changed_settings(spark, state if large_state else {}):
+    with changed_settings(spark, state):
         return job.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
@@ -90,19 +84,18 @@ class Replay:
 def run_replay(job: DataStreamWriter, replays: Sequence[Replay]) -> StreamingQuery:
     """Run a job on each delivery in turn. It stops after each, and resumes from its checkpoint.
 
-    Spark never merges a stream's state partitions, so a small table starts with fewer of them,
-    and keeps its state in memory. The delivered files are removed at the end.
+    Spark never merges a stream's state partitions, so a small table starts with fewer of them.
+    The delivered files are removed at the end.
     """
     spark = replays[0].stream.sparkSession
     checkpoint = new_folder(spark, "stream-progress")
     size = sum(replay.size for replay in replays)
     partitions = min(1 + size // _BYTES_PER_PARTITION, int(spark.conf.get(_PARTITIONS)))
-    large_state = size > _HEAP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     for number in range(max(replay.deliveries for replay in replays)):
         for replay in replays:
             replay.deliver(number)
         with changed_settings(spark, {_PARTITIONS: partitions}):
-            query = start(spark, job, checkpoint, large_state=large_state)
+            query = start(spark, job, checkpoint)
         query.awaitTermination()
     for replay in replays:
         release(spark, replay.scratch_path)

@@ -19,7 +19,7 @@ class UpsertTable:
 
     A batch appends just its changed rows, so its cost doesn't grow with the table. They hold whole
     values and not increments, so a batch that runs twice does no harm. Every ``compact_every``
-    batches the superseded rows are left behind in a rewrite. One table belongs to one checkpoint.
+    batches the superseded rows are dropped in a rewrite. One table belongs to one checkpoint.
     """
 
     def __init__(
@@ -40,9 +40,13 @@ class UpsertTable:
         return self._latest(before_batch).select(self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % self._compact_every == 0:
+        is_due = batch_id and batch_id % self._compact_every == 0
+        if is_due:
             self._changes.replace(self._latest(before_batch=batch_id))
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id)))
+        if is_due:
+            # Not sooner, since the rows may have been computed from the old files.
+            self._changes.free_superseded()
 
     def _latest(self, before_batch: int | None) -> DataFrame:
         changes = self._changes.read()
