@@ -47,6 +47,19 @@ def lookup_join(
     if fanout > 1:
         # Spark would go by the size before the explode, and might broadcast after all.
         lookup = lookup.hint("merge")
+    return salted_join(rows, lookup, on, keys, spread_by=spread_by, how=how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    keys: KeyProfile,
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """The shuffled form of :func:`lookup_join`, given the profile of the rows' ``keys``."""
     if keys.is_hot is None:
         return rows.join(lookup, on, how)
     dealt = rows.withColumn(_SALT, salt_of_row(keys, spread_by))
