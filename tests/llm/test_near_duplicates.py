@@ -74,6 +74,13 @@ def test_families_chains_and_boilerplate_when_nothing_can_be_broadcast(spark, no
     assert len(set(expected[-6:])) == 5
 
 
+def test_links_that_no_leader_has_are_found_over_several_turns(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PROBES_AT_ONCE", 2)
+    texts = ["ba de fi go hu " * times for times in (20, 24, 29, 35, 42, 51, 62, 90)]
+    found = near_duplicates.near_duplicate_classes(made_up.documents(spark, [*enumerate(texts)]))
+    assert values_of(found, "doc_id", "class_id") == [*enumerate([0] * 7 + [7])]
+
+
 def test_one_unchanged_row_of_each_class_of_odd_rows_stays(spark):
     docs = made_up.odd_documents(spark)
     kept = near_duplicates.drop_near_duplicates(docs)

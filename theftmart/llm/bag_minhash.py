@@ -26,10 +26,7 @@ from theftmart.llm.arrays import (
     runs_of,
     window_hashes,
 )
-from theftmart.llm.texts import TextBlock, chunks, lists_of, map_texts, strings_of, struct_of
-
-# A stored signature keeps this many bytes of each slot.
-SLOT_BYTES = 2
+from theftmart.llm.texts import TextBlock, chunks, lists_of, map_texts, struct_of
 
 _NEVER = np.iinfo(np.int64).max
 # Time is counted in whole ticks, so that no rounding depends on how points are batched.
@@ -57,9 +54,7 @@ def shingle_bags(texts: Sequence[str], width: int) -> list[np.ndarray]:
 
 def signatures(bags: Sequence[np.ndarray], slots: int) -> np.ndarray:
     """For each bag, the time of the earliest point in each slot."""
-    runs = [runs_of(bag) for bag in bags]
-    shingles = np.concatenate([bag[starts] for bag, (starts, _) in zip(bags, runs)])
-    weights = np.concatenate([lengths for _, lengths in runs])
+    counts, shingles, weights = _weighted(bags)
 
     # The units 1, 2, 3-4, 5-8 and so on are subtrees, each one process at their joint rate.
     subtrees = np.frexp(weights - 1)[1] + 1
@@ -67,7 +62,7 @@ def signatures(bags: Sequence[np.ndarray], slots: int) -> np.ndarray:
     below = (1 << depth) >> 1
     rate, reach = np.maximum(below, 1), weights.repeat(subtrees) - below
     seed = combine(shingles.repeat(subtrees), depth)
-    bag = owners_of([len(starts) for starts, _ in runs]).repeat(subtrees)
+    bag = owners_of(counts).repeat(subtrees)
 
     earliest = np.full((len(bags), slots), _NEVER)
     clock, drawn = np.zeros(len(seed), np.int64), 0
@@ -81,8 +76,8 @@ def signatures(bags: Sequence[np.ndarray], slots: int) -> np.ndarray:
             times = times.cumsum(0)
         slot = (bits & 0xFFFFFF).view(np.int64) * slots >> 24
         # Fair coins lead a point down its subtree to one unit, which the weight may not reach.
-        counts = mix(bits).view(np.int64) & (rate - 1) < reach
-        np.minimum.at(earliest.ravel(), (bag * slots + slot)[counts], times[counts])
+        reached = mix(bits).view(np.int64) & (rate - 1) < reach
+        np.minimum.at(earliest.ravel(), (bag * slots + slot)[reached], times[reached])
 
         live = np.flatnonzero(times[-1] < earliest.max(1)[bag])
         seed, bag, rate, reach, clock = (own[live] for own in (seed, bag, rate, reach, times[-1]))
@@ -90,29 +85,29 @@ def signatures(bags: Sequence[np.ndarray], slots: int) -> np.ndarray:
     return earliest
 
 
-def sketch(text: Column | str, width: int, slots: int) -> Column:
-    """A struct of the bag's total ``weight`` and its ``signature``."""
+def sketch(text: Column | str, width: int, bands: int, band_slots: int) -> Column:
+    """A struct of the bag's total ``weight``, and the hashes of its signature's ``bands``."""
 
     def sketches(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts.to_pylist(), width)
-        short = mix(signatures(bags, slots).view(np.uint64)).astype(f"<u{SLOT_BYTES}")
-        offsets = np.arange(len(bags) + 1) * slots * SLOT_BYTES
+        slots = signatures(bags, bands * band_slots).reshape(len(bags), bands, band_slots)
+        hashes = combine(*np.moveaxis(slots, 2, 0), np.arange(bands)).view(np.int64)
         return struct_of(
             weight=np.array([len(bag) for bag in bags], np.int64),
-            signature=strings_of(offsets, short.ravel(), pa.binary()),
+            bands=lists_of(np.arange(len(bags) + 1) * bands, hashes.ravel()),
         )
 
-    return map_texts(sketches, text, "weight BIGINT, signature BINARY")
+    return map_texts(sketches, text, "weight BIGINT, bands ARRAY<BIGINT>")
 
 
-def units(text: Column | str, width: int) -> Column:
-    """The bag as a set: an array with a hash for each occurrence of each shingle."""
+def weighted_shingles(text: Column | str, width: int) -> Column:
+    """The bag as an array of each distinct ``shingle`` with the number of ``times`` it occurs."""
 
-    def number(texts: pa.Array) -> pa.Array:
-        sets = [_units(bag) for bag in shingle_bags(texts.to_pylist(), width)]
-        return lists_of(offsets_of([len(own) for own in sets]), np.concatenate(sets))
+    def tally(texts: pa.Array) -> pa.Array:
+        counts, shingles, times = _weighted(shingle_bags(texts.to_pylist(), width))
+        return lists_of(offsets_of(counts), struct_of(shingle=shingles.view(np.int64), times=times))
 
-    return map_texts(number, text, "ARRAY<BIGINT>")
+    return map_texts(tally, text, "ARRAY<STRUCT<shingle: BIGINT, times: BIGINT>>")
 
 
 def weighted_jaccard(first: Column | str, second: Column | str, width: int) -> Column:
@@ -133,5 +128,13 @@ def weighted_jaccard(first: Column | str, second: Column | str, width: int) -> C
     return F.arrow_udf(compare, "DOUBLE")(first, second)
 
 
+def _weighted(bags: Sequence[np.ndarray]) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Each bag's number of distinct shingles, and all of these with their weights."""
+    starts, weights = zip(*map(runs_of, bags))
+    shingles = [bag[own] for bag, own in zip(bags, starts)]
+    return [len(own) for own in starts], np.concatenate(shingles), np.concatenate(weights)
+
+
 def _units(bag: np.ndarray) -> np.ndarray:
+    """The bag as a set, with an element for each occurrence of each shingle."""
     return bag.view(np.int64) + occurrences(bag)

@@ -6,24 +6,28 @@ band of their signatures share a bucket, but a bucket is never expanded into all
 
 1. Every member is compared with one leader, its most typical member. That settles a family of near
    copies, however large, with one comparison each.
-2. A bucket is finished once its members are in one class. A member leaves once an exact count shows
-   that it shares too little with all other classes together, as with common boilerplate.
-3. What remains is compared with further leaders until nothing is left, so no candidate is dropped.
+2. Where a bucket still holds several classes, an exact prefix filter takes over (Xiao and others,
+   "Efficient similarity joins for near duplicate detection", 2008). Two texts can share at most
+   what each has from their rarest common shingle on, which rules out mere boilerplate. So no
+   candidate is dropped unless it is proven too distant.
 """
 
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from theftmart.llm.bag_minhash import SLOT_BYTES, sketch, units, weighted_jaccard
+from theftmart.llm.bag_minhash import sketch, weighted_jaccard, weighted_shingles
 from theftmart.llm.corpus import read_corpus_table, spread
 from theftmart.llm.texts import whole_text
 from theftmart.operators.components import connected_components, relabel
-from theftmart.operators.joins import lookup_join
+from theftmart.operators.joins import lookup_join, salted_join
+from theftmart.operators.sizing import profile_keys
 from theftmart.sources.scratch import materialize
 
+# So many texts of a group meet the others before the classes are brought up to date.
+_PROBES_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -38,16 +42,6 @@ class Similarity:
     bands: int = 32
     band_slots: int = 5
 
-    @property
-    def slots(self) -> int:
-        return self.bands * self.band_slots
-
-    @property
-    def least_agreeing_slots(self) -> float:
-        """Five standard deviations below what a pair at the threshold is expected to show."""
-        expected = self.slots * self.threshold
-        return expected - 5 * (expected * (1 - self.threshold)) ** 0.5
-
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row, its ``doc_id``, its ``class_id`` (the class's least id) and ``class_size``.
@@ -58,7 +52,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     rows = _sketched(docs, similarity)
     classes = _shared_classes(docs, rows, similarity)
-    found = lookup_join(rows.drop("signature"), classes, ["digest"], spread_by=["node"])
+    found = lookup_join(rows, classes, ["digest"], spread_by=["node"])
     return found.select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -86,8 +80,8 @@ def _digest() -> Column:
 
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's digest, weight and signature, under a ``node`` number that the write fixes."""
-    own = sketch("text", similarity.shingle_words, similarity.slots)
+    """Each row's digest, weight and bands, under a ``node`` number that the write fixes."""
+    own = sketch("text", similarity.shingle_words, similarity.bands, similarity.band_slots)
     rows = spread(docs).select("doc_id", _digest().alias("digest"), own.alias("sketch"))
     node = F.monotonically_increasing_id().alias("node")
     return materialize(rows.select(node, "doc_id", "digest", "sketch.*"), "sketches")
@@ -99,9 +93,11 @@ def _shared_classes(docs: DataFrame, rows: DataFrame, similarity: Similarity) ->
         F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
     distinct = materialize(distinct, "distinct-texts")
-    members = _bucket_members(rows.join(distinct.select("node"), "node", "left_semi"), similarity)
-    candidates = _with_texts(rows.join(members.select("node").distinct(), "node"), docs)
-    components = _settle(members, candidates, similarity)
+    members = _bucket_members(rows.join(distinct.select("node"), "node", "left_semi"))
+    texts = _texts_of(distinct.join(members.select("node").distinct(), "node"), docs)
+    components, unsettled = _follow_leaders(members, texts, similarity)
+    if not unsettled.isEmpty():
+        components = _settle(components, _prefixes(unsettled, texts, similarity), texts, similarity)
 
     shared = (
         distinct.join(components, "node", "left")
@@ -116,118 +112,121 @@ def _shared_classes(docs: DataFrame, rows: DataFrame, similarity: Similarity) ->
     return materialize(found.select("digest", "component", "class_id", "class_size"), "classes")
 
 
-def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _bucket_members(sketches: DataFrame) -> DataFrame:
     """A row for each text in each bucket that it shares. ``ties`` adds up its buckets' sizes."""
-    size = similarity.band_slots * SLOT_BYTES
-    bands = [
-        F.xxhash64(F.lit(band), F.substring("signature", 1 + band * size, size))
-        for band in range(similarity.bands)
-    ]
-    members = sketches.select("node", "weight", F.explode(F.array(*bands)).alias("bucket"))
+    members = sketches.select("node", "weight", F.explode("bands").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
     members = lookup_join(members, shared, ["bucket"], spread_by=["node"], how="inner")
     ties = F.sum("count").over(Window.partitionBy("node"))
     return materialize(members.select("bucket", "node", "weight", ties.alias("ties")), "members")
 
 
-def _with_texts(sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Copy out the texts of the candidates, so that no comparison reads the corpus again."""
-    wanted = materialize(sketches.select("digest", "node"), "candidate-digests")
+def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Copy out the text of each candidate ``node``, so that no comparison reads the corpus."""
+    wanted = materialize(candidates.select("digest", "node"), "candidate-digests")
     texts = docs.select("doc_id", _digest().alias("digest"), whole_text("text").alias("text"))
     found = lookup_join(texts, wanted, ["digest"], spread_by=["doc_id"], how="inner")
-    once = found.groupBy("node").agg(F.first("text").alias("text"))
-    return materialize(once.join(sketches.select("node", "weight", "signature"), "node"), "texts")
-
-
-def _settle(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each linked ``node``, once no bucket holds an untried pair."""
-    members = members.withColumn("component", F.col("node"))
-    links = members.sparkSession.createDataFrame([], "a BIGINT, b BIGINT").limit(0)
-    for turn, leaders in enumerate(chain([1, 16], repeat(256))):
-        led = _with_leaders(members, leaders)
-        found = materialize(_verified(_pairs(led), candidates, similarity), "links")
-        if turn == 0 or not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links)
-        followers = led.where("NOT array_contains(leaders.node, node)").drop("leaders")
-        followers = followers.withColumn("component", F.col("node"))
-        members = _in_open_buckets(relabel(followers, "component", components, "bucket"))
-        if turn == 0 and not members.isEmpty():
-            members = _in_open_buckets(_sharing_enough(members, candidates, similarity))
-        if members.isEmpty():
-            return components
-
-
-def _with_leaders(members: DataFrame, count: int) -> DataFrame:
-    """Add each bucket's ``leaders``: those of its smallest classes, and the most typical first."""
-    sizes = members.groupBy("component").agg(F.count_distinct("node").alias("size"))
-    sized = lookup_join(members, sizes, ["component"], spread_by=["node"])
-    order = Window.partitionBy("bucket").orderBy("size", F.desc("ties"), "weight", "node")
-    # Spark applies this limit before the shuffle as well, so a large bucket never meets in a task.
-    chosen = sized.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-    leaders = F.collect_list(F.struct("node", "component")).alias("leaders")
-    by_bucket = materialize(chosen.groupBy("bucket").agg(leaders), "leaders")
-    return lookup_join(members, by_bucket, ["bucket"], spread_by=["node"], how="inner")
-
-
-def _pairs(led: DataFrame) -> DataFrame:
-    """Each text ``a`` once with each leader ``b`` of its buckets that is in another class."""
-    others = F.expr("filter(leaders, leader -> leader.component != component).node")
-    partners = F.array_distinct(F.flatten(F.collect_list(others))).alias("partners")
-    by_text = led.groupBy(F.col("node").alias("a")).agg(partners)
-    return by_text.select("a", F.explode("partners").alias("b"))
-
-
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that reach the threshold. Only plausible ones have their texts fetched."""
-
-    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        for side, other in ("ab", "ba"):
-            named = [F.col(column).alias(f"{column}_{side}") for column in columns]
-            own = candidates.select(F.col("node").alias(side), *named)
-            rows = lookup_join(rows, own, [side], spread_by=[other], how="inner")
-        return rows
-
-    def agrees(slot: Column) -> Column:
-        start = slot * SLOT_BYTES + 1
-        a, b = (F.substring(f"signature_{side}", start, SLOT_BYTES) for side in "ab")
-        return a == b
-
-    agreeing = F.size(F.filter(F.sequence(F.lit(0), F.lit(similarity.slots - 1)), agrees))
-    weights = ("weight_a", "weight_b")
-    plausible = (
-        with_both(pairs, "weight", "signature")
-        .where(F.least(*weights) / F.greatest(*weights) >= similarity.threshold)
-        .where(agreeing >= similarity.least_agreeing_slots)
+    return materialize(found.groupBy("node").agg(F.first("text").alias("text")), "candidates")
+
+
+def _follow_leaders(
+    members: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The components that links to leaders make, and the members of buckets that stay mixed."""
+    typical = F.struct((-F.col("ties")).alias("rarity"), "weight", "node")
+    leaders = members.groupBy("bucket").agg(F.min(typical).alias("leader"))
+    led = lookup_join(members, leaders, ["bucket"], spread_by=["node"])
+    followers = led.where("node != leader.node").withColumn("component", F.col("node"))
+    ratio = F.least("weight", "leader.weight") / F.greatest("weight", "leader.weight")
+    pairs = followers.where(ratio >= similarity.threshold).select("node", "leader.node")
+    components = connected_components(_linked(pairs.toDF("a", "b"), texts, similarity))
+
+    classed = relabel(followers, "component", components, "bucket")
+    mixed = classed.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
+    mixed = materialize(mixed.where("mixed"), "mixed-buckets")
+    unsettled = lookup_join(classed, mixed, ["bucket"], spread_by=["node"], how="inner")
+    unsettled = unsettled.select("node", "component", "weight").distinct()
+    return components, materialize(unsettled, "unsettled")
+
+
+def _prefixes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each ``passage`` that can be the rarest which a text shares with a near one.
+
+    A passage is all shingles that the same texts hold. ``reach`` is the greatest weight that a
+    partner may have if it shares everything from that passage on.
+    """
+    bag = weighted_shingles("text", similarity.shingle_words)
+    held = texts.join(nodes, "node").hint("rebalance").select(*nodes.columns, F.inline_outer(bag))
+    held = materialize(held, "shingles")
+    shingles = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("passage"),
+        F.expr("min(component) < max(component) AS mixed"),
+    )
+    common = materialize(shingles.where("mixed"), "common-shingles")
+    keys = profile_keys(held, ["shingle"])
+    passages = (
+        salted_join(held, common, ["shingle"], keys, spread_by=["node"])
+        .groupBy(*nodes.columns, "holders", "passage")
+        .agg(F.sum("times").alias("times"))
+    )
+    rest = F.sum("times").over(Window.partitionBy("node").orderBy(F.desc("holders"), "passage"))
+    reach = F.ceil(F.col("rest") / similarity.threshold) + F.col("rest") - F.col("weight")
+    prefixes = passages.withColumn("rest", rest).withColumn("reach", reach).where("reach >= rest")
+    return materialize(prefixes.select("passage", *nodes.columns, "reach"), "prefixes")
+
+
+def _settle(
+    components: DataFrame, prefixes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Merge the components that have a link between texts with a passage in both prefixes.
+
+    Only the texts outside a passage's largest class look for partners, so that the members of a
+    large family are never compared with each other.
+    """
+    while not (probes := _probes(prefixes)).isEmpty():
+        by_passage = probes.select("passage", F.struct("*").alias("probe"))
+        met = lookup_join(prefixes, by_passage, ["passage"], spread_by=["node"], how="inner")
+        pairs = met.where(
+            "component != probe.component AND weight <= probe.reach AND probe.weight <= reach"
+        ).selectExpr("node AS a", "probe.node AS b", "component", "probe.component AS other")
+        links = _linked(pairs, texts, similarity).select("component", "other")
+        merged = connected_components(links.toDF("a", "b"))
+        kept = relabel(components, "component", merged, "node")
+        added = merged.join(components, "node", "left_anti")
+        components = materialize(kept.unionByName(added), "components")
+        if probes.where(F.col("turn") == _PROBES_AT_ONCE).isEmpty():
+            break
+        waiting = prefixes.join(probes, ["passage", "node"], "left_anti")
+        prefixes = materialize(relabel(waiting, "component", merged, "node"), "prefixes")
+    return components
+
+
+def _probes(prefixes: DataFrame) -> DataFrame:
+    """For each passage, the next texts outside its largest class that reach any of its texts."""
+    classes = prefixes.groupBy("passage", "component").agg(
+        F.count("*").alias("size"), F.min("weight").alias("lightest")
+    )
+    groups = classes.groupBy("passage").agg(
+        F.max(F.struct("size", "component")).alias("largest"), F.min("lightest").alias("lightest")
     )
-    texts = with_both(materialize(plausible.select("a", "b"), "pairs"), "text")
+    hopeful = lookup_join(prefixes, groups, ["passage"], spread_by=["node"]).where(
+        "component != largest.component AND reach >= lightest"
+    )
+    turn = F.row_number().over(Window.partitionBy("passage").orderBy(F.desc("reach"), "node"))
+    # Spark applies this limit before the shuffle as well, so a large group never meets in a task.
+    probes = hopeful.select(*prefixes.columns, turn.alias("turn"))
+    return materialize(probes.where(F.col("turn") <= _PROBES_AT_ONCE), "probes")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct pairs whose texts reach the threshold. One ``b`` may have very many ``a``."""
+    pairs = materialize(pairs.distinct(), "pairs")
+    keys = profile_keys(pairs, ["b"])
+    halves = salted_join(pairs, texts.toDF("b", "text_b"), ["b"], keys, spread_by=["a"])
     overlap = weighted_jaccard("text_a", "text_b", similarity.shingle_words)
-    return texts.where(overlap >= similarity.threshold).select("a", "b")
-
-
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, each with its bucket's ``lightest`` weight."""
-    members = materialize(members.drop("lightest"), "members")
-    several = (F.min("component") < F.max("component")).alias("open")
-    buckets = members.groupBy("bucket").agg(several, F.min("weight").alias("lightest"))
-    still_open = buckets.where("open").drop("open")
-    remaining = lookup_join(members, still_open, ["bucket"], spread_by=["node"], how="inner")
-    return materialize(remaining, "open-members")
-
-
-def _sharing_enough(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the members that could be linked if one partner had all that other classes share."""
-    nodes = members.select("node", "component").distinct()
-    texts = candidates.join(nodes, "node").hint("rebalance")
-    own = F.explode(units("text", similarity.shingle_words)).alias("unit")
-    held = materialize(texts.select("node", "component", own), "units")
-    private = (F.min("component") == F.max("component")).alias("private")
-    common = held.groupBy("unit").agg(private).where("NOT private").select("unit")
-    common = materialize(common, "common-units")
-    shared = lookup_join(held, common, ["unit"], spread_by=["node"], how="inner")
-    best = F.expr("count / (weight + greatest(lightest - count, 0))")
-    bounded = members.join(shared.groupBy("node").count(), "node")
-    return bounded.where(best >= similarity.threshold).drop("count")
+    compared = halves.join(texts.toDF("a", "text_a"), "a")
+    return compared.where(overlap >= similarity.threshold).select(pairs.columns)
 
 
 DOCUMENT_CLASSES_SQL = r"""
