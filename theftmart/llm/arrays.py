@@ -52,7 +52,9 @@ def owners_of(counts: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` consecutive integers from each ``starts[i]``."""
     offsets = offsets_of(counts)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+    values = np.repeat(starts - offsets[:-1], counts)
+    values += np.arange(len(values))
+    return values
 
 
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
