@@ -33,12 +33,20 @@ def fast_exp(values: np.ndarray) -> np.ndarray:
     It is several times as fast as the exact one. A softmax divides by the sum of the very same
     values, so the model's probabilities still add up to 1.
     """
-    np.clip(values, -30, 30, out=values)
+    values.clip(-30, 30, out=values)
     values *= 2**23 / math.log(2)
     values += 127 * 2**23
     return values.astype(np.int32).view(np.float32)
 
 
+def keep_freed_memory() -> None:
+    """Stop the C allocator from returning every batch's arrays to the system and asking again.
+
+    It keeps twice as much as the largest block that was ever freed, counting those up to 32 MiB.
+    """
+    np.empty(31 * 1024 * 1024, np.uint8)
+
+
 class Blocks(NamedTuple):
     """For each block: the rows that it reads and predicts, and whether it ``opens`` a text."""
 
@@ -117,6 +125,7 @@ class Network:
         self, parameters: np.ndarray, ids: np.ndarray, counts: np.ndarray, batch_blocks: int = 512
     ) -> np.ndarray:
         """The natural logarithm of each text's probability."""
+        keep_freed_memory()
         blocks, own = self.blocks(ids, counts), self.parts(parameters)
         firsts = np.arange(0, len(blocks.opens), batch_blocks)[:, None]
         chances = np.concatenate([self.run(own, blocks.runs(one, batch_blocks)) for one in firsts])
@@ -133,7 +142,7 @@ class Network:
         current = embedded[1:].reshape(-1, width)
 
         # With one head, a single matrix does the work of the query and key projections.
-        queries = (current @ own.query).reshape(count, STRIDE, width)
+        queries = (own.embedding @ own.query).take(batch.inputs[1:], axis=0)
         attention = queries @ windows.mT
         attention += own.distance[_DISTANCES]
         attention = fast_exp(attention)
@@ -141,18 +150,20 @@ class Network:
         attention[batch.opens[1:], :, :STRIDE] = 0
         attention *= 1 / _row_sums(attention)
         context = (attention @ windows).reshape(-1, width)
-        mixed = current + context @ own.value
-        inner = np.maximum(mixed @ own.expand, 0)
-        hidden = mixed + inner @ own.contract
+        mixed = _plus(context @ own.value, current)
+        inner = mixed @ own.expand
+        inner.clip(0, np.inf, out=inner)
+        hidden = _plus(inner @ own.contract, mixed)
 
         chances, to_hidden = self._predict(own, hidden, batch.targets[1:].ravel(), slopes)
         if slopes is None:
             return chances
 
         slopes.contract[:] = inner.T @ to_hidden
-        to_inner = (to_hidden @ own.contract.T) * (inner > 0)
+        to_inner = to_hidden @ own.contract.T
+        to_inner *= inner > 0
         slopes.expand[:] = mixed.T @ to_inner
-        to_mixed = to_hidden + to_inner @ own.expand.T
+        to_mixed = _plus(to_inner @ own.expand.T, to_hidden)
         slopes.value[:] = context.T @ to_mixed
         to_context = (to_mixed @ own.value.T).reshape(count, STRIDE, width)
         to_scores = to_context @ windows.mT
@@ -161,11 +172,12 @@ class Network:
         slopes.distance[:] = np.bincount(np.abs(_DISTANCES).ravel(), to_scores.sum(0).ravel())
         to_queries = (to_scores @ windows).reshape(-1, width)
         slopes.query[:] = current.T @ to_queries
-        to_windows = attention.mT @ to_context + to_scores.mT @ queries
+        to_windows = _plus(attention.mT @ to_context, to_scores.mT @ queries)
 
-        to_embedded = np.zeros_like(embedded)
-        to_embedded[1:] = (to_mixed + to_queries @ own.query.T).reshape(count, STRIDE, width)
-        to_embedded[1:] += to_windows[:, STRIDE:]
+        to_current = _plus(to_queries @ own.query.T, to_mixed).reshape(count, STRIDE, width)
+        to_embedded = np.empty_like(embedded)
+        to_embedded[0] = 0
+        np.add(to_current, to_windows[:, STRIDE:], out=to_embedded[1:])
         to_embedded[:-1] += to_windows[:, :STRIDE]
         cells = np.arange(own.embedding.size).reshape(-1, width).take(batch.inputs, axis=0)
         slopes.embedding[:] = 0
@@ -225,6 +237,12 @@ class Network:
         }
 
 
+def _plus(fresh: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The sum, in the memory of an array that nothing else refers to."""
+    fresh += other
+    return fresh
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along the short last axis, which a matrix product gets much sooner than ``sum``."""
     ones = np.ones(values.shape[-1], values.dtype)
@@ -259,6 +277,7 @@ class Learner:
 
     def learn(self, ids: np.ndarray, counts: np.ndarray) -> None:
         """Learn from every token once. Runs of blocks are shuffled, so a batch mixes many texts."""
+        keep_freed_memory()
         blocks = self.network.blocks(ids, counts)
         own, slopes = self.network.parts(self.parameters), self.network.parts(self._gradient)
         firsts = np.arange(0, len(blocks.opens), self._RUN_BLOCKS)
