@@ -76,8 +76,10 @@ def fit_pii(
     by their hash. An empty corpus gives a model that knows only some plain English.
     """
     texts = docs.select(whole_text("text").alias("text")).where(F.length("text") <= max_length)
-    sample = texts.withColumn("order", F.xxhash64("text")).orderBy("order").limit(max_documents)
-    examples = make_examples([row.text for row in sample.collect()], snippets)
+    # Thinning first keeps each task from offering a whole sample of its own.
+    lot = F.pmod(F.xxhash64("text"), F.lit(docs.count() + 1))
+    sample = texts.where(lot < 2 * max_documents).distinct().orderBy(lot, "text")
+    examples = make_examples([row.text for row in sample.take(max_documents)], snippets)
     return PiiModel(fit_field(examples, list(FORMATS)))
 
 
