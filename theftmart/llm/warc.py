@@ -140,16 +140,15 @@ def read_archives(
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``refers_to``, the page that a revisit stands for, and take ``columns`` from that page.
 
-    Both are null for a revisit whose response is not among the records.
+    Both are null for a revisit whose response is not among the records. The records are read
+    several times, so materialize the columns that you need first.
     """
-    original = F.struct("page_id", *columns)
-    responses = records.where("record_type = 'response'")
-    by_id = responses.groupBy(F.col("record_id").alias("refers_to_record"))
-    originals = by_id.agg(F.first(original).alias("original"))
-    is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = lookup_join(
-        records.where(is_revisit), originals, ["refers_to_record"], spread_by=["record_id"]
-    )
+    key, is_revisit = "refers_to_record", F.col("record_type").eqNullSafe("revisit")
+    original = F.struct("page_id", *columns).alias("original")
+    responses = records.where("record_type = 'response'").withColumn(key, F.col("record_id"))
+    revisited = responses.join(records.where(is_revisit).select(key).distinct(), key, "left_semi")
+    originals = materialize(revisited.select(key, original).dropDuplicates([key]), "revisited")
+    revisits = lookup_join(records.where(is_revisit), originals, [key], spread_by=["record_id"])
     taken = {column: F.col("original")[column] for column in columns}
     resolved = revisits.withColumns({**taken, "refers_to": F.col("original.page_id")})
     others = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long"))
