@@ -61,7 +61,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each of the :func:`near_duplicate_classes`: one with the least id."""
+    """One unchanged row of each of the :func:`near_duplicate_classes`: one with the least id.
+
+    The documents are read several times, so materialize them if they are costly.
+    """
     classes = _shared_classes(docs, _sketched(docs, similarity), similarity)
     wrapped = docs.select(F.struct("*").alias("row"), "doc_id", _digest().alias("digest"))
     found = lookup_join(wrapped, classes, ["digest"], spread_by=["doc_id"])
