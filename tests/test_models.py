@@ -141,6 +141,15 @@ def test_methods_are_told_apart_despite_shared_phrases(spark, tmp_path, told):
     assert_stories_are_methods(spark, tmp_path, stories, told)
 
 
+def test_the_sample_descriptions_show_five_methods(spark, medium_dir):
+    found = theft_method_topics(spark, medium_dir).toPandas()
+    rows = found.merge(pd.read_parquet(f"{medium_dir}/landed_bikes.parquet")).fillna({"method": 0})
+    telltales = ["Locked to", "caretaker", "latch", "test ride", "Straps"]
+    methods = [rows.method[rows.description.str.contains(own, na=False)] for own in telltales]
+    assert sorted(own.mode()[0] for own in methods) == [1, 2, 3, 4, 5]
+    assert all((own == own.mode()[0]).mean() >= 0.95 for own in methods)
+
+
 def test_methods_are_found_among_a_thousand_words(spark, tmp_path):
     words = ("q" + "".join(letters) for letters in product("abcdefghijk", repeat=3))
     stories = [[" ".join(islice(words, 9)) + "." for _ in range(3)] for _ in range(40)]

@@ -13,10 +13,10 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from theftmart.operators.components import connected_components
+from theftmart.operators.components import connected_components, relabel
 from theftmart.operators.joins import lookup_join
 from theftmart.operators.ordered import number_rows
-from theftmart.operators.sizing import on_all_cores
+from theftmart.operators.sizing import max_slices, on_all_cores
 from theftmart.sources.scratch import materialize
 from theftmart.sources.tables import read_table
 
@@ -49,11 +49,9 @@ def discover_methods(texts: DataFrame) -> DataFrame:
     Methods are numbered from 1, the most used first, and named by their ``method_words``. The
     linked words sort the descriptions; then every word that keeps to one sort joins them.
     """
-    groups = connected_components(_links(texts)).toDF("key", "linked_to")
-    uses = _uses(texts).withColumn("key", F.xxhash64("word"))
-    uses = materialize(lookup_join(uses, groups, ["key"], spread_by=["id"]), "word-uses")
-    votes = uses.where("linked_to IS NOT NULL").select("id", F.col("linked_to").alias("method"))
-    sorts = materialize(_majority(votes).select("id", "method"), "sorted-descriptions")
+    uses = _with_groups(_uses(texts), materialize(_links(texts), "links"))
+    sorts = _ranked_groups(uses).selectExpr("id", "groups[0] AS method")
+    sorts = materialize(sorts, "sorted-descriptions")
 
     sizes = sorts.groupBy("method").agg(F.count("*").alias("size"))
     counts = uses.join(sorts, "id").groupBy("word", "linked_to", "method").count()
@@ -76,7 +74,11 @@ def label_methods(texts: DataFrame, telling_words: DataFrame) -> DataFrame:
     """
     methods = telling_words.select("word", "method")
     votes = lookup_join(_uses(texts), methods, ["word"], spread_by=["id"], how="inner")
-    clear = _majority(votes).withColumn("method", F.expr("if(confidence > 0.5, method, NULL)"))
+    counts = votes.groupBy("id", "method").count()
+    clear = counts.groupBy("id").agg(
+        F.expr("if(2 * max(count) > sum(count), max_by(method, count), NULL) AS method"),
+        F.expr("max(count) / sum(count) AS confidence"),
+    )
     names = telling_words.select("method", "method_words").distinct()
     named = lookup_join(clear, names, ["method"], spread_by=["id"])
     return texts.join(named, "id", "left").select("id", "method", "method_words", "confidence")
@@ -99,14 +101,16 @@ def _links(texts: DataFrame) -> DataFrame:
     neighbours = F.expr(f"""flatten(transform(sentences, (own, n) -> transform(
         slice(sentences, n + 2, {_SENTENCES_MET}),
         other -> struct(array_except(own, other) AS ours, array_except(other, own) AS theirs))))""")
+    # A pair counts once per description. Dealing the texts out by id keeps that step local.
     meetings = (
-        texts.select(hashed.alias("sentences"))
-        .select(F.inline_outer(neighbours))
-        .select(F.explode("ours").alias("a"), "theirs")
-        .select("a", F.explode("theirs").alias("b"))
+        texts.select("id", hashed.alias("sentences"))
+        .repartition(max_slices(texts.sparkSession), "id")
+        .select("id", F.inline_outer(neighbours))
+        .select("id", F.explode("ours").alias("a"), "theirs")
+        .select("id", "a", F.explode("theirs").alias("b"))
+        .selectExpr("id", "least(a, b) AS a", "greatest(a, b) AS b")
     )
-    pairs = meetings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).count()
-    pairs = materialize(pairs, "meetings")
+    pairs = materialize(meetings.distinct().groupBy("a", "b").count(), "meetings")
     total = 2 * (pairs.agg(F.sum("count")).first()[0] or 0)
 
     frequent = pairs.where(F.col("count") > _DOUBT**2)
@@ -131,13 +135,31 @@ def _with_both_ends(pairs: DataFrame, among: DataFrame, aggregate: Column) -> Da
     return pairs
 
 
-def _majority(votes: DataFrame) -> DataFrame:
-    """For each ``id``, the ``method`` with the most votes, and their share as ``confidence``."""
-    counts = votes.groupBy("id", "method").count()
-    return counts.groupBy("id").agg(
-        F.max(F.struct("count", "method"))["method"].alias("method"),
-        (F.max("count") / F.sum("count")).alias("confidence"),
-    )
+def _with_groups(uses: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the group that a word is ``linked_to``, and the ``weight`` of its vote for that group.
+
+    Two groups that are in mostly the same descriptions are sides of one method, and are merged.
+    """
+    ends = links.select("a", "of_a").union(links.select("b", "of_b")).distinct()
+    linked = connected_components(links).join(ends.toDF("node", "lift"), "node")
+    linked = linked.selectExpr("node", "component AS linked_to", "ln(lift) AS weight")
+    hashed, linked = uses.withColumn("node", F.xxhash64("word")), materialize(linked, "groups")
+    uses = materialize(lookup_join(hashed, linked, ["node"], spread_by=["id"]), "word-uses")
+
+    leading = _ranked_groups(uses).selectExpr("groups[0] AS a", "get(groups, 1) AS b")
+    pairs = leading.groupBy(F.expr("if(b < a, b, a) AS a"), F.expr("if(b < a, a, b) AS b")).count()
+    pairs = materialize(pairs, "leading-groups")
+    overlaps = _with_both_ends(pairs, pairs, F.sum("count"))
+    merged = connected_components(overlaps.where("2 * count > greatest(of_a, of_b)"))
+    return relabel(uses, "linked_to", merged, "id")
+
+
+def _ranked_groups(uses: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``groups`` of its linked words, the one with the most weight first."""
+    votes = uses.where("linked_to IS NOT NULL").groupBy("id", "linked_to")
+    weighed = votes.agg(F.round(F.sum("weight"), 6).alias("weight"))
+    ranked = F.sort_array(F.collect_list(F.struct("weight", "linked_to")), asc=False)
+    return weighed.groupBy("id").agg(ranked["linked_to"].alias("groups"))
 
 
 def _numbered_and_named(words: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from theftmart.functions.dates import utc_day
+from theftmart.functions.dates import DAY, utc_day
 from theftmart.functions.periods import NO_TIME, Period
 
 MONTH = "event_month"
@@ -16,6 +16,8 @@ MONTH = "event_month"
 DATED = Period(Period.of_years(1900, 1900).since, 253_402_300_800)
 UNDATED = 0
 
+_SHORTEST_MONTH = 28 * DAY
+
 
 def event_month() -> Column:
     """The UTC month of ``occurred_at`` as the integer ``yyyymm``, from 1900 through 9999."""
@@ -56,8 +58,9 @@ class Footprint:
         """The footprint of ``occurred_at``, with ``margin`` seconds on either side of each row."""
         times = (F.count("*"), F.min("occurred_at"), F.max("occurred_at"))
         found = rows.groupBy(event_month()).agg(*times).collect()
-        spans = [(first - margin, last + margin) for _, _, first, last in found if last is not None]
-        edges = [time for span in spans for time in span]
+        steps = [*range(0, margin, _SHORTEST_MONTH), margin]
+        spans = [(first, last) for _, _, first, last in found if last is not None]
+        edges = [time for a, b in spans for step in steps for time in (a - step, b + step)]
         months = frozenset([month for month, *_ in found] + [*map(month_of, edges)])
         until = max(edges, default=0) + 1
         period = Period(min(edges), until if until < 2**63 else None) if edges else NO_TIME
