@@ -35,8 +35,11 @@ _STEM_LENGTHS = range(3, 11)
 _CUE_LIFT = 15
 # The strength that makes a cue, and what each toxic text that it alone explains adds to that.
 _SURE, _WORTH_OF_A_TEXT = 3, 2
+_PASSAGE_TERMS = 1_000
 # A share is taken of this many terms more than there are, so that one term alone says little.
 _SHORT_TEXT = 50
+# Beyond these, a score would show the rounding errors of the texts scored beside it.
+_DECIMALS = 8
 _RIDGE = 0.05
 _TRAINING_STEPS = 30
 
@@ -179,7 +182,7 @@ class ToxicityModel:
         last = np.flatnonzero(toxic & ~np.append(joined, False))
         spans = struct_of(start=terms.starts[first], end=terms.ends[last])
         return struct_of(
-            score=sigmoid(_evidence(marginals, terms.counts) @ self.calibration),
+            score=sigmoid(_evidence(marginals, terms.counts) @ self.calibration).round(_DECIMALS),
             spans=lists_of(np.searchsorted(first, offsets_of(terms.counts)), spans),
         )
 
@@ -344,13 +347,18 @@ def _marginals(chain: _Chain, weights: np.ndarray) -> np.ndarray:
 def _evidence(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each text: 1, its greatest marginal, and the logs of its count and share of toxic terms.
 
-    The count adds squares, so that the faint doubts about a long clean text don't pile up.
+    The count adds squares, so that the faint doubts about a long clean text don't pile up. The
+    share is that of the worst passage, so that no amount of clean text can hide one.
     """
-    owners, peak = owners_of(counts), np.zeros(len(counts))
+    owners, sums = owners_of(counts), np.append(0, np.cumsum(marginals**2))
+    ends, offsets = np.arange(1, len(sums)), offsets_of(counts)
+    passages = sums[1:] - sums[np.maximum(ends - _PASSAGE_TERMS, offsets[owners])]
+    peak, worst = np.zeros((2, len(counts)))
     np.maximum.at(peak, owners, marginals)
-    soft_count = np.bincount(owners, marginals**2, len(counts))
-    percent = 100 * soft_count / (counts + _SHORT_TEXT)
-    return np.column_stack([np.ones(len(counts)), peak, np.log1p(soft_count), np.log1p(percent)])
+    np.maximum.at(worst, owners, passages)
+    percent = 100 * worst / (np.minimum(counts, _PASSAGE_TERMS) + _SHORT_TEXT)
+    count = np.diff(sums[offsets])
+    return np.column_stack([np.ones(len(counts)), peak, np.log1p(count), np.log1p(percent)])
 
 
 def _calibrate(evidence: np.ndarray, toxic_texts: np.ndarray) -> np.ndarray:
