@@ -151,19 +151,19 @@ class Network:
         attention *= 1 / _row_sums(attention)
         context = (attention @ windows).reshape(-1, width)
         mixed = _plus(context @ own.value, current)
-        inner = mixed @ own.expand
+        inner = mixed @ own.widen
         inner.clip(0, np.inf, out=inner)
-        hidden = _plus(inner @ own.contract, mixed)
+        hidden = _plus(inner @ own.narrow, mixed)
 
         chances, to_hidden = self._predict(own, hidden, batch.targets[1:].ravel(), slopes)
         if slopes is None:
             return chances
 
-        slopes.contract[:] = inner.T @ to_hidden
-        to_inner = to_hidden @ own.contract.T
+        slopes.narrow[:] = inner.T @ to_hidden
+        to_inner = to_hidden @ own.narrow.T
         to_inner *= inner > 0
-        slopes.expand[:] = mixed.T @ to_inner
-        to_mixed = _plus(to_inner @ own.expand.T, to_hidden)
+        slopes.widen[:] = mixed.T @ to_inner
+        to_mixed = _plus(to_inner @ own.widen.T, to_hidden)
         slopes.value[:] = context.T @ to_mixed
         to_context = (to_mixed @ own.value.T).reshape(count, STRIDE, width)
         to_scores = to_context @ windows.mT
@@ -230,8 +230,8 @@ class Network:
             "query": (width, width),
             "value": (width, width),
             "distance": (2 * STRIDE,),
-            "expand": (width, 2 * width),
-            "contract": (2 * width, width),
+            "widen": (width, 2 * width),
+            "narrow": (2 * width, width),
             "to_class": (int(self.classes[-1]) + 1, width + 1),
             "to_row": (rows, width + 1),
         }
