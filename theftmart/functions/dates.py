@@ -31,11 +31,6 @@ def epoch_seconds(moment: Column | str) -> Column:
     return F.call_function("div", micros - F.pmod(micros, MICROS), F.lit(MICROS))
 
 
-def instant(moment: Column | str) -> Column:
-    """A UTC wall-clock time as a zoned timestamp, which is what watermarks need."""
-    return F.timestamp_micros(epoch_micros(moment))
-
-
 def utc_moment(zoned: Column) -> Column:
     """A zoned timestamp as a UTC wall-clock time."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), F.expr(_EPOCH))
