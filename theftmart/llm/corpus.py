@@ -1,9 +1,13 @@
 """The tables of a corpus folder, their held-out folds, and samples for fitting classifiers."""
 
+import pickle
+from collections.abc import Callable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from theftmart.operators.sizing import estimated_bytes
 
@@ -66,3 +70,19 @@ def labelled_sample(
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
+
+
+def fit_in_a_task[Weights](sample: DataFrame, fit: Callable[[pa.Table], Weights]) -> Weights:
+    """Fit a model to a bounded sample on an executor, and bring back nothing but its weights.
+
+    ``fit`` must return built-in values and NumPy arrays, and must accept an empty table.
+    """
+
+    def run(batches):
+        if found := list(batches):
+            yield pa.record_batch({"weights": [pickle.dumps(fit(pa.Table.from_batches(found)))]})
+
+    fitted = sample.repartition(1).mapInArrow(run, "weights BINARY").collect()
+    if not fitted:
+        return fit(to_arrow_schema(sample.schema).empty_table())
+    return pickle.loads(fitted[0].weights)

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from theftmart.llm.corpus import read_corpus_table, spread
+from theftmart.llm.arrays import SortedKeys
+from theftmart.llm.corpus import fit_in_a_task, read_corpus_table, spread
 from theftmart.llm.pii_examples import FORMATS, make_examples
 from theftmart.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from theftmart.llm.semi_markov import SemiMarkovField, Tokens, fit_field
@@ -75,12 +76,18 @@ def fit_pii(
     The words come from at most ``max_documents`` texts of up to ``max_length`` code points, picked
     by their hash. An empty corpus gives a model that knows only some plain English.
     """
+
+    def fit(sample: pa.Table) -> tuple[np.ndarray, ...]:
+        examples = make_examples(sorted(sample["text"].to_pylist()), snippets)
+        field = fit_field(examples, list(FORMATS))
+        return field.features.keys, field.weights, field.adjacent
+
     texts = docs.select(whole_text("text").alias("text")).where(F.length("text") <= max_length)
     # Thinning first keeps each task from offering a whole sample of its own.
     lot = F.pmod(F.xxhash64("text"), F.lit(docs.count() + 1))
-    sample = texts.where(lot < 2 * max_documents).distinct().orderBy(lot, "text")
-    examples = make_examples([row.text for row in sample.take(max_documents)], snippets)
-    return PiiModel(fit_field(examples, list(FORMATS)))
+    drawn = texts.where(lot < 2 * max_documents).distinct().orderBy(lot, "text")
+    features, *weights = fit_in_a_task(drawn.limit(max_documents), fit)
+    return PiiModel(SemiMarkovField(tuple(FORMATS), SortedKeys(features), *weights))
 
 
 def with_pii(docs: DataFrame, model: PiiModel, name: str = "pii") -> DataFrame:

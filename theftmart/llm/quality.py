@@ -8,7 +8,7 @@ rules become one Spark expression, so scoring a corpus is a scan with no shuffle
 import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from theftmart.llm.arrays import offsets_of, runs_of, window_hashes
 from theftmart.llm.corpus import (
+    fit_in_a_task,
     is_held_out,
     labelled_sample,
     read_corpus_table,
@@ -108,17 +109,9 @@ def fit_quality(
     """
     sample = labelled_sample(docs, labels, max_documents)
     measured = sample.select("doc_id", "label", text_statistics("text").alias("statistics"))
-    table = measured.select("doc_id", "label", "statistics.*").toArrow().sort_by("doc_id")
-    good = table["label"].to_numpy()
-    statistics = {name: table[name].to_numpy() for name in STATISTICS}
-
-    prior = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
-    rules = _propose_rules(statistics, good, prior, trees, depth) if len(set(good)) > 1 else []
-    if not rules:
-        return RuleEnsemble(prior, {})
-    holding = np.column_stack([_holds(rule, statistics) for rule in rules])
-    intercept, weights = lasso_logistic(holding, good, penalty)
-    return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, weights.tolist()) if w})
+    fit = partial(_fit, trees=trees, depth=depth, penalty=penalty)
+    intercept, rules = fit_in_a_task(measured.select("doc_id", "label", "statistics.*"), fit)
+    return RuleEnsemble(intercept, {tuple(map(Condition._make, rule)): w for rule, w in rules})
 
 
 def with_quality(docs: DataFrame, model: RuleEnsemble, name: str = "score") -> DataFrame:
@@ -203,6 +196,20 @@ def _measure(texts: pa.Array) -> pa.Array:
     )
 
 
+def _fit(sample: pa.Table, trees: int, depth: int, penalty: float) -> tuple[float, list[tuple]]:
+    """The intercept, and each kept rule's conditions with its weight."""
+    sample = sample.sort_by("doc_id")
+    good = sample["label"].to_numpy()
+    statistics = {name: sample[name].to_numpy() for name in STATISTICS}
+    prior = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
+    rules = _propose_rules(statistics, good, prior, trees, depth) if len(set(good)) > 1 else []
+    if not rules:
+        return prior, []
+    holding = np.column_stack([_holds(rule, statistics) for rule in rules])
+    intercept, weights = lasso_logistic(holding, good, penalty)
+    return intercept, [([*map(tuple, rule)], w) for rule, w in zip(rules, weights.tolist()) if w]
+
+
 def _propose_rules(
     statistics: dict[str, np.ndarray], good: np.ndarray, prior: float, trees: int, depth: int
 ) -> list[Rule]:

@@ -7,8 +7,9 @@ spans, and a logistic function of the chances is the document's score. Scoring n
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from theftmart.llm.arrays import SortedKeys, batches, combine, offsets_of, owners_of
+from theftmart.llm.arrays import SortedKeys, batches, combine, offsets_of, owners_of, runs_of
 from theftmart.llm.corpus import (
+    fit_in_a_task,
     is_held_out,
     labelled_sample,
     read_corpus_table,
@@ -42,6 +44,7 @@ _SHORT_TEXT = 50
 _DECIMALS = 8
 _RIDGE = 0.05
 _TRAINING_STEPS = 30
+_TERMS_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -67,11 +70,11 @@ class _Terms:
             stems = [hasher(first, np.minimum(first + length, last)) for length in _STEM_LENGTHS]
             origins = block.offsets[terms.owners]
             counts.append(terms.counts)
-            starts.append(terms.starts - origins)
-            ends.append(terms.ends - origins)
+            starts.append((terms.starts - origins).astype(np.int32))
+            ends.append((terms.ends - origins).astype(np.int32))
             types.append(own_types + sum(known.shape[1] for known in spellings))
             spellings.append(np.stack([combine(way, n) for n, way in enumerate([*stems, whole])]))
-        return cls(*map(np.hstack, (counts, starts, ends, types, spellings)))
+        return cls(*map(np.hstack, (counts, starts, ends)), *_without_repeats(types, spellings))
 
     def linked(self) -> np.ndarray:
         """For each two neighbours, whether they are in the same text."""
@@ -82,6 +85,18 @@ class _Terms:
         return [combine(self.spellings[-1], side) for side in (1, 2)]
 
 
+def _without_repeats(
+    types: list[np.ndarray], spellings: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join the types and spellings of several chunks, with one column for each distinct term."""
+    if len(types) == 1:
+        return types[0], spellings[0]
+    whole = pd.Index(np.hstack([own[-1] for own in spellings]))
+    is_first = np.split(~whole.duplicated(), np.cumsum([own.shape[1] for own in spellings]))
+    distinct = np.hstack([own[:, first] for own, first in zip(spellings, is_first)])
+    return whole.factorize()[0][np.hstack(types)], distinct
+
+
 class _Chain:
     """Terms with their features looked up.
 
@@ -91,14 +106,23 @@ class _Chain:
 
     def __init__(self, terms: _Terms, features: SortedKeys):
         self.types, self.linked = terms.types, terms.linked()
-        self.own = features.find(terms.spellings.ravel()).reshape(terms.spellings.shape)
+        self.own = np.stack([features.find(way).astype(np.int32) for way in terms.spellings])
+        offsets = offsets_of(terms.counts)
+        self._cuts = [0, *(offsets[part.stop] for part in batches(terms.counts, _TERMS_AT_ONCE))]
         self.to_next, self.to_previous = map(features.find, terms.contexts())
 
-    def emissions(self, weights: np.ndarray) -> np.ndarray:
-        scores = (weights[self.own].sum(0) + weights[-2])[self.types]
+    def posteriors(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """What :func:`forward_backward` gives, worked out for a few texts at a time."""
+        scores = sum((weights[way] for way in self.own), weights[-2])[self.types]
         scores[1:] += weights[self.to_next][self.types[:-1]] * self.linked
         scores[:-1] += weights[self.to_previous][self.types[1:]] * self.linked
-        return scores
+        pairs, normaliser = np.zeros(len(self.linked)), 0.0
+        for start, end in pairwise(sorted(set(self._cuts))):
+            terms, links = slice(start, end), slice(start, end - 1)
+            found = forward_backward(scores[terms], self.linked[links], weights[-1])
+            scores[terms], pairs[links], own_normaliser = found
+            normaliser += own_normaliser
+        return scores, pairs, normaliser
 
     def feature_totals(self, toxic: np.ndarray, pairs: np.ndarray, size: int) -> np.ndarray:
         """How often each weight applies, given each term's and each pair's share of toxicity."""
@@ -175,12 +199,12 @@ class ToxicityModel:
     def _assess(self, texts: pa.Array) -> pa.Array:
         terms = _Terms.of(texts.to_pylist())
         chain = _Chain(terms, self.features)
-        marginals = _marginals(chain, self.weights)
+        marginals = chain.posteriors(self.weights)[0]
         toxic = marginals > 0.5
         joined = toxic[1:] & toxic[:-1] & chain.linked
         first = np.flatnonzero(toxic & ~np.append(False, joined))
         last = np.flatnonzero(toxic & ~np.append(joined, False))
-        spans = struct_of(start=terms.starts[first], end=terms.ends[last])
+        spans = struct_of(start=np.int64(terms.starts[first]), end=np.int64(terms.ends[last]))
         return struct_of(
             score=sigmoid(_evidence(marginals, terms.counts) @ self.calibration).round(_DECIMALS),
             spans=lists_of(np.searchsorted(first, offsets_of(terms.counts)), spans),
@@ -201,9 +225,7 @@ def fit_toxicity(
     gets one score, which follows the share of toxic labels and is 0.5 without any label.
     """
     sample = labelled_sample(docs, labels, max_documents, balanced=True)
-    table = _within(sample, max_characters // 2)
-    terms, toxic_texts = _Terms.of(table["text"].to_pylist()), table["label"].to_numpy() == 1
-    return _fit(terms, _label_terms(terms, toxic_texts), toxic_texts)
+    return _fitted(sample, max_characters, _from_document_labels)
 
 
 def fit_toxic_spans(
@@ -215,14 +237,7 @@ def fit_toxic_spans(
     """
     label = F.coalesce(F.size("spans") > 0, F.lit(False)).alias("label")
     sample = examples.select(F.xxhash64("text").alias("doc_id"), "text", "spans", label)
-    table = _within(sample.orderBy("doc_id").limit(max_documents), max_characters // 2)
-    terms = _Terms.of(table["text"].to_pylist())
-    toxic, offsets = np.zeros(len(terms.types), bool), offsets_of(terms.counts)
-    for number, spans in enumerate(table["spans"].to_pylist()):
-        own = slice(offsets[number], offsets[number + 1])
-        for span in spans or ():
-            toxic[own] |= (terms.starts[own] < span["end"]) & (terms.ends[own] > span["start"])
-    return _fit(terms, toxic, table["label"].to_numpy())
+    return _fitted(sample.orderBy("doc_id").limit(max_documents), max_characters, _from_spans)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
@@ -248,48 +263,77 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _within(sample: DataFrame, characters: int) -> pa.Table:
-    """Collect as many whole texts of a bounded sample as fit in ``characters`` for each label."""
+def _fitted(
+    sample: DataFrame, characters: int, label_terms: Callable[[_Terms, pa.Table], np.ndarray]
+) -> ToxicityModel:
+    """Fit on as many whole texts of each label as have room in half of the ``characters``."""
+
+    def fit(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        table = table.sort_by("doc_id")
+        terms = _Terms.of(table["text"].to_pylist())
+        return _fit(terms, label_terms(terms, table), table["label"].to_numpy() == 1)
+
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (
+    within = (
         sample.withColumn("text", whole_text("text"))
-        .where(F.length("text") <= characters)
+        .where(F.length("text") <= characters // 2)
         .withColumn("used", F.sum(F.length("text")).over(order))
-        .where(F.col("used") <= characters)
-        .toArrow()
-        .sort_by("doc_id")
+        .where(F.col("used") <= characters // 2)
     )
+    features, weights, calibration = fit_in_a_task(within, fit)
+    return ToxicityModel(SortedKeys(features), weights, calibration)
 
 
-def _label_terms(terms: _Terms, toxic_texts: np.ndarray) -> np.ndarray:
+def _from_spans(terms: _Terms, sample: pa.Table) -> np.ndarray:
+    toxic, offsets = np.zeros(len(terms.types), bool), offsets_of(terms.counts)
+    for number, spans in enumerate(sample["spans"].to_pylist()):
+        own = slice(offsets[number], offsets[number + 1])
+        for span in spans or ():
+            toxic[own] |= (terms.starts[own] < span["end"]) & (terms.ends[own] > span["start"])
+    return toxic
+
+
+def _from_document_labels(terms: _Terms, sample: pa.Table) -> np.ndarray:
     """Mark the terms of toxic texts that have a cue among their spellings.
 
     A cue is far commoner in toxic texts than in clean ones. Rare spellings can be so by chance,
     so a cue must also be too frequent for chance, or explain toxic texts that no better cue does.
     """
+    toxic_texts = sample["label"].to_numpy() == 1
     owners, text_count = owners_of(terms.counts), len(toxic_texts)
     in_toxic = toxic_texts[owners]
     if in_toxic.all() or not in_toxic.any():
         return np.zeros(len(owners), bool)
     # A use is a text with a word, however often. So a stem gains from each of its forms.
-    types, texts = np.divmod(pd.unique(terms.types * text_count + owners), text_count)
+    types, texts = np.divmod(_distinct(terms.types * text_count + owners), text_count)
     is_toxic = toxic_texts[texts]
     chance = is_toxic.mean()
-    numbers, distinct = pd.factorize(terms.spellings.ravel())
-    numbers = numbers.reshape(terms.spellings.shape)
+    numbers, distinct = np.empty(terms.spellings.shape, np.int32), 0
+    for own, way in zip(numbers, terms.spellings):
+        own[:] = pd.factorize(way)[0] + distinct
+        distinct = own.max() + 1
 
     def uses(among: np.ndarray) -> np.ndarray:
         by_type = np.bincount(types[among], minlength=numbers.shape[1])
-        return sum(np.bincount(way, by_type, len(distinct)) for way in numbers)
+        return sum(np.bincount(way, by_type, distinct) for way in numbers)
 
     toxic, clean = uses(is_toxic), uses(~is_toxic)
     lifted = (toxic >= 2) & (toxic * (1 - chance) >= _CUE_LIFT * clean * chance)
-    held = numbers[:, types[is_toxic]]
-    holders = np.divmod(np.unique((held * text_count + texts[is_toxic])[lifted[held]]), text_count)
+    held = []
+    for way in numbers:
+        chosen = is_toxic & lifted[way][types]
+        held.append(np.int64(text_count) * way[types[chosen]] + texts[chosen])
+    holders = np.divmod(_distinct(np.hstack(held)), text_count)
     cues = _choose_cues(*holders, lifted * _beyond_chance(toxic, clean, chance), text_count)
     return in_toxic & cues[numbers].any(0)[terms.types]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, but sorting in place and without a hash table."""
+    values.sort()
+    return values[runs_of(values)[0]]
+
+
 def _beyond_chance(toxic: np.ndarray, clean: np.ndarray, chance: float) -> np.ndarray:
     """Each spelling's log-likelihood ratio, less the log of how many others are as common."""
     total = toxic + clean
@@ -313,7 +357,7 @@ def _choose_cues(
         cues[merit.argmax()] = True
 
 
-def _fit(terms: _Terms, toxic: np.ndarray, toxic_texts: np.ndarray) -> ToxicityModel:
+def _fit(terms: _Terms, toxic: np.ndarray, toxic_texts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Maximise the tags' likelihood over the features of toxic terms, then calibrate the score."""
     linked, (to_next, to_previous) = terms.linked(), terms.contexts()
     seen = [
@@ -325,7 +369,7 @@ def _fit(terms: _Terms, toxic: np.ndarray, toxic_texts: np.ndarray) -> ToxicityM
     chain, weights = _Chain(terms, features), np.zeros(len(features) + 3)
 
     def loss(trial: np.ndarray) -> tuple[float, np.ndarray]:
-        marginals, pairs, normaliser = forward_backward(chain.emissions(trial), linked, trial[-1])
+        marginals, pairs, normaliser = chain.posteriors(trial)
         pull = _RIDGE * (trial - weights)
         gradient = chain.feature_totals(marginals, pairs, len(trial)) - observed + pull
         return normaliser - trial @ observed + pull @ (trial - weights) / 2, gradient
@@ -336,12 +380,8 @@ def _fit(terms: _Terms, toxic: np.ndarray, toxic_texts: np.ndarray) -> ToxicityM
         weights = minimise(loss, weights, _TRAINING_STEPS, stiffness=observed + 1)
     else:
         weights[-2] = -np.inf
-    evidence = _evidence(_marginals(chain, weights), terms.counts)
-    return ToxicityModel(features, weights, _calibrate(evidence, toxic_texts))
-
-
-def _marginals(chain: _Chain, weights: np.ndarray) -> np.ndarray:
-    return forward_backward(chain.emissions(weights), chain.linked, weights[-1])[0]
+    evidence = _evidence(chain.posteriors(weights)[0], terms.counts)
+    return features.keys, weights, _calibrate(evidence, toxic_texts)
 
 
 def _evidence(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
