@@ -46,6 +46,16 @@ def test_new_forms_are_found_at_the_end_of_a_long_text(spark, model):
     assert [text[start:end] for start, end in rude.spans] == ["Grubber, snarfiest", "grubbish"]
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    family = [(n, f"{made_up.rude(1)} tulips in Utrecht {n}", 1, 1) for n in range(1_000, 1_200)]
+    rows = made_up.labelled_rows() + family
+    labels = spark.createDataFrame([(row[0], row[-1]) for row in rows], "doc_id BIGINT, label INT")
+    tagger = toxicity.fit_toxicity(made_up.documents(spark, rows), labels)
+    texts = ["tulips in Utrecht", family[0][1]]
+    calm, rude = evaluate(spark, "STRING", texts, tagger.assess("value"))
+    assert calm.score < 0.3 and rude.score > 0.9
+
+
 def test_annotated_spans_teach_a_phrase_of_harmless_words(spark):
     rows = []
     for n in range(300):

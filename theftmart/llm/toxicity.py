@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from theftmart.llm.arrays import SortedKeys, batches, combine, offsets_of, owners_of, runs_of
+from theftmart.llm.bag_minhash import shingle_bags
 from theftmart.llm.corpus import (
     fit_in_a_task,
     is_held_out,
@@ -37,6 +38,7 @@ _STEM_LENGTHS = range(3, 11)
 _CUE_LIFT = 15
 # The strength that makes a cue, and what each toxic text that it alone explains adds to that.
 _SURE, _WORTH_OF_A_TEXT = 3, 2
+_TELLTALE_SHINGLES = 16
 _PASSAGE_TERMS = 1_000
 # A share is taken of this many terms more than there are, so that one term alone says little.
 _SHORT_TEXT = 50
@@ -269,7 +271,7 @@ def _fitted(
     """Fit on as many whole texts of each label as have room in half of the ``characters``."""
 
     def fit(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        table = table.sort_by("doc_id")
+        table = _without_copies(table.sort_by("doc_id"))
         terms = _Terms.of(table["text"].to_pylist())
         return _fit(terms, label_terms(terms, table), table["label"].to_numpy() == 1)
 
@@ -284,6 +286,20 @@ def _fitted(
     return ToxicityModel(SortedKeys(features), weights, calibration)
 
 
+def _without_copies(sample: pa.Table) -> pa.Table:
+    """Drop each text whose least shingles are mostly those of earlier texts with its label.
+
+    Otherwise a family of near copies would make every rare word of one toxic text look toxic.
+    """
+    seen, fresh = set(), []
+    for text, label in zip(sample["text"], sample["label"].to_pylist()):
+        (bag,) = shingle_bags([text.as_py()], width=5)
+        least = {(shingle, label) for shingle in _distinct(bag)[:_TELLTALE_SHINGLES].tolist()}
+        fresh.append(2 * len(least & seen) <= len(least))
+        seen |= least
+    return sample.filter(pa.array(fresh, pa.bool_()))
+
+
 def _from_spans(terms: _Terms, sample: pa.Table) -> np.ndarray:
     toxic, offsets = np.zeros(len(terms.types), bool), offsets_of(terms.counts)
     for number, spans in enumerate(sample["spans"].to_pylist()):
