@@ -38,6 +38,8 @@ def numbered_words(
             places.append((rows, pa.ListArray.from_arrays(own.offsets, indices)))
             first += len(own.values)
         del words
+        # Arrow would keep the hash table's memory for as long as the worker process lives.
+        pa.default_memory_pool().release_unused()
         yield numbered.dictionary, places
 
 
