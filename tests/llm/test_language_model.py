@@ -1,4 +1,5 @@
 import math
+import pickle
 import zlib
 from collections import Counter
 
@@ -80,6 +81,12 @@ def test_attention_learns_what_the_last_token_cannot_tell():
     assert learner.tokens == len(ids) and math.log(4) < per_triple < 1.2 * math.log(4)
 
 
+def test_a_learner_works_on_numpy_s_own_dtype_after_the_trip_to_a_task(network):
+    sent = pickle.loads(pickle.dumps(network.initial_parameters()))
+    own = Learner(network, sent, batch_tokens=512, rate=0.02).parameters
+    assert own.dtype is np.dtype(np.float32) and not np.shares_memory(own, sent)
+
+
 def test_the_sample_documents(spark, medium_dir):
     found = document_likelihoods(spark, medium_dir).collect()
     docs = pd.read_parquet(f"{medium_dir}/documents.parquet")

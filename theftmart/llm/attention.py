@@ -270,7 +270,8 @@ class Learner:
     _RUN_BLOCKS = 16
 
     def __init__(self, network: Network, parameters: np.ndarray, batch_tokens: int, rate: float):
-        self.network, self.parameters, self.tokens = network, parameters.copy(), 0
+        # A plain copy would keep an unpickled dtype object, which makes ``add.at`` far slower.
+        self.network, self.parameters, self.tokens = network, parameters.astype(np.float32), 0
         self._gradient, self._mean, self._square = np.zeros((3, len(parameters)), np.float32)
         self._runs_per_batch = max(batch_tokens // (self._RUN_BLOCKS * STRIDE), 1)
         self._rate, self._steps = rate, 0
