@@ -15,7 +15,8 @@ from theftmart.functions.geo import (
 )
 from theftmart.operators.joins import lookup_join
 from theftmart.operators.ordered import SLICE, task_slices, with_preceding
-from theftmart.operators.sizing import on_all_cores
+from theftmart.operators.sizing import is_small, on_all_cores
+from theftmart.sources.scratch import materialize
 
 _CELL = ["row", "column"]
 # Degrees added around a search area, so that floating-point error can't hide a cell on its edge.
@@ -120,7 +121,7 @@ def latest_nearby(thefts: DataFrame, square: Square, metres: float, seconds: int
 
     Cells are so small that any two thefts in one are near each other. So a theft can only be the
     answer for the very next thefts in each cell that it reaches: for all later ones, those are a
-    better answer. That leaves about fifteen pairs per theft, however dense the thefts are.
+    better answer. That leaves about thirteen pairs per theft, however dense the thefts are.
     """
     reach = metres / 1000 / KM_PER_DEGREE
     poleward = max(abs(square.south), abs(square.north))
@@ -137,7 +138,14 @@ def latest_nearby(thefts: DataFrame, square: Square, metres: float, seconds: int
     sliced = on_all_cores(spots, "arrival_no").withColumn(SLICE, latest_first)
     visits = sliced.withColumn("row", _cells("lat", reach, height))
     visits = visits.withColumn("column", _cells("lon", sideways, width))
+    least_east = math.cos(math.radians(poleward)) * _half_chord("lon", "column", width)
+    least_away = F.hypot(_half_chord("lat", "row", height), least_east)
+    visits = visits.where(least_away <= math.sin(math.radians(reach) / 2))
     visits = visits.withColumn("cell", cell_number(F.col("row"), F.col("column")))
+    # A cell without a theft takes no offer. The number of cells follows the square, not the thefts.
+    occupied = materialize(thefts.select(own_cell.alias("cell")).distinct(), "occupied-cells")
+    if is_small(occupied):
+        visits = visits.join(F.broadcast(occupied), "cell", "left_semi")
     visits = with_preceding(
         visits,
         "next_at",
@@ -177,6 +185,12 @@ def latest_nearby(thefts: DataFrame, square: Square, metres: float, seconds: int
     )
 
 
+def _half_chord(coordinate: str, index: str, step: float) -> Column:
+    """The sine of half the angle from a coordinate to a row or column of the grid; 0 inside it."""
+    from_middle = F.abs(F.col(coordinate) - (F.col(index) + 0.5) * step)
+    return F.sin(F.radians(F.greatest(from_middle - (step / 2 + _MARGIN), F.lit(0.0))) / 2)
+
+
 def _cells(coordinate: str, reach: Column | float, step: Column | float) -> Column:
     """One row for each grid index within ``reach`` of a coordinate."""
     ends = (F.floor((F.col(coordinate) + side * (reach + _MARGIN)) / step) for side in (-1, 1))
