@@ -4,14 +4,15 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_matches_sql
 from tests.made_up import DAY, T0, landed, report
 from tests.support import Inbox, values_of
-from theftmart.plans import compaction, repairs, star
+from theftmart.plans import compaction, landing, repairs, star
+from theftmart.session import changed_settings
 from theftmart.sources.folders import Folder
 from theftmart.sources.stored import StoredTable
 from theftmart.streaming import loads
@@ -73,6 +74,28 @@ def test_staging_scans_a_large_landing_table_three_times(spark, warehouse, no_br
     assert seen.value == 3 * len(rows) and warehouse.unloadable.read().count() == 11
 
 
+def test_a_large_landing_shuffles_its_wide_rows_once(
+    spark, warehouse, no_broadcasts, monkeypatch, capsys
+):
+    write = DataFrameWriter.parquet
+
+    def explaining(writer, path, **options):
+        if path == warehouse.landing.location:
+            writer._df.explain("formatted")
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    rows = [report(n, title=f"Bike {(n - 1) % 90 + 1}", occurred_at=T0) for n in range(1, 121)]
+    reports = made_up.table(spark, "incidents", rows)
+    # Spark would merge such tiny partitions, and so hide that the crowded second is split.
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        landing.land_reports(warehouse, reports, made_up.lookups(spark))
+    assert len(re.findall(r"\) Exchange\nInput .*description#", capsys.readouterr().out)) == 1
+    stored = warehouse.landing.read()
+    assert values_of(stored, "id", "title") == [(n, f"Bike {n}") for n in range(1, 91)]
+    assert len(stored.inputFiles()) > 1
+
+
 def test_a_repair_leaves_the_other_months_files_in_place(spark, history):
     copy = landed(100, occurred_at=T0) | {"id": 500}
     history.facts.append(made_up.table(spark, "fact_bike", [copy]))

@@ -137,10 +137,15 @@ class StoredTable:
         """The rows that can have the time of a row of the batch."""
         return self.read(batch.period, batch.months)
 
-    def append(self, rows: DataFrame, apart_by: Column | None = None) -> None:
-        """Add rows. Those that differ in ``apart_by`` go to different files."""
+    def append(
+        self, rows: DataFrame, apart_by: Column | None = None, *, in_time_ranges: bool = False
+    ) -> None:
+        """Add rows. Those that differ in ``apart_by`` go to different files.
+
+        Rows that are partitioned ``in_time_ranges`` already are written without another shuffle.
+        """
         self.create()
-        self._write(rows, self.location, self._revisions(), apart_by=apart_by)
+        self._write(rows, self.location, self._revisions(), apart_by=apart_by, dealt=in_time_ranges)
         self._refresh_catalog()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -275,6 +280,7 @@ class StoredTable:
         *,
         apart_by: Column | None = None,
         files: Mapping[int, int] | None = None,
+        dealt: bool = False,
     ) -> None:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         folders = {}
@@ -287,7 +293,7 @@ class StoredTable:
             if files:
                 piece = F.pmod(F.xxhash64(*self.schema.names), _by_month(files, default=1))
                 rows = rows.repartition(MONTH, piece)
-            else:
+            elif not dealt:
                 # Rebalancing splits a crowded month over many tasks, and keeps a quiet one whole.
                 rows = rows.hint("rebalance", *folders)
             rows = rows.sortWithinPartitions(*folders, "occurred_at")
