@@ -11,10 +11,14 @@ from tests import made_up
 from tests.compare import assert_matches_sql
 from tests.made_up import DAY, T0, landed, report
 from tests.support import Inbox, values_of
+from theftmart.operators.enrich import rejected_arrivals, screen_reports
+from theftmart.operators.sizing import BROADCAST_BYTES, estimated_bytes
 from theftmart.plans import compaction, landing, repairs, star
 from theftmart.session import changed_settings
 from theftmart.sources.folders import Folder
+from theftmart.sources.lookups import Lookups
 from theftmart.sources.stored import StoredTable
+from theftmart.sources.tables import read_table
 from theftmart.streaming import loads
 
 YEARS_LATE = {"occurred_at": T0 - 1_500 * DAY + 1}
@@ -96,6 +100,57 @@ def test_a_large_landing_shuffles_its_wide_rows_once(
     assert len(stored.inputFiles()) > 1
 
 
+@pytest.fixture
+def whole_rows_written(monkeypatch) -> list[int]:
+    """How many reports with their description each write holds."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        if "description" in writer._df.columns:
+            counts.append(writer._df.count())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
+def test_a_repeated_large_landing_writes_no_whole_report(
+    spark, warehouse, no_broadcasts, whole_rows_written
+):
+    rows = [*map(report, range(1, 31)), report(31, address="nowhere"), report(32, source=None)]
+    reports, lookups = made_up.table(spark, "incidents", rows), made_up.lookups(spark)
+    assert landing.land_reports(warehouse, reports, lookups) == 30
+    whole_rows_written.clear()
+    assert landing.land_reports(warehouse.reopen(), reports, lookups) == 0
+    assert whole_rows_written == []
+    assert values_of(warehouse.rejected_reports.read(), "arrival_no") == [31, 32]
+
+
+def test_a_resumed_large_landing_enriches_only_what_it_adds(
+    spark, warehouse, tiny_slices, whole_rows_written
+):
+    rows, lookups = [*map(report, range(1, 31)), report(31, source=None)], made_up.lookups(spark)
+    earlier = [*rows, report(32, source={"api_url": "unanswered"})]
+    landing.land_reports(warehouse, made_up.table(spark, "incidents", earlier), lookups)
+    whole_rows_written.clear()
+    faulty_repeat = report(1, address="nowhere") | {"arrival_no": 34}
+    rows += [report(32), report(33), faulty_repeat, report(33) | {"arrival_no": 35}]
+    reports = made_up.table(spark, "incidents", rows)
+    # The batch is too large to broadcast, but the arrivals of the few new reports are not.
+    with changed_settings(spark, {BROADCAST_BYTES: estimated_bytes(reports) - 1}):
+        assert landing.land_reports(warehouse, reports, lookups) == 2
+    assert max(whole_rows_written) == 3
+    added = warehouse.landing.read().where("id > 30")
+    assert values_of(added, "id", "title") == [(31, "Bike 32"), (32, "Bike 33")]
+    assert values_of(warehouse.rejected_reports.read(), "arrival_no") == [31, 32, 34]
+
+
+def test_keys_alone_reject_the_same_reports_as_screening(spark, awkward_dir):
+    reports, lookups = read_table(spark, awkward_dir, "incidents"), Lookups.read(spark, awkward_dir)
+    expected = values_of(screen_reports(reports, lookups).where("reason IS NOT NULL"), "arrival_no")
+    assert expected and values_of(rejected_arrivals(reports, lookups), "arrival_no") == expected
+
+
 def test_a_repair_leaves_the_other_months_files_in_place(spark, history):
     copy = landed(100, occurred_at=T0) | {"id": 500}
     history.facts.append(made_up.table(spark, "fact_bike", [copy]))
