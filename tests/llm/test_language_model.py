@@ -1,3 +1,4 @@
+import copy
 import math
 import pickle
 import zlib
@@ -14,6 +15,8 @@ from tests.support import values_of
 from theftmart.llm import attention
 from theftmart.llm.attention import Learner, Network
 from theftmart.llm.language_model import document_likelihoods, train_and_score
+from theftmart.llm.sentence_pieces import PieceModel
+from theftmart.session import changed_settings
 
 END = 11
 
@@ -112,3 +115,36 @@ def test_without_training_texts_all_subwords_are_alike(spark):
     (row,) = train_and_score(docs, F.lit(True))[1].collect()
     assert row[:6] == (1, True, 2, 0, 0, 0) and row.score == pytest.approx(-2 * math.log10(32_001))
     assert train_and_score(docs.limit(0), F.lit(False))[1].collect() == []
+
+
+@pytest.mark.parametrize("common_words", [0, 20])
+def test_a_word_is_spelt_once_however_many_tasks_have_it(spark, common_words):
+    pieces, spelt = PieceModel(), spark.sparkContext.accumulator(0)
+    encode = copy.copy(pieces).encode_words
+
+    def counting(words):
+        spelt.add(len(words))
+        return encode(words)
+
+    pieces.encode_words = counting
+    rows = [(n, " ".join(f"Wörd{n * k % 53}" for k in range(n % 30))) for n in range(120)]
+    docs, held_out = made_up.documents(spark, rows), F.col("doc_id") % 5 == 0
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        model, scores = train_and_score(docs, held_out, pieces, common_words=common_words)
+    found = scores.collect()
+    assert spelt.value == len({word for _, text in rows for word in text.split()})
+    assert_same_rows([row[:6] for row in found], baselines(rows, lambda n: n % 5 == 0))
+    again = dict(docs.select("doc_id", model.score("text")).collect())
+    assert again == pytest.approx({row.doc_id: row.score for row in found}, rel=1e-3)
+
+
+def test_runs_give_the_same_gradient_together_as_apart(network, parameters):
+    blocks = network.blocks(np.random.default_rng(3).integers(0, END, 100), np.array([30, 70]))
+
+    def gradient_of(*firsts: int) -> np.ndarray:
+        gradient, batch = np.zeros(len(parameters)), blocks.runs(np.array(firsts), 3)
+        network.run(network.parts(parameters), batch, network.parts(gradient))
+        return gradient
+
+    # The run from block 6 is cut short by the end of the texts.
+    assert np.allclose(gradient_of(3, 6, 0), sum(map(gradient_of, (0, 3, 6))), atol=1e-3)

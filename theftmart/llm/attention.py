@@ -10,13 +10,14 @@ a batch go through a few matrix products together.
 
 import math
 from dataclasses import dataclass
+from itertools import compress, pairwise
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
-from theftmart.llm.arrays import offsets_of, ranges, runs_of
+from theftmart.llm.arrays import offsets_of, ranges
 
 STRIDE = 16
 
@@ -55,12 +56,14 @@ class Blocks(NamedTuple):
     opens: np.ndarray
 
     def runs(self, firsts: np.ndarray, length: int) -> "Blocks":
-        """A batch of runs of consecutive blocks, each after a block that is only its context."""
-        counts = np.minimum(length, len(self.opens) - firsts) + 1
-        chosen = ranges(firsts - 1, counts)
-        targets = self.targets.take(chosen, axis=0)
-        targets[offsets_of(counts)[:-1]] = _UNSCORED
-        return Blocks(self.inputs.take(chosen, axis=0), targets, self.opens[chosen])
+        """A batch of runs of consecutive blocks, each after a block that is only its context.
+
+        Each run is one row. A run that passes the last block is filled up with unscored ones.
+        """
+        chosen = firsts[:, None] + np.arange(-1, min(length, len(self.opens) - firsts.min()))
+        inputs, targets, opens = (own.take(chosen, axis=0, mode="clip") for own in self)
+        targets[chosen >= len(self.opens)] = _UNSCORED
+        return Blocks(inputs, targets, opens)
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,7 @@ class Network:
         """Lay out texts, each of ``counts`` ids with its end id, so that each begins a block."""
         firsts = offsets_of(-(-counts // STRIDE))
         targets = np.full(firsts[-1] * STRIDE, _UNSCORED, np.int32)
-        targets[ranges(firsts[:-1] * STRIDE, counts)] = self.rows[ids]
+        targets[ranges(firsts[:-1] * STRIDE, counts)] = self.rows.astype(np.int32).take(ids)
         inputs = np.roll(targets, 1).clip(min=0).reshape(-1, STRIDE)
         inputs[firsts[:-1], 0] = self.rows[-1]
         opens = np.zeros(len(inputs), bool)
@@ -129,25 +132,23 @@ class Network:
         blocks, own = self.blocks(ids, counts), self.parts(parameters)
         firsts = np.arange(0, len(blocks.opens), batch_blocks)[:, None]
         chances = np.concatenate([self.run(own, blocks.runs(one, batch_blocks)) for one in firsts])
-        logs = np.log(chances) + self.within_row[ids]
+        logs = np.log(chances) + self.within_row.take(ids)
         return np.add.reduceat(logs, offsets_of(counts)[:-1])
 
     def run(
         self, own: SimpleNamespace, batch: Blocks, slopes: SimpleNamespace | None = None
     ) -> np.ndarray:
         """The chance of each target. ``slopes``, if given, gets the gradient of their log loss."""
-        width, count = self.width, len(batch.opens) - 1
+        width, targets = self.width, batch.targets[:, 1:]
         embedded = own.embedding.take(batch.inputs, axis=0)
-        windows = as_strided(embedded, (count, 2 * STRIDE, width), embedded.strides)
-        current = embedded[1:].reshape(-1, width)
+        windows = as_strided(embedded, (*targets.shape[:2], 2 * STRIDE, width), embedded.strides)
+        current = embedded[:, 1:].reshape(-1, width)
 
         # With one head, a single matrix does the work of the query and key projections.
-        queries = (own.embedding @ own.query).take(batch.inputs[1:], axis=0)
-        attention = queries @ windows.mT
-        attention += own.distance[_DISTANCES]
-        attention = fast_exp(attention)
+        queries = (own.embedding @ own.query).take(batch.inputs[:, 1:], axis=0)
+        attention = fast_exp(_plus(queries @ windows.mT, own.distance[_DISTANCES]))
         attention *= _VISIBLE
-        attention[batch.opens[1:], :, :STRIDE] = 0
+        attention[batch.opens[:, 1:], :, :STRIDE] = 0
         attention *= 1 / _row_sums(attention)
         context = (attention @ windows).reshape(-1, width)
         mixed = _plus(context @ own.value, current)
@@ -155,30 +156,30 @@ class Network:
         inner.clip(0, np.inf, out=inner)
         hidden = _plus(inner @ own.narrow, mixed)
 
-        chances, to_hidden = self._predict(own, hidden, batch.targets[1:].ravel(), slopes)
+        chances, to_hidden = self._predict(own, hidden, targets.ravel(), slopes)
         if slopes is None:
             return chances
 
-        slopes.narrow[:] = inner.T @ to_hidden
+        slopes.narrow[:] = (to_hidden.T @ inner).T
         to_inner = to_hidden @ own.narrow.T
         to_inner *= inner > 0
         slopes.widen[:] = mixed.T @ to_inner
         to_mixed = _plus(to_inner @ own.widen.T, to_hidden)
         slopes.value[:] = context.T @ to_mixed
-        to_context = (to_mixed @ own.value.T).reshape(count, STRIDE, width)
+        to_context = (to_mixed @ own.value.T).reshape(queries.shape)
         to_scores = to_context @ windows.mT
         to_scores -= _row_sums(to_context * context.reshape(to_context.shape))
         to_scores *= attention
-        slopes.distance[:] = np.bincount(np.abs(_DISTANCES).ravel(), to_scores.sum(0).ravel())
+        slopes.distance[:] = np.bincount(np.abs(_DISTANCES).ravel(), to_scores.sum((0, 1)).ravel())
         to_queries = (to_scores @ windows).reshape(-1, width)
         slopes.query[:] = current.T @ to_queries
         to_windows = _plus(attention.mT @ to_context, to_scores.mT @ queries)
 
-        to_current = _plus(to_queries @ own.query.T, to_mixed).reshape(count, STRIDE, width)
+        to_current = _plus(to_queries @ own.query.T, to_mixed).reshape(queries.shape)
         to_embedded = np.empty_like(embedded)
-        to_embedded[0] = 0
-        np.add(to_current, to_windows[:, STRIDE:], out=to_embedded[1:])
-        to_embedded[:-1] += to_windows[:, :STRIDE]
+        to_embedded[:, 0] = 0
+        np.add(to_current, to_windows[:, :, STRIDE:], out=to_embedded[:, 1:])
+        to_embedded[:, :-1] += to_windows[:, :, :STRIDE]
         cells = np.arange(own.embedding.size).reshape(-1, width).take(batch.inputs, axis=0)
         slopes.embedding[:] = 0
         np.add.at(slopes.embedding.ravel(), cells.ravel(), to_embedded.ravel())
@@ -191,37 +192,62 @@ class Network:
         targets: np.ndarray,
         slopes: SimpleNamespace | None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The two softmaxes, over the targets sorted by class so that each class is one product."""
-        scored = np.flatnonzero(targets != _UNSCORED)
-        order = np.argsort(self.classes[targets[scored]], kind="stable")
-        places = scored[order]
-        rows = targets[places]
-        classes = self.classes[rows]
-        states = np.ones((len(rows), self.width + 1), hidden.dtype)
-        states[:, :-1] = hidden.take(places, axis=0)
-
-        chances, errors = _softmax(own.to_class, states, classes, slopes is not None)
-        if slopes is not None:
-            slopes.to_class[:], slopes.to_row[:] = errors @ states, 0
-            to_states = errors.T @ own.to_class
-        bounds = offsets_of(np.bincount(self.classes)).tolist()
-        for start, length in zip(*map(np.ndarray.tolist, runs_of(classes))):
-            group = slice(start, start + length)
-            members = slice(*bounds[classes[start] : classes[start] + 2])
-            weights, picks = own.to_row[members], rows[group] - members.start
-            within, errors = _softmax(weights, states[group], picks, slopes is not None)
-            chances[group] *= within
-            if slopes is not None:
-                slopes.to_row[members] = errors @ states[group]
-                to_states[group] += errors.T @ weights
-
-        in_text_order = np.empty_like(chances)
-        in_text_order[order] = chances
+        """The two softmaxes, over the targets sorted by class so that each class is one product.
+
+        The products lie end to end in one array, so that all other steps are taken only once.
+        """
+        count = len(own.to_class)
+        # Unscored targets get a class beyond the last, and so are sorted to the end.
+        classes = np.append(self.classes, count).astype(np.min_scalar_type(count)).take(targets)
+        order = np.argsort(classes, kind="stable")
+        numbers = np.arange(count + 1, dtype=classes.dtype)
+        starts = classes.searchsorted(numbers, sorter=order)
+        bounds = self.classes.searchsorted(numbers)
+        places, sizes = order[: starts[-1]], np.diff(starts)
+        states = np.empty((self.width + 1, len(places)), hidden.dtype)
+        states[:-1], states[-1] = hidden.take(places, axis=0).T, 1
+
+        class_odds = fast_exp(own.to_class @ states)
+        class_picks = ranges(np.arange(count) * len(places) + starts[:-1], sizes)
+        class_totals = class_odds.sum(0)
+        class_chances = class_odds.take(class_picks) / class_totals
+
+        ends = offsets_of(np.diff(bounds) * sizes)
+        parts = list(compress(zip(*map(_slices, (starts, bounds, ends)), sizes.tolist()), sizes))
+        odds, totals = np.empty(ends[-1], hidden.dtype), np.empty_like(class_totals)
+        for group, members, cells, size in parts:
+            np.matmul(own.to_row[members], states[:, group], out=odds[cells].reshape(-1, size))
+        odds = fast_exp(odds)
+        for group, _, cells, size in parts:
+            np.add.reduce(odds[cells].reshape(-1, size), out=totals[group])
+        picks = targets.take(places) * sizes.repeat(sizes)
+        picks += ranges(ends[:-1] - bounds[:-1] * sizes, sizes)
+        picked = odds.take(picks)
+
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        chances = np.multiply(class_chances, picked / totals, dtype=np.float64)
+        in_text_order = chances.take(ranks[ranks < len(places)])
         if slopes is None:
             return in_text_order, None
-        to_hidden = np.zeros_like(hidden)
-        to_hidden[places] = to_states[:, :-1]
-        return in_text_order, to_hidden
+
+        class_odds *= 1 / class_totals
+        class_odds.put(class_picks, class_chances - 1)
+        slopes.to_class[:], slopes.to_row[:] = class_odds @ states.T, 0
+        # The members' errors are still to be divided by their totals; the states take that over.
+        odds.put(picks, picked - totals)
+        scales = 1 / totals
+        states *= scales
+        to_states = np.empty_like(states[:-1])
+        for group, members, cells, size in parts:
+            errors = odds[cells].reshape(-1, size)
+            np.matmul(errors, states[:, group].T, out=slopes.to_row[members])
+            np.matmul(own.to_row[members, :-1].T, errors, out=to_states[:, group])
+        to_states *= scales
+        to_states += own.to_class[:, :-1].T @ class_odds
+        to_sorted = np.empty_like(hidden)
+        to_sorted[: len(places)], to_sorted[len(places) :] = to_states.T, 0
+        return in_text_order, to_sorted.take(ranks, axis=0)
 
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         width, rows = self.width, len(self.classes)
@@ -249,19 +275,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, len(ones)) @ ones).reshape(*values.shape[:-1], 1)
 
 
-def _softmax(
-    weights: np.ndarray, states: np.ndarray, picks: np.ndarray, with_errors: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The chance of each state's pick, and if wanted the log loss's slope along every logit."""
-    odds = fast_exp(weights @ states.T)
-    totals = odds.sum(0)
-    picked = picks * np.intp(len(picks)) + np.arange(len(picks))
-    chances = np.divide(odds.take(picked), totals, dtype=np.float64)
-    if not with_errors:
-        return chances, None
-    odds *= 1 / totals
-    odds.put(picked, chances - 1)
-    return chances, odds
+def _slices(offsets: np.ndarray) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(offsets.tolist())]
 
 
 class Learner:

@@ -5,8 +5,8 @@ learns from every training token once. Each task improves its own copy on its sh
 and Spark averages the copies after each phase. The first phases are short, so that the copies
 agree on what their weights mean before they run for long apart.
 
-The baseline counts every word of the training texts. Only a bounded number of the commonest words
-travel to the tasks; the rest are looked up with a join, which therefore has no hot key.
+The baseline counts every word of the training texts. :mod:`theftmart.llm.lexicon` gives each text
+the counts and the subwords of its words.
 """
 
 import math
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from theftmart.llm.arrays import batches, offsets_of, owners_of
 from theftmart.llm.attention import STRIDE, Learner, Network
 from theftmart.llm.corpus import in_fold, read_corpus_table, spread
+from theftmart.llm.lexicon import STORED_ID, Lexicon, lexicon_of
 from theftmart.llm.sentence_pieces import PieceModel
 from theftmart.llm.subwords import encode_words, numbered_words, spell_out
 from theftmart.llm.texts import bytes_of, lists_of, strings_of, whole_text
-from theftmart.sources.scratch import materialize, new_folder, write_result
+from theftmart.sources.scratch import new_folder, write_result
 
 
 class Phase(NamedTuple):
@@ -43,10 +44,9 @@ COMMON_WORDS = 250_000
 # Averaging copies that have each taken few steps would waste most of those steps.
 _LEAST_TOKENS_PER_TASK = 1_500_000
 _TOKENS_AT_ONCE = 1_000_000
-_STORED_ID = np.dtype("<u2")
 _ENCODED = (
     "doc_id BIGINT, held_out BOOLEAN, phase INT, ids BINARY, n_tokens BIGINT, n_known BIGINT,"
-    " log_counts DOUBLE, rare_words ARRAY<STRING>"
+    " log_counts DOUBLE"
 )
 
 
@@ -92,42 +92,36 @@ def train_and_score(
     all subwords equally likely. Only ``score`` depends on how the rows are partitioned.
     """
     pieces = pieces or PieceModel()
-    if pieces.size > np.iinfo(_STORED_ID).max:
+    if pieces.size > np.iinfo(STORED_ID).max:
         raise ValueError("the tokenizer has too many pieces")
     texts = spread(docs).select(
         F.col("doc_id").cast("long"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         whole_text("text").alias("text"),
     )
-    training = texts.where("NOT held_out")
-    counts = _word_counts(training)
-    ends = training.count()
-    words, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    tokens, vocabulary = words + ends, distinct + (ends > 0)
-
-    encoded = _encoded(texts, pieces, _commonest(counts, common_words), ends)
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1024)) / 1024
+    phase = sum((lot >= earlier.share).cast("int") for earlier in PHASES[:-1])
+    counted = ~F.col("held_out")
+    phased = texts.withColumns({"counted": counted, "phase": F.when(counted, phase).otherwise(-1)})
+    with lexicon_of(phased, _words, pieces.encode_words, common_words) as lexicon:
+        encoded = _encoded(lexicon, pieces.size)
+    ends = encoded.where(counted).count()
+    tokens, vocabulary = lexicon.total + ends, lexicon.distinct + (ends > 0)
     network, parameters = _trained(encoded, pieces.size + 1, width)
 
     def score_ids(stored: pa.Array) -> pa.Array:
         return _scores(network, parameters, stored)
 
-    scored = encoded.withColumns(
-        {
-            "score": F.arrow_udf(score_ids, "DOUBLE")("ids"),
-            "n_subwords": (F.length("ids") / _STORED_ID.itemsize).cast("long"),
-        }
-    )
-    rare = _rare_word_totals(encoded, counts).hint("merge")
-    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
-    scores = scored.join(rare, "row", "left").select(
+    log_counts = F.col("log_counts") + math.log10(ends + 1)
+    scores = encoded.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * math.log10(tokens + vocabulary + 1)).alias("base_score"),
-        "score",
-        "n_subwords",
+        F.arrow_udf(score_ids, "DOUBLE")("ids").alias("score"),
+        (F.length("ids") / STORED_ID.itemsize).cast("long").alias("n_subwords"),
     )
     return LanguageModel(pieces, network, parameters), scores
 
@@ -150,16 +144,16 @@ def _spelt(words: pa.Array, pieces: PieceModel) -> pa.ListArray:
 def _stored(ids: pa.ListArray, end_id: int) -> pa.Array:
     """Each text's ids and the end id, as one binary value."""
     offsets = ids.offsets.to_numpy()
-    ended = np.insert(ids.values.to_numpy().astype(_STORED_ID), offsets[1:], end_id)
+    ended = np.insert(ids.values.to_numpy().astype(STORED_ID), offsets[1:], end_id)
     return strings_of((offsets + np.arange(len(offsets))) * ended.itemsize, ended, pa.binary())
 
 
 def _portions(stored: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ids of a bounded number of whole texts at a time, with the count of each text."""
     offsets, data = bytes_of(stored)
-    counts = np.diff(offsets) // _STORED_ID.itemsize
+    counts = np.diff(offsets) // STORED_ID.itemsize
     for part in batches(counts + STRIDE, _TOKENS_AT_ONCE):
-        yield data[offsets[part.start] : offsets[part.stop]].view(_STORED_ID), counts[part]
+        yield data[offsets[part.start] : offsets[part.stop]].view(STORED_ID), counts[part]
 
 
 def _scores(network: Network, parameters: np.ndarray, stored: pa.Array) -> pa.Array:
@@ -167,68 +161,29 @@ def _scores(network: Network, parameters: np.ndarray, stored: pa.Array) -> pa.Ar
     return pa.array(np.concatenate(logs) / math.log(10))
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for words, places in numbered_words(batch["text"], _words):
-                counts = sum(np.bincount(own.values, minlength=len(words)) for _, own in places)
-                yield pa.record_batch({"word": words, "count": counts})
-
-    partial = texts.select("text").mapInArrow(count, "word STRING, count BIGINT")
-    return materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-
+def _encoded(lexicon: Lexicon, end_id: int) -> DataFrame:
+    """Write each text's ids, and what its words add to its baseline, filed by phase."""
 
-def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """Up to ``most`` of the commonest words. Long ones are left to the join, to bound the size."""
-    short = counts.where("octet_length(word) <= 32")
-    rough = F.floor(8 * F.log2("count")).alias("rough")
-    kept, least = 0, math.inf
-    for level, words in sorted(short.groupBy(rough).count().collect(), reverse=True):
-        kept += words
-        least = level if kept <= most else least
-    return short.where(rough >= least).toArrow().combine_chunks()
-
-
-def _encoded(texts: DataFrame, pieces: PieceModel, common: pa.Table, ends: int) -> DataFrame:
-    """Write each text's ids, and what the common words add to its baseline, filed by phase."""
-
-    def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(
+        rows: Iterator[pa.RecordBatch], spelt: pa.ListArray, counts: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        logs = np.log10(counts + 1)
         for batch in rows:
-            for words, places in numbered_words(batch["text"], _words):
-                spelt = _spelt(words, pieces)
-                found = common["count"].take(pc.index_in(words, common["word"]))
-                counts = found.fill_null(0).to_numpy()
-                logs = np.log10(counts + 1)
-                for part, own in places:
-                    numbers, sizes = own.values.to_numpy(), np.diff(own.offsets).astype(np.int64)
-                    rare = np.flatnonzero(counts[numbers] == 0)
-                    rare_offsets = np.searchsorted(rare, own.offsets.to_numpy())
-                    sums = np.bincount(owners_of(sizes), logs[numbers], len(sizes))
-                    columns = {
-                        **{name: batch[name][part] for name in ("doc_id", "held_out", "phase")},
-                        "ids": _stored(spell_out(own, spelt), pieces.size),
-                        "n_tokens": sizes + 1,
-                        "n_known": sizes - np.diff(rare_offsets) + (ends > 0),
-                        "log_counts": sums + math.log10(ends + 1),
-                        "rare_words": lists_of(rare_offsets, words.take(numbers[rare])),
-                    }
-                    yield pa.record_batch(columns)
-
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1024)) / 1024
-    phase = sum((lot >= earlier.share).cast("int") for earlier in PHASES[:-1])
-    phased = texts.withColumn("phase", F.when(F.col("held_out"), -1).otherwise(phase))
-    rows = phased.mapInArrow(encode, _ENCODED).withColumn("row", F.monotonically_increasing_id())
-    return write_result(rows, new_folder(texts.sparkSession, "encoded-texts"), "phase")
-
-
-def _rare_word_totals(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each ``row``, what the words beyond the common ones add to its baseline."""
-    uses = encoded.select("row", F.explode("rare_words").alias("word"))
-    return (
-        uses.join(counts.hint("merge"), "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
-    )
+            words = batch["words"]
+            offsets, own_logs = words.offsets.to_numpy(), logs.take(words.values.to_numpy())
+            sizes = np.diff(offsets).astype(np.int64)
+            unknown = np.diff(np.searchsorted(np.flatnonzero(own_logs == 0), offsets))
+            columns = {
+                **{name: batch[name] for name in ("doc_id", "held_out", "phase")},
+                "ids": _stored(spell_out(words, spelt), end_id),
+                "n_tokens": sizes + 1,
+                "n_known": sizes - unknown,
+                "log_counts": np.bincount(owners_of(sizes), own_logs, len(sizes)).astype(float),
+            }
+            yield pa.record_batch(columns)
+
+    rows = lexicon.map_chunks(encode, _ENCODED)
+    return write_result(rows, new_folder(rows.sparkSession, "encoded-texts"), "phase")
 
 
 def _trained(encoded: DataFrame, id_count: int, width: int) -> tuple[Network, np.ndarray]:
